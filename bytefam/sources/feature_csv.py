@@ -43,15 +43,19 @@ def parse_feature_lines(lines: DataFrame, file: str | None = FEATURE_FILE) -> Da
     """
     if file is not None:
         lines = lines.where(F.col("file") == file)
-    data = lines.where(~is_header(F.col("line")))
+    header = is_header(F.col("line"))
     reason = feature_line_reason(F.col("line"))
-    checked = data.where(fail_unless(
-        reason.isNull(),
+    # The header test sits inside the check too, so the check holds whatever order the
+    # optimizer gives the conjuncts; the counts use try_cast because inferred filters may
+    # read them before the header line is dropped. Data lines reaching the output passed
+    # the check, so no count is null there.
+    checked = lines.where(~header).where(fail_unless(
+        header | reason.isNull(),
         F.concat(F.lit("malformed feature line ("), reason, F.lit("): "), F.substring(F.col("line"), 1, 80))))
     f = _fields(F.col("line"))
     return checked.select(
         f[0].alias("id"), f[1].alias("label"),
-        F.transform(F.slice(f, 3, N_BYTES), lambda x: x.cast("bigint")).alias("counts"))
+        F.transform(F.slice(f, 3, N_BYTES), lambda x: x.try_cast("bigint")).alias("counts"))
 
 
 def read_feature_text(spark: SparkSession, path: str) -> DataFrame:
