@@ -37,14 +37,14 @@ def folder_files(files: DataFrame, folder: str | None = TRAIN) -> DataFrame:
 def distinct_lines(lines: DataFrame, folder: str | None = TRAIN) -> DataFrame:
     """Lines of one folder's files, each ``(path, line_no)`` once, with one trailing CR removed.
 
-    The folder filter is a prefix test on ``path`` that reaches the Parquet scan. The
-    de-duplication hashes on ``(path, line_no)``, so the lines of one very large file are
-    spread over all tasks.
+    The folder filter is a prefix test on ``path`` that reaches the Parquet scan. Rows that
+    share ``(path, line_no)`` are whole copies, so a hash ``distinct`` over the three columns
+    drops them without the sort that keeping a first value would need. It hashes on the
+    line position, so the lines of one very large file are spread over all tasks.
     """
     if folder is not None:
         lines = lines.where(F.col("path").startswith(f"{folder}/"))
-    return (lines.select("path", "line_no", "line")
-            .dropDuplicates(["path", "line_no"])
+    return (lines.select("path", "line_no", "line").distinct()
             .select("path", "line_no", strip_cr(F.col("line")).alias("line")))
 
 
