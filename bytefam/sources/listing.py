@@ -1,0 +1,53 @@
+"""Listing a dump folder on disk without reading file contents."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def list_dump_dir(spark: SparkSession, dump_dir: str) -> DataFrame:
+    """``path, dir, file_name, size_bytes, modified_at, listed_at`` for every ``*.bytes`` file.
+
+    Uses the binary-file source with the content column pruned, so only file metadata is
+    read; empty files are listed too. ``path`` is ``<folder name>/<file name>``, matching
+    the paths :func:`bytefam.sources.dumps.read_dump_dir` gives the lines.
+    """
+    folder = dump_dir.rstrip("/")
+    name = folder.rsplit("/", 1)[-1]
+    listed = (spark.read.format("binaryFile").option("pathGlobFilter", "*.bytes")
+              .load(folder).select("path", "length", "modificationTime"))
+    file_name = F.substring_index(F.col("path"), "/", -1)
+    return listed.select(
+        F.concat(F.lit(f"{name}/"), file_name).alias("path"), F.lit(name).alias("dir"),
+        file_name.alias("file_name"), F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"), F.current_timestamp().alias("listed_at"))
+
+
+def with_empty_files(spark: SparkSession, dump_dir: str, listing: DataFrame, ids: DataFrame) -> DataFrame:
+    """Add the empty files among ``ids`` (column ``id``) that ``listing`` lacks.
+
+    File scans skip zero-length files, so :func:`list_dump_dir` cannot see them. Only the
+    ids absent from the listing (empty or truly missing files, a small set) reach the
+    driver, where each is looked up on the file system.
+    """
+    folder = dump_dir.rstrip("/")
+    name = folder.rsplit("/", 1)[-1]
+    listed_ids = listing.select(F.regexp_replace("file_name", r"\.bytes\z", "").alias("id"))
+    absent = [r.id for r in ids.select("id").distinct().join(listed_ids, "id", "left_anti").collect()]
+    if not absent:
+        return listing
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    fs = jvm.org.apache.hadoop.fs.Path(folder).getFileSystem(conf)
+    empty = []
+    for i in absent:
+        path = jvm.org.apache.hadoop.fs.Path(f"{folder}/{i}.bytes")
+        if fs.exists(path) and fs.getFileStatus(path).getLen() == 0:
+            empty.append((f"{name}/{i}.bytes", name, f"{i}.bytes", 0, fs.getFileStatus(path).getModificationTime()))
+    if not empty:
+        return listing
+    extra = spark.createDataFrame(empty, "path string, dir string, file_name string, size_bytes bigint, mtime bigint")
+    extra = extra.select("path", "dir", "file_name", "size_bytes",
+                         F.timestamp_millis("mtime").alias("modified_at"), F.current_timestamp().alias("listed_at"))
+    return listing.unionByName(extra)
