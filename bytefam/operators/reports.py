@@ -201,8 +201,21 @@ def class_balance(sided: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "N_BYTES", "approx_distinct_samples_per_byte", "byte_count_quantiles", "byte_frequency_by_class",
+    "N_BYTES", "approx_distinct_samples_per_byte", "byte_count_quantiles", "byte_entropy", "byte_frequency_by_class",
     "class_balance", "class_distribution", "conflicting_labels", "corpus_byte_totals", "duplicate_dumps",
     "empty_samples", "feature_column_stats", "frequencies", "manifest_folder", "missing_dumps",
     "repeated_manifest_ids", "split_leakage", "subtrain_copy_check", "unlisted_dumps", "validate_manifest",
 ]
+
+
+def byte_entropy(histogram: DataFrame) -> DataFrame:
+    """``id, n_bytes, n_distinct, entropy``: Shannon entropy in bits of each sample's byte distribution.
+
+    Packed or encrypted code spreads over all byte values (close to 8 bits); plain code and
+    data sit well below. A sample without valid tokens gets 0 bytes and a null entropy.
+    """
+    total = F.aggregate("counts", F.lit(0).cast("bigint"), lambda acc, c: acc + c)
+    terms = F.transform(F.filter("counts", lambda c: c > 0), lambda c: (c / total) * F.log2(c / total))
+    return histogram.select(
+        "id", total.alias("n_bytes"), F.size(F.filter("counts", lambda c: c > 0)).alias("n_distinct"),
+        F.when(total > 0, -F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)).alias("entropy"))

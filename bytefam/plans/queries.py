@@ -151,6 +151,11 @@ def subtrain_copy_check(spark: SparkSession, root: str) -> DataFrame:
                                  jobs.folder_histograms(c.dump_files, c.dump_lines, TRAIN))
 
 
+def sample_byte_entropy(spark: SparkSession, root: str) -> DataFrame:
+    """``id, n_bytes, n_distinct, entropy`` per train file, from its byte histogram."""
+    return R.byte_entropy(byte_histogram(spark, root))
+
+
 def byte_frequency_by_class(spark: SparkSession, root: str) -> DataFrame:
     return R.byte_frequency_by_class(attach_labels(spark, root))
 
@@ -359,6 +364,24 @@ def train_forest(spark: SparkSession, root: str) -> DataFrame:
         "num_trees int, num_features int, num_classes int, total_nodes int, n_train bigint")
 
 
+def forest_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    """``token, importance, rank``: how much each byte's frequency decides the default forest's splits.
+
+    Importances come from the fitted L1-normalised forest and sum to 1; rank 1 is the most
+    important byte, ties broken by byte order.
+    """
+    from bytefam.functions.tokens import token_of
+    from pyspark.sql.window import Window
+
+    vectors = _vectors(spark, root)
+    train, _ = split_rows(vectors)
+    model = pipeline_for(NORMALIZER, vectors, num_trees=TREES, seed=SEED).fit(stable_layout(train))
+    weights = [float(x) for x in model.stages[-1].featureImportances.toArray()]
+    df = spark.createDataFrame(list(enumerate(weights)), "pos int, importance double")
+    rank = F.row_number().over(Window.orderBy(F.desc("importance"), F.asc("pos")))
+    return df.select(token_of(F.col("pos")).alias("token"), "importance", rank.alias("rank"))
+
+
 def predict_families(spark: SparkSession, root: str) -> DataFrame:
     result = _classify(spark, root, NORMALIZER)
     return result.predictions.select("id", "label", vector_to_array("probability").alias("probability"),

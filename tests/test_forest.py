@@ -72,3 +72,11 @@ def test_sweep_and_best(spark):
 def test_cross_validation_one_row_per_fold(spark):
     folds = jobs.cross_validate(planted(spark, 120), k=3, num_trees=5).collect()
     assert sorted(r.fold for r in folds) == [0, 1, 2] and sum(r.n_test for r in folds) == 120
+
+
+def test_feature_importances_sum_to_one(spark, data_root):
+    from bytefam.plans.queries import forest_feature_importance
+
+    rows = forest_feature_importance(spark, f"{data_root}/sf0.001").collect()
+    assert len(rows) == 256 and abs(sum(r.importance for r in rows) - 1.0) < 1e-9
+    assert sorted(r.rank for r in rows) == list(range(1, 257))

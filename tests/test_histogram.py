@@ -91,3 +91,18 @@ def test_drop_report_adds_up(spark):
     assert rep["empty"].n_lines == 0 and rep["empty"].n_other == 0
     for r in rep.values():
         assert r.n_pieces == r.n_valid + r.n_unreadable + r.n_other
+
+
+def test_entropy_matches_python(spark):
+    import math
+
+    from bytefam.operators.reports import byte_entropy
+
+    f, l, raw = frames(spark)
+    got = {r.id: r for r in byte_entropy(byte_histogram(folder_files(f), distinct_lines(l))).collect()}
+    for sid, counts in brute_force(raw).items():
+        total = sum(counts)
+        want = -sum(c / total * math.log2(c / total) for c in counts if c) if total else None
+        assert got[sid].n_bytes == total
+        assert (got[sid].entropy is None and want is None) or abs(got[sid].entropy - want) < 1e-9
+    assert got["empty"].entropy is None and got["BIGone"].entropy > 7.5
