@@ -19,8 +19,9 @@ def checkpoint_root(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the shared checkpoint folder, making a private one only when none is configured.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is. A local
-    session without it (tests, a laptop) gets a fresh temporary folder.
+    On a cluster ``spark.checkpoint.dir`` names shared storage and is used as is; without it
+    a cluster session is refused, since a folder on the driver's disk is not visible to the
+    executors. A local session without it (tests, a laptop) gets a fresh temporary folder.
     """
     sc = spark.sparkContext
     root = checkpoint_root(spark)
@@ -31,6 +32,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     existing = sc.getCheckpointDir()
     if existing:
         return existing
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder on shared storage for this cluster")
     root = tempfile.mkdtemp(prefix="bytefam-checkpoint-")
     sc.setCheckpointDir(root)
     return root
