@@ -1,5 +1,7 @@
 """Each job with a SQL statement returns the same rows as DuckDB running that statement."""
 
+import os
+
 import pytest
 
 from bytefam.plans import incremental, queries
@@ -20,9 +22,12 @@ def test_every_statement_has_a_job():
     assert set(oracle_queries()) <= set(JOBS)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
-def test_job_equals_statement(spark, data_root, name):
-    tables = f"{data_root}/sf0.01"
+def test_job_equals_statement(spark, data_root, name, scale):
+    tables = f"{data_root}/{scale}"
+    if not os.path.isdir(tables):
+        pytest.skip(f"no {scale} tables")
     got = canonical(spark_rows(JOBS[name](spark, tables)))
     want = canonical(sql_rows(duck(tables), oracle_queries()[name]))
     assert got == want, diff(got, want)
