@@ -53,6 +53,37 @@ def start_histogram_stream(listings: DataFrame, lines: DataFrame, out_dir: str,
     return writer.start()
 
 
+def start_dump_dir_stream(spark: SparkSession, dump_dir: str, out_dir: str, checkpoint: str,
+                          max_files_per_trigger: int | None = None,
+                          available_now: bool = True) -> StreamingQuery:
+    """Keep histograms of the ``*.bytes`` files landing in ``dump_dir`` up to date.
+
+    The file source hands each new file to exactly one micro-batch, whole, so a batch reads
+    only its own files and their histograms are complete; the lines of a large file are
+    still split over many tasks. Zero-length files are skipped by Spark's file scans and
+    get no row here; :func:`bytefam.operators.histogram.attach_labels` gives such samples
+    zeros when the manifest is joined.
+    """
+    folder = dump_dir.rstrip("/")
+    name = folder.rsplit("/", 1)[-1]
+    reader = spark.readStream.option("pathGlobFilter", "*.bytes")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    lines = reader.text(folder).select(
+        F.concat(F.lit(f"{name}/"), F.col("_metadata.file_name")).alias("path"),
+        strip_cr(F.col("value")).alias("line"))
+    base = out_dir.rstrip("/")
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        files = batch.select("path").distinct().select(
+            F.regexp_replace(F.substring_index("path", "/", -1), r"\.bytes\z", "").alias("id"), "path")
+        byte_histogram(files, batch).write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
+
+    writer = lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 def current_histograms(spark: SparkSession, out_dir: str) -> DataFrame:
     """``id, counts`` from the batches written so far; the latest batch wins for an id."""
     batches = spark.read.parquet(out_dir)

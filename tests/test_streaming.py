@@ -50,3 +50,24 @@ def test_totals_stream_restart(spark, data_root, scratch):
     assert len(got) == 256
     for b, token in enumerate(sorted(got)):
         assert got[token] == sum(r.counts[b] for r in hist)
+
+
+def test_dump_folder_stream_counts_each_file_once(spark, scratch):
+    from pathlib import Path
+
+    from bytefam.streaming.histograms import start_dump_dir_stream
+
+    folder = Path(scratch) / "train"
+    folder.mkdir()
+    (folder / "a.bytes").write_text("00000000 41 41 42\n00000003 FF\r\n")
+    ck, out = f"{scratch}/ck", f"{scratch}/hist"
+    start_dump_dir_stream(spark, str(folder), out, ck).awaitTermination()
+    (folder / "b.bytes").write_text("00000000 00 ?? 0a 01\n")
+    start_dump_dir_stream(spark, str(folder), out, ck).awaitTermination()
+    start_dump_dir_stream(spark, str(folder), out, ck).awaitTermination()  # nothing new
+    got = {r.id: r.counts for r in current_histograms(spark, out).collect()}
+    a = [0] * 256
+    a[0x41], a[0x42], a[0xFF] = 2, 1, 1
+    b = [0] * 256
+    b[0x00], b[0x01] = 1, 1
+    assert got == {"a": a, "b": b}
