@@ -92,9 +92,26 @@ def current_histograms(spark: SparkSession, out_dir: str) -> DataFrame:
             .select("id", "counts"))
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_disk_state_store(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB unless the session already names a state store.
+
+    The line de-duplication keeps one key per distinct ``(path, line_no)`` for the life of
+    the query (the lines carry no event time to expire them by), which outgrows executor
+    memory on a large corpus; RocksDB keeps it on local disk and checkpoints it incrementally.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    if spark.conf.get(key, default) == default:
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def start_totals_stream(lines: DataFrame, out_dir: str, checkpoint: str, folder: str = TRAIN,
                         available_now: bool = True) -> StreamingQuery:
     """Start counting valid tokens over a stream of dump lines of ``folder``."""
+    use_disk_state_store(lines.sparkSession)
     counted = (lines.where(F.col("path").startswith(f"{folder}/"))
                .dropDuplicates(["path", "line_no"])
                .select(F.explode(pieces(strip_cr(F.col("line")))).alias("token"))
