@@ -46,3 +46,24 @@ def test_strict_parse_fails_on_lines_without_two_fields(spark):
 def test_lenient_parse_skips_bad_lines(spark):
     got = parse_manifest(frame(spark, BAD), strict=False).collect()
     assert [(r.id, r.label) for r in got] == [("x", "notanumber")]
+
+
+def test_quoted_csv_matches_python_csv(spark):
+    import csv
+    import io
+    import random
+
+    rnd = random.Random(3)
+    chars = 'abcXYZ09ID_ ",é'
+    rows, expected = [], []
+    for i in range(200):
+        ident = "".join(rnd.choice(chars) for _ in range(rnd.randint(1, 8)))
+        if ident == "Id":
+            continue
+        label = str(rnd.randint(1, 9))
+        buf = io.StringIO()
+        csv.writer(buf, quoting=rnd.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]), lineterminator="").writerow([ident, label])
+        rows.append(("m.csv", i, buf.getvalue()))
+        expected.append((i, ident, label))
+    got = sorted((r.line_no, r.id, r.label) for r in parse_manifest(frame(spark, rows)).collect())
+    assert got == expected
