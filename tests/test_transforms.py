@@ -63,3 +63,28 @@ def test_feature_indexer_treats_few_values_as_categories(spark):
     model, _ = index_features(v)
     assert 5 in model.categoryMaps and 9 in model.categoryMaps
     assert model.categoryMaps[9] == {float(x): i for i, x in enumerate(sorted(set(counts[:, 9])))}
+
+
+def test_hand_checked_four_wide_vectors(spark):
+    """Four made-up rows, four features wide, with values worked out by hand."""
+    rows = [("a", 1.0, [1, 0, 5, 3]), ("b", 2.0, [2, 0, 5, 0]), ("c", 2.0, [3, 0, 5, -1]), ("d", 9.0, [6, 0, 5, 3])]
+    df = to_labeled_vectors(spark.createDataFrame(rows, "id string, label double, counts array<bigint>"))
+    model, out = index_labels(df)
+    assert model.labels == ["2.0", "1.0", "9.0"]
+    assert {r.id: r.indexedLabel for r in out.collect()} == {"a": 1.0, "b": 0.0, "c": 0.0, "d": 2.0}
+
+    def rounded(frame, col):
+        return {k: np.round(v, 4).tolist() for k, v in arrays(frame, col).items()}
+
+    _, out = index_features(df, max_categories=3)
+    assert rounded(out, "indexedFeatures") == {"a": [1, 0, 0, 2], "b": [2, 0, 0, 0], "c": [3, 0, 0, 1], "d": [6, 0, 0, 2]}
+    assert rounded(normalize(df, 1.0), "normFeatures") == {
+        "a": [0.1111, 0.0, 0.5556, 0.3333], "b": [0.2857, 0.0, 0.7143, 0.0],
+        "c": [0.3333, 0.0, 0.5556, -0.1111], "d": [0.4286, 0.0, 0.3571, 0.2143]}
+    _, out = standard_scale(df)
+    assert rounded(out, "scaledFeatures") == {
+        "a": [0.4629, 0.0, 0.0, 1.4552], "b": [0.9258, 0.0, 0.0, 0.0],
+        "c": [1.3887, 0.0, 0.0, -0.4851], "d": [2.7775, 0.0, 0.0, 1.4552]}
+    _, out = min_max_scale(df)
+    assert rounded(out, "scaledFeatures") == {
+        "a": [0.0, 0.5, 0.5, 1.0], "b": [0.2, 0.5, 0.5, 0.25], "c": [0.4, 0.5, 0.5, 0.0], "d": [1.0, 0.5, 0.5, 1.0]}
