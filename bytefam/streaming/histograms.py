@@ -27,11 +27,22 @@ from bytefam.session import run_folder
 from bytefam.sources.dumps import TRAIN, distinct_lines, folder_files
 
 
-def table_stream(spark: SparkSession, folder: str, pattern: str,
+def table_stream(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files of ``folder`` whose names match ``pattern``."""
-    static = spark.read.option("pathGlobFilter", pattern).parquet(folder)
+    """A file stream over the Parquet table ``<root>/<name>.parquet``.
+
+    A table stored as a folder streams its part files; a table stored as one file streams
+    its parent folder filtered to that file name, since a stream needs a folder to watch.
+    """
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    is_dir = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath).isDirectory()
+    folder, pattern = (path, "*.parquet") if is_dir else (root.rstrip("/"), f"{name}.parquet")
+    static = spark.read.parquet(path)
     reader = spark.readStream.schema(static.schema).option("pathGlobFilter", pattern)
+    if is_dir:
+        reader = reader.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(folder)
@@ -140,7 +151,7 @@ def stream_extract_features_query(spark: SparkSession, root: str) -> DataFrame:
     """Stream the corpus listing through the histogram job to the end; return the histograms."""
     run = run_folder(spark, "stream-histograms")
     lines = spark.read.parquet(f"{root.rstrip('/')}/dump_lines.parquet")
-    query = start_histogram_stream(table_stream(spark, root, "dump_files.parquet"), lines,
+    query = start_histogram_stream(table_stream(spark, root, "dump_files"), lines,
                                    f"{run}/histograms", f"{run}/checkpoint")
     query.awaitTermination()
     return current_histograms(spark, f"{run}/histograms")
@@ -149,7 +160,7 @@ def stream_extract_features_query(spark: SparkSession, root: str) -> DataFrame:
 def stream_byte_totals_query(spark: SparkSession, root: str) -> DataFrame:
     """Stream the corpus lines through the totals job to the end; return the 256 totals."""
     run = run_folder(spark, "stream-totals")
-    query = start_totals_stream(table_stream(spark, root, "dump_lines.parquet"),
+    query = start_totals_stream(table_stream(spark, root, "dump_lines"),
                                 f"{run}/totals", f"{run}/checkpoint")
     query.awaitTermination()
     return current_totals(spark, f"{run}/totals")

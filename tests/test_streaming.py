@@ -71,3 +71,16 @@ def test_dump_folder_stream_counts_each_file_once(spark, scratch):
     b = [0] * 256
     b[0x00], b[0x01] = 1, 1
     assert got == {"a": a, "b": b}
+
+
+def test_stream_jobs_read_folder_tables(spark, data_root, scratch):
+    from bytefam.streaming.histograms import stream_byte_totals_query, stream_extract_features_query
+
+    c = Corpus(spark, f"{data_root}/sf0.001")
+    for name in ("dump_files", "dump_lines"):
+        c.table(name).repartition(3).write.parquet(f"{scratch}/tables/{name}.parquet")
+    got = sorted((r.id, tuple(r.counts)) for r in stream_extract_features_query(spark, f"{scratch}/tables").collect())
+    want = sorted((r.id, tuple(r.counts)) for r in folder_histograms(c.dump_files, c.dump_lines).collect())
+    assert got == want
+    totals = {r.token: r.n for r in stream_byte_totals_query(spark, f"{scratch}/tables").collect()}
+    assert sum(totals.values()) == sum(sum(counts) for _, counts in want)
