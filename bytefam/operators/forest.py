@@ -23,14 +23,30 @@ def forest(label_col: str = "label", features_col: str = "features", num_trees:
     return RandomForestClassifier(labelCol=label_col, featuresCol=features_col, **settings)
 
 
+# Training rows per partition when the count is chosen from the data: 256 doubles a row
+# make about 100 MB of vectors per partition.
+ROWS_PER_PARTITION = 50_000
+
+
+def layout_partitions(df: DataFrame) -> int:
+    """Partitions for a training set: one per ``ROWS_PER_PARTITION`` rows, at most the parallelism.
+
+    Every partition sends MLlib's full split statistics for each tree level, so a small
+    training set spread over thousands of cores costs far more than its rows; a count taken
+    from the data also keeps a seeded fit the same on clusters of different sizes.
+    """
+    n_rows = df.count()
+    cap = max(1, df.sparkSession.sparkContext.defaultParallelism)
+    return max(1, min(cap, -(-n_rows // ROWS_PER_PARTITION)))
+
+
 def stable_layout(df: DataFrame, partitions: int | None = None, id_col: str = "id") -> DataFrame:
     """Hash-partition by id into a fixed number of partitions and sort each one.
 
     MLlib draws bootstrap samples per partition in row order, so a fixed layout makes a
-    seeded fit repeat exactly. The default count is the session's default parallelism.
+    seeded fit repeat exactly. Without ``partitions`` the count follows the row count.
     """
-    spark = df.sparkSession
-    n = partitions or max(1, spark.sparkContext.defaultParallelism)
+    n = partitions or layout_partitions(df)
     return df.repartition(n, id_col).sortWithinPartitions(id_col, "label")
 
 
