@@ -201,7 +201,7 @@ def class_balance(sided: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "N_BYTES", "approx_distinct_samples_per_byte", "byte_count_quantiles", "byte_entropy", "byte_frequency_by_class",
+    "N_BYTES", "approx_distinct_samples_per_byte", "byte_count_quantiles", "byte_entropy", "byte_frequency_by_class", "entropy_by_class", "entropy_of",
     "class_balance", "class_distribution", "conflicting_labels", "corpus_byte_totals", "duplicate_dumps",
     "empty_samples", "feature_column_stats", "frequencies", "manifest_folder", "missing_dumps",
     "repeated_manifest_ids", "split_leakage", "subtrain_copy_check", "unlisted_dumps", "validate_manifest",
@@ -215,7 +215,27 @@ def byte_entropy(histogram: DataFrame) -> DataFrame:
     data sit well below. A sample without valid tokens gets 0 bytes and a null entropy.
     """
     total = F.aggregate("counts", F.lit(0).cast("bigint"), lambda acc, c: acc + c)
-    terms = F.transform(F.filter("counts", lambda c: c > 0), lambda c: (c / total) * F.log2(c / total))
     return histogram.select(
         "id", total.alias("n_bytes"), F.size(F.filter("counts", lambda c: c > 0)).alias("n_distinct"),
-        F.when(total > 0, -F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t)).alias("entropy"))
+        entropy_of(F.col("counts")).alias("entropy"))
+
+
+def entropy_of(counts: F.Column) -> F.Column:
+    """Shannon entropy in bits of a count array; null when all counts are zero."""
+    total = F.aggregate(counts, F.lit(0).cast("bigint"), lambda acc, c: acc + c)
+    terms = F.transform(F.filter(counts, lambda c: c > 0), lambda c: (c / total) * F.log2(c / total))
+    return F.when(total > 0, -F.aggregate(terms, F.lit(0.0), lambda acc, t: acc + t))
+
+
+def entropy_by_class(features: DataFrame) -> DataFrame:
+    """``label, n_rows, n_empty, mean_entropy, stddev_entropy`` over ``id, label, counts`` rows.
+
+    Rows without a single valid byte count in ``n_empty`` and are left out of the entropy
+    statistics; the standard deviation is the sample one, null for fewer than two rows.
+    """
+    e = entropy_of(F.col("counts"))
+    return (features.select("label", e.alias("entropy")).groupBy("label")
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.count_if(F.col("entropy").isNull()).alias("n_empty"),
+                 F.avg("entropy").alias("mean_entropy"),
+                 F.stddev_samp("entropy").alias("stddev_entropy")))

@@ -156,6 +156,11 @@ def sample_byte_entropy(spark: SparkSession, root: str) -> DataFrame:
     return R.byte_entropy(byte_histogram(spark, root))
 
 
+def entropy_by_class(spark: SparkSession, root: str) -> DataFrame:
+    """Per train manifest label: rows, empty samples, and mean and spread of sample byte entropy."""
+    return R.entropy_by_class(attach_labels(spark, root))
+
+
 def byte_frequency_by_class(spark: SparkSession, root: str) -> DataFrame:
     return R.byte_frequency_by_class(attach_labels(spark, root))
 
