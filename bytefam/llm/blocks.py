@@ -38,3 +38,46 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
 
 def long_column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return batch.column(batch.schema.get_field_index(name)).cast(pa.int64())
+
+
+#: Marks white space: the ASCII blank and the control characters 9 to 13.
+SPACES = np.zeros(256, bool)
+SPACES[[32, *range(9, 14)]] = True
+
+_RANDOM = np.random.default_rng(20)
+_BYTE = _RANDOM.integers(1, 1 << 63, 256, np.uint64)
+_PLACE = _RANDOM.integers(1, 1 << 63, 256, np.uint64) | np.uint64(1)
+
+
+def mix(keys: np.ndarray) -> np.ndarray:
+    """Spread 64-bit keys over all their bits."""
+    keys = (keys ^ (keys >> np.uint64(31))) * np.uint64(0x7FB5D329728EA185)
+    keys = (keys ^ (keys >> np.uint64(27))) * np.uint64(0x81DADEF4BC2DD44D)
+    return keys ^ (keys >> np.uint64(33))
+
+
+def words(data: np.ndarray, offsets: np.ndarray, spaces: np.ndarray = SPACES) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of several texts start and end; no word crosses from one text to the next."""
+    solid = np.zeros(len(data) + 2, bool)
+    solid[1:-1] = ~spaces[data]
+    starts = np.flatnonzero(solid[1:-1] & ~solid[:-2])
+    ends = np.flatnonzero(solid[1:-1] & ~solid[2:]) + 1
+    cuts = offsets[1:-1]
+    inner = np.unique(cuts[(cuts > 0) & (cuts < len(data))])
+    inner = inner[solid[inner] & solid[inner + 1]]
+    return np.sort(np.append(starts, inner)), np.sort(np.append(ends, inner))
+
+
+def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, first: int | None = None) -> np.ndarray:
+    """A 64-bit hash of each word, or of its ``first`` bytes; the same in every process."""
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    if first:
+        ends = np.minimum(ends, starts + first)
+    sizes = ends - starts
+    at = np.cumsum(sizes) - sizes
+    place = np.arange(int(sizes.sum())) - np.repeat(at, sizes)
+    letters = data[place + np.repeat(starts, sizes)]
+    # Past 256 bytes places repeat; their turn is added so that no two places count alike.
+    factor = _PLACE[place & 255] + (place >> 8).astype(np.uint64) * np.uint64(2)
+    return mix(np.add.reduceat(_BYTE[letters] * factor, at) + sizes.astype(np.uint64))

@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bytefam.llm import byte_bpe, exact_dedup, packing, simhash
+from bytefam.llm import byte_bpe, exact_dedup, packing, simhash, toxicity
 from bytefam.session import run_folder
 from bytefam.sources.tables import load_table
 
@@ -33,3 +34,11 @@ def encode_and_decode(spark: SparkSession, tables: str) -> DataFrame:
     """Turn all documents into byte-level BPE ids and back, with digests of both."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     return byte_bpe.round_trip_digests(load_table(spark, tables, "documents"), ranks)
+
+
+def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Score all documents for toxicity; a fixed quarter of the labels is held out from learning."""
+    docs, labels = load_table(spark, tables, "documents"), load_table(spark, tables, "labels")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
+    model = toxicity.train(docs.where(~held_out), labels.where(~held_out))
+    return toxicity.score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
