@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bytefam.llm import byte_bpe, exact_dedup, packing, simhash, toxicity
+from bytefam.llm import byte_bpe, exact_dedup, exact_substrings, packing, simhash, toxicity
 from bytefam.session import run_folder
 from bytefam.sources.tables import load_table
 
@@ -42,3 +42,9 @@ def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(4)) == 2
     model = toxicity.train(docs.where(~held_out), labels.where(~held_out))
     return toxicity.score_documents(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def remove_repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
+    """Remove every 50-byte string that an earlier document holds, and describe what is left."""
+    cleaned = exact_substrings.remove_repeats(load_table(spark, tables, "documents"), run_folder(spark, "exact-substrings"))
+    return cleaned.drop("kept")
