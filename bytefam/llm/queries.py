@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bytefam.llm import byte_bpe, exact_dedup, exact_substrings, packing, simhash, toxicity
+from bytefam.llm import byte_bpe, exact_dedup, exact_substrings, packing, passages, simhash, text_groups, toxicity
 from bytefam.session import run_folder
 from bytefam.sources.tables import load_table
 
@@ -48,3 +48,9 @@ def remove_repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
     """Remove every 50-byte string that an earlier document holds, and describe what is left."""
     cleaned = exact_substrings.remove_repeats(load_table(spark, tables, "documents"), run_folder(spark, "exact-substrings"))
     return cleaned.drop("kept")
+
+
+def find_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Find passages of 50 words or more that an earlier document holds, allowing small changes."""
+    texts = text_groups.write_groups(load_table(spark, tables, "documents").select("doc_id", "text"), run_folder(spark, "passages"))
+    return passages.find_passages(texts).drop("row_id")
