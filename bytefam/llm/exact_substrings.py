@@ -15,10 +15,10 @@ from hashlib import sha256
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from bytefam.llm.blocks import _BYTE, blocks, mix, word_hashes
 from bytefam.llm.suffixes import permuted_common_prefixes, suffix_array
+from bytefam.llm.text_groups import BLOCK, deal, known_keys, pack, pack_by_group, partition_table, shared_keys, shuffle_parts, table_of, unpack, write_groups
 
 LENGTH = 50
 #: Bytes of the shorter strings whose hashes are compared.
@@ -26,7 +26,11 @@ GRAM = 20
 #: Text that one suffix array covers, unless a single file is larger.
 SHARD_BYTES = 4 << 20
 
-RUN = {"rows": "i8", "docs": "i8", "starts": "i4", "sizes": "i4", "keys": "u8"}
+RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary()), ("kept_sha256", pa.string())])
+
+#: Text columns of one piece list, packed for the shuffle.
+PIECE = {"groups": "i4", "rows": "i8", "docs": "i8", "starts": "i4", "sizes": "i4", "keys": "u8"}
+SPAN = {"rows": "i8", "starts": "i4", "stops": "i4"}
 
 
 def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -64,51 +68,12 @@ def filed_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return text[at], at - offsets[text[at]], sizes, key[at]
 
 
-def deal(columns: dict[str, np.ndarray], keys: np.ndarray, parts: int, letters: np.ndarray | None = None, letter_sizes: np.ndarray | None = None) -> pa.RecordBatch:
-    """One row of packed columns for each part; ``letters`` holds ``letter_sizes`` bytes for each entry."""
-    part = (keys >> np.uint64(20)) % np.uint64(parts)
-    order = np.argsort(part.astype(np.uint16 if parts < 1 << 16 else np.int64), kind="stable")
-    cuts = np.searchsorted(part[order], np.arange(parts + 1, dtype=np.uint64))
-    filled = np.flatnonzero(np.diff(cuts))
-    arrays = {"part": pa.array(filled.astype(np.int32))}
-    for name, kind in RUN.items():
-        values = columns[name][order].astype(kind)
-        arrays[name] = pa.array([values[cuts[p] : cuts[p + 1]].tobytes() for p in filled], pa.binary())
-    if letters is not None:
-        ends = np.append(0, np.cumsum(letter_sizes[order]))
-        moved = letters[spread((np.cumsum(letter_sizes) - letter_sizes)[order], letter_sizes[order])]
-        arrays["letters"] = pa.array([moved[ends[cuts[p]] : ends[cuts[p + 1]]].tobytes() for p in filled], pa.binary())
-    return pa.record_batch(arrays)
-
-
 def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """start, start + 1, ... for each start, ``sizes`` numbers each."""
     ends = np.cumsum(sizes)
     return np.arange(int(ends[-1]) if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
 
 
-def gather(batches: Iterator[pa.RecordBatch]) -> dict[str, np.ndarray] | None:
-    """All packed rows of a partition as plain columns."""
-    table = pa.Table.from_batches(found) if (found := list(batches)) else None
-    if table is None or not table.num_rows:
-        return None
-    kinds = RUN | ({"letters": "u1"} if "letters" in table.column_names else {})
-    return {name: np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in kinds.items()}
-
-
-def shared_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The runs whose file several documents use."""
-    runs = gather(batches)
-    if runs is None:
-        return
-    order = np.argsort(runs["keys"])
-    keys, docs = runs["keys"][order], runs["docs"][order]
-    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    several = np.minimum.reduceat(docs, first) != np.maximum.reduceat(docs, first)
-    chosen = order[np.repeat(several, np.diff(np.append(first, len(keys))))]
-    yield pa.record_batch({"row_id": pa.array(runs["rows"][chosen]), "start": pa.array(runs["starts"][chosen]), "size": pa.array(runs["sizes"][chosen]), "key": pa.array(runs["keys"][chosen].view(np.int64))})
-
-
 def first_documents(letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """For each string start in ``letters``, the smallest document that holds that string.
 
@@ -130,10 +95,11 @@ def first_documents(letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
 
 def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Byte spans of each row whose strings a smaller document holds too."""
-    runs = gather(batches)
-    if runs is None:
+    if (table := partition_table(batches)) is None:
         return
-    docs, sizes, letters = runs["docs"], runs["sizes"].astype(np.int64), runs["letters"]
+    runs = unpack(PIECE, table)
+    letters = np.frombuffer(b"".join(pa.decompress(x, n, codec="zstd", asbytes=True) for x, n in zip(table["letters"].to_pylist(), table["n_letters"].to_pylist(), strict=True)), np.uint8)
+    docs, sizes = runs["docs"], runs["sizes"].astype(np.int64)
     lengths = sizes + LENGTH - 1
     at = np.cumsum(lengths) - lengths
     # Copies of a piece are sorted as one, under their smallest document.
@@ -165,72 +131,60 @@ def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             falls = np.flatnonzero(gone & np.append(edge[1:] | ~gone[1:], True)[: len(gone)])
             who = some[member[rises]]
             offset = runs["starts"][who] - (np.cumsum(sizes[some]) - sizes[some])[member[rises]]
-            yield pa.record_batch({"row_id": pa.array(runs["rows"][who]), "start": pa.array((rises + offset).astype(np.int32)), "stop": pa.array((falls + offset + LENGTH).astype(np.int32))})
+            spans = {"rows": runs["rows"][who], "starts": rises + offset, "stops": falls + offset + LENGTH}
+            yield pack_by_group(runs["groups"][who], spans, SPAN)
         cut = stop
 
 
-def _lists(rows: pa.RecordBatch, name: str) -> tuple[np.ndarray, pa.StructArray]:
-    """How many entries each row's list has, and all entries."""
-    column = rows.column(rows.schema.get_field_index(name))
-    return column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64), column.flatten()
-
-
 def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
     """Remove each byte covered by a 50-byte string that also starts in a smaller doc_id's text.
 
     Texts count as UTF-8 bytes, null as empty; strings never cross texts and are judged on the
     input. Returns one row per input row: doc_id, n_bytes, n_removed, n_spans (runs of removed
     bytes), kept (the remaining bytes) and kept_sha256. A null doc_id counts as the largest, and
-    rows with one doc_id don't remove each other's text. Texts are kept in ``folder``, a new
-    folder on shared storage, by row, so that they are shuffled once.
+    rows with one doc_id don't remove each other's text.
+
+    The texts are written once to ``folder``, a new folder on shared storage, in groups of what one
+    task read. File numbers, pieces and spans then travel to the groups, and no text is shuffled
+    but that of the pieces.
     """
-    spark = docs.sparkSession
-    parts = max(12, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    files = 4 * parts
-    table = "texts_" + "".join(c if c.isalnum() else "_" for c in folder.lower())[-100:]
-    rows = docs.select(F.monotonically_increasing_id().alias("row_id"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    rows.repartition(parts, "row_id").write.option("path", f"{folder}/texts").option("compression", "zstd").bucketBy(parts, "row_id").saveAsTable(table)
-    texts = spark.table(table).withColumn("rank", F.coalesce("doc_id", F.lit((1 << 63) - 1)))
-    packed = ", ".join(f"{name} binary" for name in RUN)
-
-    def file_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in blocks(batches, size=SHARD_BYTES // 2):
+    texts = write_groups(docs.select("doc_id", "text"), folder)
+    parts = shuffle_parts(docs)
+
+    def cut_pieces(group: pa.Table, shared: pa.Table) -> pa.Table:
+        known = known_keys(shared)
+        out = []
+        for rows, data, offsets in blocks(group.to_batches(), size=BLOCK):
             text, starts, sizes, keys = filed_runs(data, offsets)
-            ids, ranks = (rows.column(rows.schema.get_field_index(c)).to_numpy() for c in ("row_id", "rank"))
-            yield deal({"rows": ids[text], "docs": ranks[text], "starts": starts, "sizes": sizes, "keys": keys}, keys, files)
-
-    def cut_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in blocks(batches, size=SHARD_BYTES // 2):
-            counts, runs = _lists(rows, "runs")
-            text = np.repeat(np.arange(rows.num_rows), counts)
-            starts, sizes, keys = (runs.field(k).to_numpy() for k in range(3))
-            ids, ranks = (rows.column(rows.schema.get_field_index(c)).to_numpy() for c in ("row_id", "rank"))
-            lengths = sizes.astype(np.int64) + LENGTH - 1
-            letters = data[spread(offsets[text] + starts, lengths)]
-            keys = keys.view(np.uint64)
-            yield deal({"rows": ids[text], "docs": ranks[text], "starts": starts, "sizes": sizes, "keys": keys}, keys, files, letters, lengths)
-
-    def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, data, offsets in blocks(batches):
-            counts, spans = _lists(rows, "spans")
-            base = np.repeat(offsets[:-1], counts)
-            change = np.bincount(base + spans.field(0).to_numpy(), minlength=len(data) + 1) - np.bincount(base + spans.field(1).to_numpy(), minlength=len(data) + 1) if len(base) else np.zeros(len(data) + 1, np.int64)
+            chosen = known(keys)
+            text, starts, sizes, keys = text[chosen], starts[chosen], sizes[chosen], keys[chosen]
+            columns = {"groups": rows.column("text_group").to_numpy()[text], "rows": rows.column("row_id").to_numpy()[text], "docs": rows.column("rank").to_numpy()[text], "starts": starts, "sizes": sizes, "keys": keys}
+            for part, x in deal(keys, 4 * parts):
+                letters = data[spread((offsets[text] + starts)[x], sizes[x] + LENGTH - 1)]
+                out.append((part, len(x), *(pack(columns[c][x], kind) for c, kind in PIECE.items()), len(letters), pa.compress(letters, codec="zstd", asbytes=True)))
+        return table_of(out, pa.schema([("part", pa.int32()), ("n", pa.int32()), *((c, pa.binary()) for c in PIECE), ("n_letters", pa.int32()), ("letters", pa.binary())]))
+
+    def remove(group: pa.Table, found: pa.Table) -> pa.Table:
+        spans, out = unpack(SPAN, found), []
+        order = np.argsort(spans["rows"], kind="stable")
+        owners, starts, stops = (spans[c][order] for c in SPAN)
+        for rows, data, offsets in blocks(group.to_batches()):
+            ids = rows.column("row_id").to_numpy()
+            low, high = np.searchsorted(owners, ids), np.searchsorted(owners, ids, "right")
+            mine, base = spread(low, high - low), np.repeat(offsets[:-1], high - low)
+            change = np.bincount(base + starts[mine], minlength=len(data) + 1) - np.bincount(base + stops[mine], minlength=len(data) + 1)
             gone = np.cumsum(change[:-1]) > 0
-            text = np.repeat(np.arange(rows.num_rows), np.diff(offsets))
+            text = np.repeat(np.arange(len(ids)), np.diff(offsets))
             rises = gone & np.append(True, ~gone[:-1] | (text[1:] != text[:-1]))[: len(gone)]
-            removed, runs = (np.bincount(text[x], minlength=rows.num_rows) for x in (gone, rises))
+            removed, runs = (np.bincount(text[x], minlength=len(ids)) for x in (gone, rises))
             left, kept = data[~gone].tobytes(), np.append(0, np.cumsum(np.diff(offsets) - removed)).tolist()
             texts = [left[a:b] for a, b in zip(kept, kept[1:], strict=False)]
-            yield pa.record_batch({"doc_id": rows.column(rows.schema.get_field_index("doc_id")), "n_bytes": pa.array(np.diff(offsets)), "n_removed": pa.array(removed), "n_spans": pa.array(runs), "kept": pa.array(texts, pa.binary()), "kept_sha256": pa.array([sha256(t).hexdigest() for t in texts])})
-
-    filed = texts.select("row_id", "rank", "text").mapInArrow(file_strings, f"part int, {packed}")
-    shared = filed.repartition(parts, "part").mapInArrow(shared_files, "row_id long, start int, size int, key long")
-    runs = shared.groupBy("row_id").agg(F.collect_list(F.struct("start", "size", "key")).alias("runs"))
-    pieces = texts.join(runs.hint("merge"), "row_id").select("row_id", "rank", "text", "runs").mapInArrow(cut_pieces, f"part int, {packed}, letters binary")
-    spans = pieces.repartition(parts, "part").mapInArrow(repeated_spans, "row_id long, start int, stop int")
-    spans = spans.groupBy("row_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
-    return (
-        texts.join(spans.hint("merge"), "row_id", "left")
-        .select("doc_id", "text", "spans")
-        .mapInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
-    )
+            out.append(pa.record_batch({"doc_id": rows.column("doc_id"), "n_bytes": pa.array(np.diff(offsets)), "n_removed": pa.array(removed), "n_spans": pa.array(runs), "kept": pa.array(texts, pa.binary()), "kept_sha256": pa.array([sha256(t).hexdigest() for t in texts])}))
+        return pa.Table.from_batches(out, RESULT)
+
+    by_group = texts.groupBy("text_group")
+    packed = ", ".join(f"{name} binary" for name in PIECE)
+    shared = shared_keys(texts, lambda data, offsets: filed_runs(data, offsets)[::3])
+    pieces = by_group.cogroup(shared.groupBy("text_group")).applyInArrow(cut_pieces, f"part int, n int, {packed}, n_letters int, letters binary").repartition(parts, "part")
+    spans = pieces.mapInArrow(repeated_spans, "text_group int, n int, rows binary, starts binary, stops binary")
+    return by_group.cogroup(spans.groupBy("text_group")).applyInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")
