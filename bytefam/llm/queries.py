@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bytefam.llm import byte_bpe, exact_dedup, exact_substrings, packing, passages, simhash, text_groups, toxicity
+from bytefam.llm import byte_bpe, exact_dedup, exact_substrings, packing, passages, ppm, simhash, text_groups, toxicity
 from bytefam.session import run_folder
 from bytefam.sources.tables import load_table
 
@@ -50,6 +50,14 @@ def remove_repeated_strings(spark: SparkSession, tables: str) -> DataFrame:
     return cleaned.drop("kept")
 
 
+def score_language(spark: SparkSession, tables: str) -> DataFrame:
+    """Score all documents by a byte model and by word counts; a seventh of them is held out from both."""
+    docs = load_table(spark, tables, "documents")
+    learn = F.pmod(F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), F.lit(7)) != 2
+    scored = ppm.score_texts(docs.select("doc_id", "text", learn.alias("learn")), run_folder(spark, "language-model"))
+    return scored.withColumn("learn", ~F.col("learn")).withColumnRenamed("learn", "held_out")
+
+
 def find_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Find passages of 50 words or more that an earlier document holds, allowing small changes."""
     texts = text_groups.write_groups(load_table(spark, tables, "documents").select("doc_id", "text"), run_folder(spark, "passages"))
