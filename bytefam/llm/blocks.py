@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 #: Bytes of text worked on at a time; keeps a task's numpy arrays small however long a batch is.
 BLOCK_BYTES = 4 << 20
+#: Most texts in a block, so that a text's number in it fits in two bytes.
+MAX_ROWS = 1 << 16
 
 #: Maps A-Z to a-z and leaves every other byte alone.
 LOWER = np.arange(256, dtype=np.uint8)
@@ -31,7 +33,7 @@ def blocks(batches: Iterator[pa.RecordBatch], column: str = "text", size: int =
         start = 0
         while start < batch.num_rows:
             end = int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1
-            end = min(max(end, start + 1), batch.num_rows)
+            end = min(max(end, start + 1), start + MAX_ROWS, batch.num_rows)
             yield batch.slice(start, end - start), data[offsets[start] : offsets[end]], offsets[start : end + 1] - offsets[start]
             start = end
 

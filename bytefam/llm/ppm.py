@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bytefam.llm.blocks import LOWER, blocks, mix, word_hashes, words
-from bytefam.llm.text_groups import BLOCK, deal, pack, partition_table, shuffle_parts, table_of, unpack, write_groups
+from bytefam.llm.text_groups import BLOCK, deal, partition_table, shuffle_parts, table_of, write_groups
 
 ORDER = 5
 #: Stand before and after each text; no UTF-8 text holds them.
@@ -33,9 +33,8 @@ SYMBOLS = 256
 #: Stands for the end of a text among the word keys.
 END_WORD = np.uint64(0)
 
-#: Keys with a count, or with a code length in units of ``1 / PRECISION``.
-VALUED = {"keys": "u8", "values": "i8"}
-PRECISION = 1e7
+#: A code length travels as a whole number of ``1 / PRECISION``.
+PRECISION = 1e6
 
 
 def contexts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,12 +64,52 @@ def tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 def tally(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, with the sum of their counts."""
+    order = np.argsort(keys, kind="stable")
+    return add_runs(keys[order], counts[order])
+
+
+def add_runs(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     if not len(keys):
         return keys, counts
-    order = np.argsort(keys)
-    keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
-    return keys[first], np.add.reduceat(counts[order], first)
+    return keys[first], np.add.reduceat(counts, first)
+
+
+def by_key(text: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text numbers and keys in the order of the keys.
+
+    Keys of six bytes are sorted with the text number in the two bytes left, which is much faster
+    than sorting places.
+    """
+    if len(keys) and keys.max() < 1 << 48 and text.max() < 1 << 16:
+        both = np.sort((keys << np.uint64(16)) | text.astype(np.uint64))
+        return (both & np.uint64(0xFFFF)).astype(np.int64), both >> np.uint64(16)
+    order = np.argsort(keys)
+    return text[order], keys[order]
+
+
+def values_of(sorted_keys: np.ndarray, known: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """The value of each key; all must be among the ``known`` ones. Each distinct key is looked up once."""
+    first = np.flatnonzero(np.append(True, sorted_keys[1:] != sorted_keys[:-1])[: len(sorted_keys)])
+    return np.repeat(known[1][np.searchsorted(known[0], sorted_keys[first])], np.diff(np.append(first, len(sorted_keys))))
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, compressed: first the lowest byte of each, then the next and so on."""
+    return pa.compress(np.ascontiguousarray(numbers.view(np.uint8).reshape(-1, 8).T), codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, count: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(packed, 8 * count, codec="zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, count).T).view(np.uint64).ravel()
+
+
+def unpack_rows(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and values of all packed rows, joined."""
+    counts = rows["n"].to_pylist()
+    keys = [np.cumsum(unpack(x, n), dtype=np.uint64) for x, n in zip(rows["keys"].to_pylist(), counts, strict=True)]
+    values = [unpack(x, n).view(np.int64) for x, n in zip(rows["values"].to_pylist(), counts, strict=True)]
+    return np.concatenate([np.empty(0, np.uint64), *keys]), np.concatenate([np.empty(0, np.int64), *values])
 
 
 @dataclass
@@ -139,7 +178,12 @@ def code_lengths(levels: list[Level], keys: np.ndarray) -> np.ndarray:
 
 def packed_rows(keys: np.ndarray, values: np.ndarray, place: np.ndarray, parts: int) -> list[tuple]:
     """Rows of part, n, keys and values, for the parts that ``place`` deals the keys to."""
-    return [(p, len(x), pack(keys[x], "u8"), pack(values[x], "i8")) for p, x in deal(place, parts)]
+    return [(p, len(x), pack(np.diff(keys[x], prepend=np.uint64(0))), pack(values[x])) for p, x in deal(place, parts)]
+
+
+def spread(keys: np.ndarray) -> np.ndarray:
+    """Deals keys evenly and leaves those together that differ in the last two bytes only; these pack well."""
+    return mix(keys >> np.uint64(16))
 
 
 def arrow(fields: str) -> pa.Schema:
@@ -169,11 +213,12 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
         for rows, data, offsets in blocks(group.to_batches(), size=BLOCK):
             learn, plain = rows.column("learn").to_numpy(zero_copy_only=False).astype(np.int64), LOWER[data]
             for kind, (text, keys) in enumerate((contexts(plain, offsets), tokens(plain, offsets))):
-                found[kind].append(tally(keys, learn[text]))
+                text, keys = by_key(text, keys)
+                found[kind].append(add_runs(keys, learn[text]))
         out = []
         for kind, lists in enumerate(found):
             keys, counts = tally(*map(np.concatenate, zip(*lists, strict=True)))
-            out += [(group["text_group"][0].as_py(), p + kind * parts, *rest) for p, *rest in packed_rows(keys, counts, mix(keys), parts)]
+            out += [(group["text_group"][0].as_py(), p + kind * parts, *rest) for p, *rest in packed_rows(keys, counts, spread(keys), parts)]
         return table_of(out, arrow(asked_fields))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,52 +226,46 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
             return
         place = table["part"].to_numpy()
         for part in np.unique(place).tolist():
-            keys, counts = tally(*unpack(VALUED, table.filter(pa.array(place == part))).values())
-            row = (part, len(keys), pack(keys, "u8"), pack(counts, "i8"), int(counts.sum()), int((counts > 0).sum()))
-            yield from table_of([row], arrow(counted_fields)).to_batches()
+            keys, counts = tally(*unpack_rows(table.filter(pa.array(place == part))))
+            rows = packed_rows(keys, counts, np.zeros(len(keys), np.uint64), 1)
+            yield from table_of([(part, *row[1:], int(counts.sum()), int((counts > 0).sum())) for row in rows], arrow(counted_fields)).to_batches()
 
     def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(1 << 16, np.int64)
         for batch in batches:
-            keys, counts = unpack(VALUED, pa.Table.from_batches([batch])).values()
+            keys, counts = unpack_rows(batch)
             np.add.at(sums, low_bytes(keys, 2).astype(np.int64), counts)
         seen = np.flatnonzero(sums)
         yield pa.record_batch([pa.array(seen), pa.array(sums[seen])], names=["pair", "count"])
 
     def by_context(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, counts = unpack(VALUED, pa.Table.from_batches([batch])).values()
+            keys, counts = unpack_rows(batch)
             yield from table_of(packed_rows(keys, counts, mix(low_bytes(keys >> np.uint64(8), 2)), parts), arrow(fields)).to_batches()
 
     def value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (table := partition_table(batches)) is None:
             return
-        keys, counts = unpack(VALUED, table).values()
-        scores = code_lengths(build_trie(keys[counts > 0], counts[counts > 0], pairs), keys)
-        yield from table_of(packed_rows(keys, np.rint(scores * PRECISION), mix(keys), parts), arrow(fields)).to_batches()
+        keys, counts = unpack_rows(table)
+        keys, counts = tally(keys, counts)
+        lengths = np.rint(-PRECISION * code_lengths(build_trie(keys[counts > 0], counts[counts > 0], pairs), keys)).astype(np.int64)
+        yield from table_of(packed_rows(keys, lengths, spread(keys), parts), arrow(fields)).to_batches()
 
     def reply(asked: pa.Table, valued: pa.Table) -> pa.Table:
-        known = unpack(VALUED, valued)
-        order = np.argsort(known["keys"])
-        keys, values = known["keys"][order], known["values"][order]
-        lists = [unpack({"keys": "u8"}, asked.slice(i, 1))["keys"] for i in range(asked.num_rows)]
-        answers = [pack(values[np.searchsorted(keys, own)], "i8") for own in lists]
+        known = tally(*unpack_rows(valued))
+        answers = [pack(values_of(unpack_rows(asked.slice(i, 1))[0], known)) for i in range(asked.num_rows)]
         return asked.set_column(asked.schema.get_field_index("values"), "values", pa.array(answers, pa.binary()))
 
     def score(group: pa.Table, replies: pa.Table) -> pa.Table:
         words_part = replies["part"].to_numpy() >= parts
-        known = []
-        for side in (~words_part, words_part):
-            own = unpack(VALUED, replies.filter(pa.array(side)))
-            order = np.argsort(own["keys"])
-            known.append((own["keys"][order], own["values"][order]))
+        of_bytes, of_words = (tally(*unpack_rows(replies.filter(pa.array(side)))) for side in (~words_part, words_part))
         out = []
         for rows, data, offsets in blocks(group.to_batches(), size=BLOCK):
             plain, size = LOWER[data], rows.num_rows
-            text, keys = contexts(plain, offsets)
-            model = np.bincount(text, known[0][1][np.searchsorted(known[0][0], keys)], size) / PRECISION
-            text, keys = tokens(plain, offsets)
-            count = known[1][1][np.searchsorted(known[1][0], keys)]
+            text, keys = by_key(*contexts(plain, offsets))
+            model = np.bincount(text, values_of(keys, of_bytes), size) / -PRECISION
+            text, keys = by_key(*tokens(plain, offsets))
+            count = values_of(keys, of_words)
             base = np.bincount(text, np.log10((count + 1) / (train_tokens + train_kinds + 1)), size)
             columns = [rows.column("doc_id").cast(pa.int64()), rows.column("learn"), np.bincount(text, minlength=size), np.bincount(text[count > 0], minlength=size), np.full(size, train_tokens), base, model]
             out.append(pa.record_batch(columns, names=["doc_id", "learn", "n_tokens", "n_known", "train_tokens", "base_score", "score"]))
