@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bytefam.llm.text_groups import number_rows
+
 
 def text_digest(text: Column) -> Column:
     """SHA-256 of the text with A-Z in lower case, as 32 bytes; a null text counts as empty."""
@@ -87,3 +89,22 @@ def exact_duplicates(docs: DataFrame, index: DigestIndex, scratch: str) -> DataF
         F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
         F.lower(F.hex("digest")).alias("text_sha256"),
     )
+
+
+def keep_one_of_each(docs: DataFrame, index: DigestIndex, scratch: str) -> DataFrame:
+    """The rows of ``docs`` whose text is new to ``index``, one for each text, with all their columns.
+
+    The row with the largest doc_id stays; of equal rows one stays. Rows are numbered in a table
+    below ``scratch``, so that only digests and numbers are compared and joined.
+    """
+    numbered = number_rows(docs, f"{scratch}/rows")
+    rows = numbered.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"), text_digest(F.col("doc.text")).alias("digest"))
+    rows.write.parquet(f"{scratch}/new")
+    digests = index.spark.read.schema(rows.schema).parquet(f"{scratch}/new")
+    new = digests.join(index.rows().select("digest").hint("merge"), "digest", "left_anti")
+    # A null doc_id sorts before all others.
+    best = new.groupBy("digest").agg(F.max(F.struct("doc_id", "row")).alias("best"))
+    best.select("best.row").write.parquet(f"{scratch}/kept")
+    index.add(digests)
+    kept = index.spark.read.schema("row long").parquet(f"{scratch}/kept")
+    return numbered.join(kept, "row", "left_semi").select("doc.*")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from bytefam.llm.blocks import blocks, long_column
 from bytefam.llm.components import connected_components
+from bytefam.llm.text_groups import number_rows
 
 #: The 64 bits in four quarters, whose population counts name a tile.
 QUARTERS = [0xFFFF << shift for shift in (0, 16, 32, 48)]
@@ -140,3 +141,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 3, radius: int = 2) -> D
     groups = connected_components(fingerprint_links(distinct.where("node IS NOT NULL"), radius))
     named = distinct.join(groups, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
     return prints.join(named, "fingerprint").select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def keep_one_of_each(docs: DataFrame, scratch: str, words: int = 3, radius: int = 2) -> DataFrame:
+    """One row of each group of near duplicates, with all its columns.
+
+    Rows are numbered in a table below ``scratch`` and grouped by number, so repeated or null
+    doc_ids do no harm; the first row of a group stays.
+    """
+    numbered = number_rows(docs, f"{scratch}/rows")
+    groups = near_duplicate_groups(numbered.select(F.col("row").alias("doc_id"), "doc.text"), words, radius)
+    return numbered.join(groups.where("doc_id = component_id").select(F.col("doc_id").alias("row")), "row", "left_semi").select("doc.*")

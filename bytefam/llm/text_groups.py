@@ -45,6 +45,16 @@ def write_groups(docs: DataFrame, folder: str) -> DataFrame:
     return docs.sparkSession.table(table)
 
 
+def number_rows(docs: DataFrame, folder: str) -> DataFrame:
+    """Write ``docs`` to the new ``folder`` as row (a unique number) and doc (all columns), and read it back.
+
+    Written numbers stay the same however often the rows are read.
+    """
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc"))
+    numbered.write.option("compression", "zstd").parquet(folder)
+    return docs.sparkSession.read.schema(numbered.schema).parquet(folder)
+
+
 def deal(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
     """The entries that go to each part, by their key."""
     part = ((keys >> np.uint64(40)) % np.uint64(parts)).astype(np.uint16 if parts < 1 << 16 else np.uint32)
