@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bytefam.llm import byte_bpe, exact_dedup, exact_substrings, packing, passages, ppm, simhash, text_groups, toxicity
+from bytefam.llm import byte_bpe, exact_dedup, exact_substrings, neighbours, packing, passages, ppm, simhash, text_groups, toxicity
 from bytefam.session import run_folder
 from bytefam.sources.tables import load_table
 
@@ -19,6 +19,11 @@ def deduplicate_exactly(spark: SparkSession, tables: str) -> DataFrame:
     return exact_dedup.exact_duplicates(load_table(spark, tables, "documents"), index, f"{folder}/new")
 
 
+def find_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """Find the ten nearest vectors of every hundredth one in a graph of all vectors."""
+    return neighbours.nearest_neighbours(load_table(spark, tables, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
 def pack_windows(spark: SparkSession, tables: str) -> DataFrame:
     """Place all documents in training windows of 1,024 tokens."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
