@@ -13,7 +13,7 @@ import argparse
 from pyspark.sql import SparkSession
 
 from bytefam.plans import jobs
-from bytefam.plans.pipelines import NORMALIZER, TRANSFORMERS
+from bytefam.plans.pipelines import NORMALIZER, TRANSFORMERS, check_transformer
 from bytefam.sources.dumps import read_dump_dir
 from bytefam.sources.feature_csv import read_feature_text
 from bytefam.sources.listing import list_dump_dir, with_empty_files
@@ -32,6 +32,7 @@ def extract(spark: SparkSession, manifest_path: str, dump_dir: str, out_dir: str
 
 def classify(spark: SparkSession, feature_path: str, transformer: str = NORMALIZER, num_trees: int = 500,
              train: float = 0.7, test: float = 0.3, seed: int = 42) -> jobs.Classification:
+    check_transformer(transformer)
     vectors = jobs.feature_vectors(read_feature_text(spark, feature_path), file=None)
     return jobs.classify(vectors, transformer, num_trees, train, test, seed)
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,22 +25,14 @@ def forest(label_col: str = "label", features_col: str = "features", num_trees:
     return RandomForestClassifier(labelCol=label_col, featuresCol=features_col, **settings)
 
 
-# Training rows per partition when the count is chosen from the data. Each row feeds every
-# tree's statistics, so even a few hundred rows are worth spreading over cores (measured:
-# 7 partitions fit 644 rows in three quarters of the time of one).
-ROWS_PER_PARTITION = 100
-
-
-def layout_partitions(df: DataFrame) -> int:
-    """Partitions for a training set: one per ``ROWS_PER_PARTITION`` rows, at most the parallelism.
+def layout_partitions(n_rows: int) -> int:
+    """Partitions for a training set of ``n_rows``, the same on every cluster.
 
-    Every partition sends MLlib's full split statistics for each tree level, so a small
-    training set spread over thousands of cores costs far more than its rows; below the cap,
-    a count taken from the data also keeps a seeded fit the same on clusters of any size.
+    MLlib draws its bootstrap per partition, so the count may depend on nothing but the data. It
+    grows with the square root of the rows: each row feeds every tree's statistics, so small sets
+    are worth spreading, but every partition also sends full split statistics for each tree level.
     """
-    n_rows = df.count()
-    cap = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    return max(1, min(cap, -(-n_rows // ROWS_PER_PARTITION)))
+    return max(1, math.isqrt(n_rows) // 3)
 
 
 def stable_layout(df: DataFrame, partitions: int | None = None, id_col: str = "id") -> DataFrame:
@@ -47,7 +41,7 @@ def stable_layout(df: DataFrame, partitions: int | None = None, id_col: str = "i
     MLlib draws bootstrap samples per partition in row order, so a fixed layout makes a
     seeded fit repeat exactly. Without ``partitions`` the count follows the row count.
     """
-    n = partitions or layout_partitions(df)
+    n = partitions or layout_partitions(df.count())
     return df.repartition(n, id_col).sortWithinPartitions(id_col, "label")
 
 

@@ -55,6 +55,24 @@ def _committed(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def check_same_inputs(rows: DataFrame, files: DataFrame, n_chunks: int, path: str) -> None:
+    """Record what an extraction works on at ``path``, or refuse to go on with anything else.
+
+    Finished chunks belong to one manifest, listing and chunk count; mixed with others they would
+    give wrong or missing rows.
+    """
+    spark = rows.sparkSession
+    digests = [df.agg(F.concat_ws(":", F.count("*"), F.coalesce(F.sum(F.xxhash64(*columns).cast("decimal(38,0)")), F.lit(0)))).first()[0]
+               for df, columns in ((rows, ("id", "label")), (files, ("path", "size_bytes")))]
+    now = (n_chunks, *digests)
+    known = _read_or_none(spark, path)
+    if known is None:
+        spark.createDataFrame([now], "n_chunks int, manifest string, files string").write.parquet(path)
+    elif (before := tuple(known.select("n_chunks", "manifest", "files").first())) != now:
+        changed = [name for name, a, b in zip(("n_chunks", "manifest", "file listing"), before, now, strict=True) if a != b]
+        raise ValueError(f"cannot resume: {', '.join(changed)} changed since the extraction began; use a new output folder")
+
+
 def resume_extract_features(manifest_lines: DataFrame, files: DataFrame, lines: DataFrame, out_dir: str,
                             manifest: str = TRAIN_MANIFEST, folder: str = TRAIN, n_chunks: int = 16,
                             stop_after: int | None = None) -> DataFrame | None:
@@ -69,6 +87,7 @@ def resume_extract_features(manifest_lines: DataFrame, files: DataFrame, lines:
     rows = parse_manifest(manifest_lines, manifest, strict=True)
     check_files_exist(rows, files, folder)
 
+    check_same_inputs(rows, files, n_chunks, f"{work}/inputs")
     hist_path = f"{work}/histograms"
     if not _committed(spark, hist_path):
         (folder_histograms(files, lines, folder).withColumn("chunk", _bucket(F.col("id"), n_chunks))
@@ -99,15 +118,20 @@ def resume_extract_features(manifest_lines: DataFrame, files: DataFrame, lines:
 def upsert_histograms(source: DataFrame, table_path: str, staging_dir: str, n_buckets: int = 16) -> None:
     """Merge ``id, counts`` rows into the table at ``table_path`` (created when absent).
 
+    ``n_buckets`` counts when the table is made; later merges use the count stored with it.
     An existing id gets its counts replaced and a new id is inserted. Only the buckets the
     source touches are read and rewritten; the list of those buckets (at most
     ``n_buckets`` numbers) is the only thing that reaches the driver.
     """
     spark = source.sparkSession
+    layout = f"{table_path.rstrip('/')}/_layout"
+    stored = _read_or_none(spark, layout)
+    n_buckets = n_buckets if stored is None else stored.first().n_buckets
     src = source.select("id", "counts").withColumn("bucket", _bucket(F.col("id"), n_buckets))
     target = _read_or_none(spark, table_path)
     if target is None:
         src.write.mode("overwrite").partitionBy("bucket").parquet(table_path)
+        spark.createDataFrame([(n_buckets,)], "n_buckets int").write.parquet(layout)
         return
     touched = [r["bucket"] for r in src.select("bucket").distinct().collect()]
     kept = (target.where(F.col("bucket").isin(touched))

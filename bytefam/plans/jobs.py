@@ -102,9 +102,11 @@ def classify(vectors: DataFrame, transformer: str = NORMALIZER, num_trees: int =
     check_transformer(transformer)
     train_share(train, test)
     check_forest_params(num_trees, seed)
+    vectors = vectors.persist()
     pipeline = pipeline_for(transformer, vectors, p=p, num_trees=num_trees, seed=seed, **forest_params)
     train_rows, test_rows = split_train_test(vectors, train, test, seed)
     model = pipeline.fit(stable_layout(train_rows, partitions))
+    vectors.unpersist()
     predictions = model.transform(test_rows)
     label_col, prediction_col = score_columns(transformer)
     return Classification(transformer, model, predictions, accuracy(predictions, label_col, prediction_col))

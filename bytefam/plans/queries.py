@@ -21,6 +21,7 @@ from bytefam.operators.forest import (
 from bytefam.operators.split import assign_side, split_train_test as split_rows
 from bytefam.plans import jobs
 from bytefam.plans.pipelines import (
+    check_transformer,
     MIN_MAX_SCALER, NO_TRANSFORMER, NORMALIZER, STANDARD_SCALER, STRING_INDEXER, pipeline_for,
 )
 from bytefam.session import run_folder
@@ -316,6 +317,7 @@ def min_max_scale(spark: SparkSession, root: str) -> DataFrame:
 # ---- classification ------------------------------------------------------------------------
 
 def _classify(spark: SparkSession, root: str, transformer: str, p: float = 1.0) -> jobs.Classification:
+    check_transformer(transformer)
     return jobs.classify(_vectors(spark, root), transformer, TREES, 0.7, 0.3, SEED, p=p)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bytefam.functions.csvline import fail_unless, is_decimal_number, is_whole_number
+from bytefam.functions.csvline import QUOTED_FIELD, fail_unless, first_csv_field, is_decimal_number, is_whole_number
 from bytefam.functions.vocab import N_BYTES, VOCAB
 
 FEATURE_FILE = "hex_file_token_count_feature.csv"
@@ -19,14 +19,15 @@ HEADER = ",".join(["ID", "Label", *VOCAB])
 
 
 def _fields(line: Column) -> Column:
-    return F.split(line, ",", -1)
+    """The fields of a line; a quoted id may hold commas, so only ``first_csv_field`` tells it."""
+    return F.split(F.regexp_replace(line, f"^{QUOTED_FIELD}", "id"), ",", -1)
 
 
 def feature_line_reason(line: Column) -> Column:
     """Why a data line would be rejected (first match wins), null for a clean line."""
     f = _fields(line)
     counts = F.slice(f, 3, N_BYTES)
-    bad_count = F.exists(counts, lambda x: ~is_whole_number(x))
+    bad_count = F.exists(counts, lambda x: ~is_whole_number(x) | x.try_cast("bigint").isNull())
     return (F.when(F.size(f) != N_FIELDS, F.lit("field_count"))
             .when(~is_decimal_number(f[1]), F.lit("label_not_numeric"))
             .when(bad_count, F.lit("count_not_integer")))
@@ -54,7 +55,7 @@ def parse_feature_lines(lines: DataFrame, file: str | None = FEATURE_FILE) -> Da
         F.concat(F.lit("malformed feature line ("), reason, F.lit("): "), F.substring(F.col("line"), 1, 80))))
     f = _fields(F.col("line"))
     return checked.select(
-        f[0].alias("id"), f[1].alias("label"),
+        first_csv_field(F.col("line")).alias("id"), f[1].alias("label"),
         F.transform(F.slice(f, 3, N_BYTES), lambda x: x.try_cast("bigint")).alias("counts"))
 
 

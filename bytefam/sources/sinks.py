@@ -33,6 +33,7 @@ def write_feature_csv(df: DataFrame, path: str) -> None:
     """Write ``id, label, counts`` as CSV with the header ``ID,Label,00,…,FF``, overwriting ``path``."""
     (wide_columns(df).write.mode("overwrite")
      .option("header", True)
+     .option("escape", '"')
      .option("ignoreLeadingWhiteSpace", False)
      .option("ignoreTrailingWhiteSpace", False)
      .csv(path))

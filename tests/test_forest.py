@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from bytefam.operators.forest import accuracy, confusion_matrix, majority_baseline, per_class_recall
+from bytefam.operators.forest import accuracy, confusion_matrix, layout_partitions, majority_baseline, per_class_recall
 from bytefam.operators.vectors import to_labeled_vectors
-from bytefam.plans import jobs
+from bytefam.plans import jobs, queries
 from bytefam.plans.pipelines import TRANSFORMERS
 
 
@@ -80,3 +80,12 @@ def test_feature_importances_sum_to_one(spark, data_root):
     rows = forest_feature_importance(spark, f"{data_root}/sf0.001").collect()
     assert len(rows) == 256 and abs(sum(r.importance for r in rows) - 1.0) < 1e-9
     assert sorted(r.rank for r in rows) == list(range(1, 257))
+
+
+def test_layout_depends_on_rows_alone():
+    assert [layout_partitions(n) for n in (0, 1, 433, 1_000_000)] == [1, 1, 6, 333]
+
+
+def test_unknown_transformer_fails_before_reading(spark, scratch):
+    with pytest.raises(ValueError, match="Nonesuch"):
+        queries.classify_features(spark, f"{scratch}/missing", "Nonesuch")

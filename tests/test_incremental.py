@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from bytefam.plans.incremental import read_histogram_table, resume_extract_features, upsert_histograms
@@ -45,3 +46,21 @@ def test_upsert_replaces_inserts_and_is_idempotent(spark, data_root, scratch):
     upsert_histograms(folder_histograms(late, c.dump_lines), table, f"{scratch}/st3", n_buckets=4)
     again = sorted((r.id, tuple(r.counts)) for r in read_histogram_table(spark, table).collect())
     assert again == first
+
+
+def test_resume_refuses_other_inputs(spark, data_root, scratch):
+    c = Corpus(spark, f"{data_root}/sf0.001")
+    out = f"{scratch}/out"
+    assert resume_extract_features(c.manifest_lines, c.dump_files, c.dump_lines, out, n_chunks=4, stop_after=1) is None
+    with pytest.raises(ValueError, match="n_chunks changed"):
+        resume_extract_features(c.manifest_lines, c.dump_files, c.dump_lines, out, n_chunks=5)
+    grown = c.dump_files.union(c.dump_files.limit(1).withColumn("path", F.lit("train/new.bytes")))
+    with pytest.raises(ValueError, match="file listing changed"):
+        resume_extract_features(c.manifest_lines, grown, c.dump_lines, out, n_chunks=4)
+
+
+def test_merges_keep_the_bucket_count_of_the_table(spark, scratch):
+    rows = spark.createDataFrame([(str(i), [i]) for i in range(9)], "id string, counts array<bigint>")
+    upsert_histograms(rows, f"{scratch}/t", f"{scratch}/s1", n_buckets=4)
+    upsert_histograms(rows.withColumn("counts", F.array(F.lit(7).cast("bigint"))), f"{scratch}/t", f"{scratch}/s2", n_buckets=9)
+    assert sorted((r.id, r.counts) for r in read_histogram_table(spark, f"{scratch}/t").collect()) == [(str(i), [7]) for i in range(9)]
