@@ -11,15 +11,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bytefam.llm.text_groups import partition_table, shuffle_parts
-from bytefam.session import ensure_checkpoint_dir
+from bytefam.session import run_folder
 
 #: Rows compared with each other at once; larger groups are cut into such pieces.
 GROUP = 128
-EDGE = "node long, other long, distance float, fresh boolean"
+#: Distances are squared. A node's own row has itself as ``other``, distance -1 and its packed vector.
+EDGE = "node long, other long, distance float, fresh boolean, code binary"
+MEMBER = "meeting long, node long, worst float, fresh boolean, code binary"
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def usable_vectors(rows: DataFrame, size: int) -> DataFrame:
@@ -33,11 +38,24 @@ def vectors_of(codes: pa.ChunkedArray, dtype: str = "f2") -> np.ndarray:
     return np.frombuffer(b"".join(codes.to_pylist()), dtype).reshape(len(codes), -1).astype(np.float32)
 
 
-def edges(node: np.ndarray, other: np.ndarray, distance: np.ndarray, fresh: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(node), pa.array(other), pa.array(distance.astype(np.float32)), pa.array(fresh)], names=["node", "other", "distance", "fresh"])
+def edges(node: np.ndarray, other: np.ndarray, distance: np.ndarray) -> pa.RecordBatch:
+    """New edges between nodes whose vectors are known elsewhere."""
+    columns = [pa.array(node), pa.array(other), pa.array(distance.astype(np.float32)), pa.array(np.ones(len(node), bool)), pa.nulls(len(node), pa.binary())]
+    return pa.record_batch(columns, names=["node", "other", "distance", "fresh", "code"])
+
+
+def own_rows(nodes: DataFrame, fresh: bool) -> DataFrame:
+    """Each node's own row, which carries its vector."""
+    return nodes.select("node", F.col("node").alias("other"), F.lit(-1).cast("float").alias("distance"), F.lit(fresh).alias("fresh"), "code")
 
 
-def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def stored(rows: DataFrame, folder: str) -> DataFrame:
+    """Write rows to a new folder and read them back, so that later steps start from there."""
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def introduce(batches: Batches) -> Batches:
     """Compare the members of each group; emit whom each member would rather have than its worst neighbour."""
     if (table := partition_table(batches)) is None:
         return
@@ -56,13 +74,13 @@ def introduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             wanted = (apart < worst[own][:, None]) & (fresh[own][:, None] | fresh[own]) & (who[:, None] != who)
             i, j = np.nonzero(wanted)
             if len(i):
-                yield edges(who[i], who[j], apart[i, j], np.ones(len(i), bool))
+                yield edges(who[i], who[j], apart[i, j])
 
 
 def keep_nearest(count: int):
-    """For ``mapInArrow`` on edges partitioned by node: each node's ``count`` nearest, each once."""
+    """For ``mapInArrow`` on edges partitioned by node: each node's ``count`` nearest rows, its own first."""
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def keep(batches: Batches) -> Batches:
         if (table := partition_table(batches)) is None:
             return
         node, other, distance, fresh = (table[c].to_numpy() for c in ("node", "other", "distance", "fresh"))
@@ -72,74 +90,115 @@ def keep_nearest(count: int):
         order = order[np.lexsort((other[order], distance[order], node[order]))]
         node = node[order]
         rank = np.arange(len(node)) - np.searchsorted(node, node)
-        order, node = order[rank < count], node[rank < count]
-        yield edges(node, other[order], distance[order], fresh[order])
+        yield from table.take(order[rank < count]).to_batches()
 
     return keep
 
 
-def build_graph(nodes: DataFrame, degree: int = 20, tables: int = 6, rounds: int = 12, settled: float = 0.01) -> DataFrame:
-    """Edges (node, other, distance squared, fresh) from each node to ``degree`` near ones.
+def send_vectors(degree: int):
+    """For ``mapInArrow`` on edges in both directions: each node's vector, for every node linked with it."""
+
+    def send(batches: Batches) -> Batches:
+        if (table := partition_table(batches)) is None:
+            return
+        node, other, distance, fresh, back = (table[c].to_numpy() for c in ("node", "other", "distance", "fresh", "back"))
+        own = np.flatnonzero(node == other)
+        own = own[np.argsort(node[own])]
+        home = np.searchsorted(node[own], node)
+        ahead = (node != other) & ~back
+        worst = np.zeros(len(own), np.float32)
+        np.maximum.at(worst, home[ahead], distance[ahead])
+        worst[np.bincount(home[ahead], minlength=len(own)) < degree] = np.inf
+        link = np.flatnonzero(node != other)
+        link = link[np.lexsort((~fresh[link], other[link], node[link]))]
+        link = link[np.append(True, (node[link][1:] != node[link][:-1]) | (other[link][1:] != other[link][:-1]))[: len(link)]]
+        for start in range(0, len(link), 1 << 16):
+            some = link[start : start + (1 << 16)]
+            columns = {"meeting": other[some], "node": node[some], "worst": worst[home[some]], "fresh": fresh[some], "code": table["code"].take(own[home[some]])}
+            yield from pa.table(columns).to_batches()
+
+    return send
+
+
+def build_graph(nodes: DataFrame, folder: str, degree: int = 20, tables: int = 6, rounds: int = 12, settled: float = 0.01) -> DataFrame:
+    """Edges from each node to ``degree`` near ones, and each node's own row.
 
     ``nodes`` has node and code (a packed vector). Rounds end when under the share ``settled`` of
-    all edges changed. Each round is checkpointed.
+    all edges changed. Each round is written below ``folder`` and shuffles three times: links to
+    the nodes they lead to, vectors to the nodes linked with theirs, and new edges to their nodes.
     """
-    ensure_checkpoint_dir(nodes.sparkSession)
     parts, count = shuffle_parts(nodes), nodes.count()
     bits = max(0, (count // GROUP).bit_length())
     first = nodes.limit(1).collect()
     planes = np.random.default_rng(7).standard_normal((len(first[0].code) // 2 if first else 0, tables * bits)).astype(np.float32)
+    keep = keep_nearest(degree + 1)
 
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def meet(batches: Batches) -> Batches:
         """Groups of vectors on the same side of several random planes, once for each table."""
         for batch in batches:
             side = (vectors_of(batch["code"]) @ planes > 0).reshape(batch.num_rows, tables, bits)
             cell = side @ (1 << np.arange(bits)) + (np.arange(tables) << bits)
+            worst, fresh = np.full(batch.num_rows, np.inf, np.float32), np.ones(batch.num_rows, bool)
             for t in range(tables):
-                yield pa.record_batch([pa.array(cell[:, t].astype(np.int64)), batch["node"], batch["code"]], names=["meeting", "node", "code"])
-
-    any_edge = {"worst": F.lit(float("inf")).cast("float"), "fresh": F.lit(True)}
-    member = "meeting long, node long, code binary"
-    met = nodes.select("node", "code").mapInArrow(meet, member).withColumns(any_edge).repartition(parts, "meeting").mapInArrow(introduce, EDGE)
-    graph = met.mapInArrow(keep_nearest(degree), EDGE).repartition(parts, "node").mapInArrow(keep_nearest(degree), EDGE).checkpoint()
-    for _ in range(rounds):
-        worst = graph.groupBy("node").agg(F.when(F.count("*") >= degree, F.max("distance")).otherwise(float("inf")).cast("float").alias("worst"))
-        known = nodes.join(worst, "node", "left").select("node", "code", F.coalesce("worst", F.lit(float("inf")).cast("float")).alias("worst"))
-        both = graph.select(F.col("node").alias("meeting"), F.col("other").alias("node"), "fresh").union(graph.select(F.col("other").alias("meeting"), "node", "fresh"))
-        members = both.groupBy("meeting", "node").agg(F.max("fresh").alias("fresh")).join(known, "node")
-        found = members.repartition(parts, "meeting").mapInArrow(introduce, EDGE).mapInArrow(keep_nearest(degree), EDGE)
-        graph = graph.withColumn("fresh", F.lit(False)).union(found).repartition(parts, "node").mapInArrow(keep_nearest(degree), EDGE).checkpoint()
-        changed, total = graph.agg(F.coalesce(F.sum(F.col("fresh").cast("long")), F.lit(0)), F.count("*")).first()
+                yield pa.record_batch({"meeting": cell[:, t].astype(np.int64), "node": batch["node"], "worst": worst, "fresh": fresh, "code": batch["code"]})
+
+    def improve(known: DataFrame, members: DataFrame, name: str) -> DataFrame:
+        found = members.repartition(parts, "meeting").mapInArrow(lambda batches: keep(introduce(batches)), EDGE)
+        return stored(known.union(found).repartition(parts, "node").mapInArrow(keep, EDGE), f"{folder}/{name}")
+
+    graph = improve(own_rows(nodes, False), nodes.select("node", "code").mapInArrow(meet, MEMBER), "graph-0")
+    ahead = F.struct("node", "other", "distance", "fresh", "code", F.lit(False).alias("back"))
+    back = F.struct(F.col("other").alias("node"), F.col("node").alias("other"), "distance", "fresh", F.lit(None).cast("binary").alias("code"), F.lit(True).alias("back"))
+    for number in range(1, rounds + 1):
+        both = graph.select(F.inline(F.when(F.col("node") == F.col("other"), F.array(ahead)).otherwise(F.array(ahead, back))))
+        members = both.repartition(parts, "node").mapInArrow(send_vectors(degree), MEMBER)
+        graph = improve(graph.withColumn("fresh", F.lit(False)), members, f"graph-{number}")
+        changed, total = graph.agg(F.count_if("fresh"), F.count("*")).first()
         if changed <= settled * total:
             break
     return graph
 
 
-def search_graph(graph: DataFrame, nodes: DataFrame, starts: DataFrame, width: int = 320, most_links: int = 40) -> DataFrame:
-    """Greedy search from each node of ``starts`` for the nodes nearest to it: node, other, distance.
+def measure_new(batches: Batches) -> Batches:
+    """Fill in how far the new nodes of each search are from its start, and drop their vectors."""
+    if (table := partition_table(batches)) is None:
+        return
+    node, other, fresh = (table[c].to_numpy() for c in ("node", "other", "fresh"))
+    distance, is_own = table["distance"].to_numpy().copy(), node == other
+    own = np.flatnonzero(is_own)
+    own = own[np.argsort(node[own])]
+    new = np.flatnonzero(fresh & ~is_own)
+    for start in range(0, len(new), 1 << 16):
+        some = new[start : start + (1 << 16)]
+        begin = vectors_of(table["code"].take(own))[np.searchsorted(node[own], node[some])]
+        distance[some] = ((vectors_of(table["code"].take(some)) - begin) ** 2).sum(1)
+    code = pc.if_else(pa.array(is_own), table["code"], pa.scalar(None, pa.binary()))
+    yield from pa.table({"node": node, "other": other, "distance": distance, "fresh": fresh, "code": code}).to_batches()
+
+
+def search_graph(graph: DataFrame, nodes: DataFrame, starts: DataFrame, folder: str, width: int = 320, most_links: int = 40) -> DataFrame:
+    """Greedy search from each node of ``starts`` for the nodes nearest to it: node, other.
 
     Edges are followed both ways; a node hands over its ``most_links`` nearest at most.
     Of the ``width`` nearest nodes found so far, those not yet visited hand over their neighbours,
-    until all have been visited.
+    until all have been visited. Each step is written below ``folder``.
     """
-    parts = shuffle_parts(nodes)
-    back = graph.select(F.col("other").alias("node"), F.col("node").alias("other"), "distance", "fresh")
-    ways = graph.union(back).repartition(parts, "node").mapInArrow(keep_nearest(most_links), EDGE).checkpoint()
+    parts, keep = shuffle_parts(nodes), keep_nearest(width + 1)
+    ahead = graph.where("node <> other")
+    back = ahead.select(F.col("other").alias("node"), F.col("node").alias("other"), "distance", "fresh", "code")
+    ways = stored(ahead.union(back).repartition(parts, "node").mapInArrow(keep_nearest(most_links), EDGE).select("node", "other"), f"{folder}/ways")
     links = ways.select(F.col("node").alias("other"), F.col("other").alias("next"))
+    vectors = nodes.select(F.col("node").alias("other"), "code")
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            apart = ((vectors_of(batch["code"]) - vectors_of(batch["own"])) ** 2).sum(1) if batch.num_rows else np.empty(0)
-            yield edges(batch["node"].to_numpy(), batch["other"].to_numpy(), apart, np.ones(batch.num_rows, bool))
-
-    own = starts.join(nodes, "node").select("node", F.col("code").alias("own")).checkpoint()
-    beam = own.select("node", F.col("node").alias("other"), F.lit(0.0).cast("float").alias("distance"), F.lit(True).alias("fresh"))
-    while True:
-        reached = beam.where("fresh").join(links, "other").select("node", F.col("next").alias("other")).distinct()
-        new = reached.join(nodes.select(F.col("node").alias("other"), "code"), "other").join(own, "node").select("node", "other", "code", "own").mapInArrow(measure, EDGE)
-        beam = beam.withColumn("fresh", F.lit(False)).union(new).repartition(parts, "node").mapInArrow(keep_nearest(width), EDGE).checkpoint()
-        if not beam.where("fresh").limit(1).count():
-            return beam.drop("fresh")
+    beam, step = stored(own_rows(starts.join(nodes, "node"), True), f"{folder}/beam-0"), 0
+    while not beam.where("fresh").isEmpty():
+        step += 1
+        reached = beam.where("fresh").select("node", "other").join(links, "other").where("node <> next").select("node", F.col("next").alias("other"))
+        reached = reached.repartition(parts, "other").distinct().join(vectors, "other")
+        new = reached.select("node", "other", F.lit(0).cast("float").alias("distance"), F.lit(True).alias("fresh"), "code")
+        both = beam.withColumn("fresh", F.lit(False)).union(new).repartition(parts, "node")
+        beam = stored(both.mapInArrow(lambda batches: keep(measure_new(batches)), EDGE), f"{folder}/beam-{step}")
+    return beam.select("node", "other")
 
 
 def distance(a: Column, b: Column) -> Column:
@@ -157,7 +216,7 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, count: int = 10, degre
     size take no part. The graph compares vectors in half precision, relative to the largest
     component of all.
     """
-    ensure_checkpoint_dir(rows.sparkSession)
+    folder = run_folder(rows.sparkSession, "neighbours")
     sizes = rows.where("size(embedding) > 0").groupBy(F.size("embedding").alias("size")).count()
     common = sizes.orderBy(F.desc("count"), "size").first()
     rows = usable_vectors(rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", is_query.alias("is_query")), common.size if common else 0)
@@ -165,17 +224,17 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, count: int = 10, degre
 
     # Of equal vectors only the count + 1 smallest ids can be among the nearest of anything.
     place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
-    named = rows.groupBy("embedding").agg(F.min("vec_id").alias("node")).checkpoint()
+    named = stored(rows.groupBy("embedding").agg(F.min("vec_id").alias("node")), f"{folder}/named")
     members = rows.select("vec_id", "embedding").withColumn("place", place).where(F.col("place") <= count + 1).join(named, "embedding").select("node", "vec_id")
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         for batch in batches:
             flat = batch["embedding"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1) if batch.num_rows else []
             yield pa.record_batch([batch["node"], pa.array([x.tobytes() for x in (np.asarray(flat) / largest).astype("f2")], pa.binary())], names=["node", "code"])
 
-    nodes = named.select("node", "embedding").mapInArrow(encode, "node long, code binary").checkpoint()
+    nodes = stored(named.select("node", "embedding").mapInArrow(encode, "node long, code binary"), f"{folder}/nodes")
     queries = rows.where("is_query").select(F.col("vec_id").alias("query_id"), "embedding").join(named, "embedding").select("query_id", "node")
-    found = search_graph(build_graph(nodes, degree), nodes, queries.select("node").distinct(), width)
+    found = search_graph(build_graph(nodes, folder, degree), nodes, queries.select("node").distinct(), folder, width)
     vectors = named.select("node", "embedding")
     near = found.join(vectors, "node").join(vectors.select(F.col("node").alias("other"), F.col("embedding").alias("far")), "other").select("node", "other", distance(F.col("embedding"), F.col("far")).alias("score"))
     # Only the nearest count + 1 nodes matter, the query's own among them.
