@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bytefam.functions.csvline import is_whole_number
-from bytefam.functions.tokens import dense_counts, token_of, zero_counts
+from bytefam.functions.tokens import byte_value, dense_counts, is_byte_token, pieces, strip_cr, token_of, zero_counts
 from bytefam.functions.vocab import N_BYTES
 from bytefam.operators.histogram import line_piece_stats, token_counts
 from bytefam.sources.dumps import SUBTRAIN, TRAIN, folder_files
@@ -115,9 +115,13 @@ def corpus_byte_totals(files: DataFrame, lines: DataFrame,
 
 
 def approx_distinct_samples_per_byte(lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``token, n_samples``: approximate count of files holding each token (HyperLogLog++)."""
+    """``token, n_samples``: approximate count of files holding each token (HyperLogLog++).
+
+    Copies of a line change nothing, so the lines go to the sketches without a shuffle.
+    """
     spark = lines.sparkSession
-    per_pos = (token_counts(lines).groupBy("pos")
+    tokens = lines.select("path", F.explode(F.array_distinct(pieces(strip_cr(F.col("line"))))).alias("token"))
+    per_pos = (tokens.where(is_byte_token(F.col("token"))).groupBy(byte_value(F.col("token")).alias("pos"))
                .agg(F.approx_count_distinct("path", rsd).cast("bigint").alias("n_samples"))
                .withColumn("k", F.lit(0)))
     keys = spark.createDataFrame([(0,)], "k int")

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from bytefam.operators.histogram import attach_labels
 from bytefam.plans.jobs import folder_histograms, write_features
 from bytefam.session import run_folder
-from bytefam.sources.dumps import TRAIN, check_files_exist, folder_files
+from bytefam.sources.dumps import TRAIN, check_files_exist, folder_files, lines_of
 from bytefam.sources.manifest import TRAIN_MANIFEST, parse_manifest
 from bytefam.sources.tables import Corpus
 
@@ -159,7 +159,7 @@ def upsert_feature_table_query(spark: SparkSession, root: str) -> DataFrame:
 
     def hist_of(cond):
         subset = c.dump_files.join(listing.where(cond).select("path"), "path", "left_semi")
-        return folder_histograms(subset, c.dump_lines, TRAIN)
+        return folder_histograms(subset, lines_of(subset, c.dump_lines), TRAIN)
 
     upsert_histograms(hist_of(F.col("listed_at") < cutoff), table, f"{run}/staging-0")
     upsert_histograms(hist_of(F.col("listed_at") >= cutoff), table, f"{run}/staging-1")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from bytefam.operators import histogram as H
 from bytefam.operators import reports as R
 from bytefam.operators import transforms as TF
+from bytefam.operators.bigrams import byte_pair_counts
 from bytefam.operators.forest import (
     confusion_matrix as confusion, majority_baseline as majority, per_class_recall as recall,
     stable_layout,
@@ -25,7 +26,7 @@ from bytefam.plans.pipelines import (
     MIN_MAX_SCALER, NO_TRANSFORMER, NORMALIZER, STANDARD_SCALER, STRING_INDEXER, pipeline_for,
 )
 from bytefam.session import run_folder
-from bytefam.sources.dumps import SUBTRAIN, TRAIN, check_files_exist, distinct_lines, folder_files
+from bytefam.sources.dumps import SUBTRAIN, TRAIN, check_files_exist, distinct_lines, folder_files, id_of_path, lines_of
 from bytefam.sources.feature_csv import HEADER, parse_feature_lines
 from bytefam.sources.manifest import SUBTRAIN_MANIFEST, TRAIN_MANIFEST, parse_manifest
 from bytefam.sources.tables import Corpus
@@ -79,6 +80,12 @@ def byte_histogram(spark: SparkSession, root: str) -> DataFrame:
     return jobs.folder_histograms(c.dump_files, c.dump_lines, TRAIN)
 
 
+def byte_bigram_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``id, pair, n``: adjacent byte pairs of every train file, also across line ends."""
+    lines = Corpus(spark, root).dump_lines.where(F.col("path").startswith(f"{TRAIN}/"))
+    return byte_pair_counts(lines).select(id_of_path(F.col("path")).alias("id"), "pair", "n")
+
+
 def histogram_long_form(spark: SparkSession, root: str) -> DataFrame:
     """``id, pos, token, n``: 256 rows per train file."""
     return H.histogram_long_form(byte_histogram(spark, root))
@@ -139,7 +146,8 @@ def corpus_byte_totals(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_distinct_samples_per_byte(spark: SparkSession, root: str) -> DataFrame:
-    return R.approx_distinct_samples_per_byte(_train_lines(Corpus(spark, root)))
+    lines = Corpus(spark, root).dump_lines
+    return R.approx_distinct_samples_per_byte(lines.where(F.col("path").startswith(f"{TRAIN}/")))
 
 
 def duplicate_dumps(spark: SparkSession, root: str) -> DataFrame:
@@ -147,9 +155,12 @@ def duplicate_dumps(spark: SparkSession, root: str) -> DataFrame:
 
 
 def subtrain_copy_check(spark: SparkSession, root: str) -> DataFrame:
+    """Compare each subtrain file with its original; only train files of those names are counted."""
     c = Corpus(spark, root)
-    return R.subtrain_copy_check(jobs.folder_histograms(c.dump_files, c.dump_lines, SUBTRAIN),
-                                 jobs.folder_histograms(c.dump_files, c.dump_lines, TRAIN))
+    copies = c.dump_files.where(F.col("dir") == SUBTRAIN)
+    originals = c.dump_files.where(F.col("dir") == TRAIN).join(copies.select("file_name"), "file_name", "left_semi")
+    return R.subtrain_copy_check(jobs.folder_histograms(copies, c.dump_lines, SUBTRAIN),
+                                 jobs.folder_histograms(originals, lines_of(originals, c.dump_lines), TRAIN))
 
 
 def sample_byte_entropy(spark: SparkSession, root: str) -> DataFrame:

@@ -48,6 +48,11 @@ def distinct_lines(lines: DataFrame, folder: str | None = TRAIN) -> DataFrame:
             .select("path", "line_no", strip_cr(F.col("line")).alias("line")))
 
 
+def lines_of(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines of the listed files only."""
+    return lines.join(files.select("path"), "path", "left_semi")
+
+
 def missing_files(ids: DataFrame, files: DataFrame, folder: str = TRAIN) -> DataFrame:
     """Ids (column ``id``) without a file ``<folder>/<id>.bytes`` in the listing."""
     listed = folder_files(files, folder).select("id")
