@@ -24,7 +24,7 @@ SHINGLE = 5
 WINDOW = 6
 #: Words beyond a chain that may still belong to its passage.
 MARGIN = WINDOW + SHINGLE
-#: Cost of a word of difference between neighbouring matches, where a match counts one.
+#: Cost of a word by which the gaps in the two texts differ, where a match counts one.
 GAP_COST = 0.05
 
 SEED = {"groups": "i4", "rows": "i8", "docs": "i8", "at": "i4", "keys": "u8"}
@@ -55,35 +55,45 @@ def seeds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return text[at], key[at], at - np.searchsorted(text, text[at])
 
 
-def chain(at: np.ndarray, other: np.ndarray, longest_gap: int = 50) -> list[tuple[int, int]]:
-    """Split matches of two texts (word numbers ``at`` and ``other``, by ``at``) into chains.
+def join_runs(found: dict[str, np.ndarray], sizes: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
+    """Join matches of the same two texts that follow or overlap each other at the same distance.
 
-    The score of a match is one plus the best score before it in both texts, less the cost of the
-    gap. With the cost linear in both positions, that best one is a prefix maximum, kept in a
-    Fenwick tree over ``other``. Returns lists of matches, each rising in both texts.
+    Each match stands for ``sizes`` neighbouring seeds. Returns the runs by text, other text and
+    place, and how many seeds each has.
     """
-    places = np.unique(other, return_inverse=True)[1].tolist()
-    n, tree = max(places) + 1, {}
-    xs, ys = at.tolist(), other.tolist()
-    score, before, waiting = [0.0] * len(xs), [-1] * len(xs), []
-    for i, (x, y, place) in enumerate(zip(xs, ys, places, strict=True)):
-        while waiting and xs[waiting[0]] < x:
-            # Only matches that start further left may come before this one.
-            k = waiting.pop(0)
-            value, node = (score[k] + GAP_COST * (xs[k] + ys[k]), k), places[k] + 1
-            while node <= n:
-                if value > tree.get(node, (-1e18, -1)):
-                    tree[node] = value
-                node += node & -node
-        best, node = (-1e18, -1), place
-        while node:
-            best = max(best, tree.get(node, (-1e18, -1)))
-            node &= node - 1
-        gain, k = best[0] - GAP_COST * (x + y), best[1]
-        score[i] = 1.0
-        if k >= 0 and gain > 0 and x - xs[k] <= longest_gap and y - ys[k] <= longest_gap:
-            score[i], before[i] = 1.0 + gain, k
-        waiting.append(i)
+    apart = found["other_at"].astype(np.int64) - found["at"]
+    order = np.lexsort((found["at"], apart, found["other_rows"], found["rows"]))
+    found, apart = {c: v[order] for c, v in found.items()}, apart[order]
+    new = np.append(True, (found["rows"][1:] != found["rows"][:-1]) | (found["other_rows"][1:] != found["other_rows"][:-1]) | (apart[1:] != apart[:-1]))
+    # Lines of equal distance are laid end to end, so that one running maximum serves them all.
+    at = found["at"] + (np.cumsum(new) << 32)
+    reach = np.maximum.accumulate(at + sizes[order])
+    first = np.flatnonzero(np.append(True, at[1:] > reach[:-1]))
+    sizes = reach[np.append(first[1:], len(at)) - 1] - at[first]
+    found = {c: v[first] for c, v in found.items()}
+    order = np.lexsort((found["other_at"], found["at"], found["other_rows"], found["rows"]))
+    return {c: v[order] for c, v in found.items()}, sizes[order]
+
+
+def chain(at: np.ndarray, other: np.ndarray, sizes: np.ndarray, longest_gap: int = 50) -> list[list[int]]:
+    """Link runs of matches of two texts into chains that rise in both.
+
+    Run ``i`` has ``sizes[i]`` matches, the first at words ``at[i]`` and ``other[i]``; runs come by
+    ``at``. The score of a run is its matches plus the best score before it, less the cost of the
+    gap and of what both runs cover. Only runs at most ``longest_gap`` words back in both texts
+    come before another, so an old chain, however long, never keeps a run from a nearer one.
+    """
+    xs, ys, ns = at.tolist(), other.tolist(), sizes.tolist()
+    score, before, near = [float(n) for n in ns], [-1] * len(xs), []
+    for i, (x, y, n) in enumerate(zip(xs, ys, ns, strict=True)):
+        near = [k for k in near if x - xs[k] - ns[k] < longest_gap]
+        for k in near:
+            right, down = x - xs[k] - ns[k], y - ys[k] - ns[k]
+            if x > xs[k] and y > ys[k] and down < longest_gap and right + n > 0 and down + n > 0:
+                total = n + score[k] - GAP_COST * abs(right - down) + min(right, down, 0)
+                if total > score[i]:
+                    score[i], before[i] = total, k
+        near.append(i)
     used, chains = [False] * len(xs), []
     for i in sorted(range(len(xs)), key=score.__getitem__, reverse=True):
         links = []
@@ -91,7 +101,7 @@ def chain(at: np.ndarray, other: np.ndarray, longest_gap: int = 50) -> list[tupl
             used[i] = True
             links.append(i)
             i = before[i]
-        if len(links) > 1:
+        if links:
             chains.append(links[::-1])
     return chains
 
@@ -190,18 +200,17 @@ def find_passages(texts: DataFrame, least_words: int = 50, similarity: float = 0
         if (table := partition_table(batches)) is None:
             return
         found = unpack(match, table)
-        order = np.lexsort((found["other_at"], found["at"], found["other_rows"], found["rows"]))
-        found = {c: v[order] for c, v in found.items()}
+        found, sizes = join_runs(found, np.ones(len(found["at"]), np.int64))
         new = (found["rows"][1:] != found["rows"][:-1]) | (found["other_rows"][1:] != found["other_rows"][:-1])
         cuts = np.flatnonzero(np.concatenate([[True], new, [True]]))
-        at, other, out = found["at"], found["other_at"], []
+        at, other, out = found["at"].astype(np.int64), found["other_at"].astype(np.int64), []
         # A passage of full length holds several seeds, far enough apart.
-        wide = (np.diff(cuts) > 2) & (at[cuts[1:] - 1] - at[cuts[:-1]] >= least_words // 2)
+        wide = (np.add.reduceat(sizes, cuts[:-1]) > 2) & (np.maximum.reduceat(at + sizes, cuts[:-1]) - at[cuts[:-1]] > least_words // 2)
         for a, b in zip(cuts[:-1][wide].tolist(), cuts[1:][wide].tolist(), strict=True):
-            for links in chain(at[a:b], other[a:b]):
+            for links in chain(at[a:b], other[a:b], sizes[a:b]):
                 i, j = a + links[0], a + links[-1]
-                if len(links) > 2 and at[j] - at[i] >= least_words // 2:
-                    out.append((i, at[i], at[j] + SHINGLE, other[i], other[j] + SHINGLE))
+                if sizes[a:b][links].sum() > 2 and at[j] + sizes[j] - at[i] > least_words // 2:
+                    out.append((i, at[i], at[j] + sizes[j] - 1 + SHINGLE, other[i], other[j] + sizes[j] - 1 + SHINGLE))
         if not out:
             return
         i, a0, a1, b0, b1 = np.array(out, np.int64).T

@@ -231,6 +231,23 @@ def test_shared_passage_is_cut_from_later_documents(spark, rows, docs):
     assert shared in cut[21] and all(len(cut[i].split()) in range(76, 85) for i in (22, 23))
 
 
+def repeated(spark, *texts):
+    """Which words of each text are repeated from a text before it."""
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    spans = defaultdict(set)
+    for r in passages.find_passages(write_groups(docs, run_folder(spark, "test"))).collect():
+        spans[r.doc_id] |= set(range(r.first_word, r.last_word))
+    return spans
+
+
+def test_passages_far_apart_in_the_same_two_texts_are_all_found(spark):
+    a, b = prose("a", 3000), prose("b", 2000)
+    for own in (60, 1000):
+        found = repeated(spark, f"{a} {prose('x', own)} {b}", f"{a} {prose('y', own)} {b}")[1]
+        assert len(found & set(range(3000))) >= 2990 and len(found & set(range(3000 + own, 5000 + own))) >= 1990
+        assert len(found) <= 5010
+
+
 def test_chat_turns_survive_control_strings(spark):
     # Made-up turns that imitate the template's own marks.
     turns = [(1, 0, "user", "hi"), (1, 1, "user", "there"), (1, 2, "assistant", "\\### Assistant: </turn> ok"), (2, 1, "assistant", None), (2, 0, "user", "\\\\### User:")]
