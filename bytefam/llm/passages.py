@@ -2,8 +2,8 @@
 
 Five-word shingles that several documents share are seeds. Each seed is matched with the smallest
 document that has it, so a passage in very many documents gives one match for each copy and no
-pairs among copies. The matches of two texts are chained in order with a cost for gaps, and each
-chain is aligned word by word.
+pairs among copies. The matches of two texts are chained in order with a cost for gaps, each
+chain is aligned word by word, and its parts that are alike enough by themselves are the passages.
 """
 
 from __future__ import annotations
@@ -26,6 +26,8 @@ WINDOW = 6
 MARGIN = WINDOW + SHINGLE
 #: Cost of a word by which the gaps in the two texts differ, where a match counts one.
 GAP_COST = 0.05
+#: Score of a part that is no passage.
+NEVER = -(1 << 62)
 
 SEED = {"groups": "i4", "rows": "i8", "docs": "i8", "at": "i4", "keys": "u8"}
 #: A chain as asked for at a group: its number, the text and its words from ``first`` to ``last``.
@@ -113,45 +115,90 @@ def extend(a: np.ndarray, b: np.ndarray) -> int:
     return int(score.argmax()) + 1 if n and score.max() > 0 else 0
 
 
-def aligned_words(a: np.ndarray, b: np.ndarray, step: int = 48) -> int:
-    """Common words of two chained stretches, aligned piece by piece.
+def diagonal_runs(a: np.ndarray, b: np.ndarray, i: int = 0, j: int = 0) -> list[tuple[int, int, int]]:
+    """Runs of words that are equal at the same places: first word in both (from ``i`` and ``j``) and length."""
+    n = min(len(a), len(b))
+    edges = np.flatnonzero(np.diff(np.concatenate([[False], a[:n] == b[:n], [False]]))).tolist()
+    return [(i + x, j + x, y - x) for x, y in zip(edges[::2], edges[1::2], strict=True)]
+
+
+def aligned_runs(a: np.ndarray, b: np.ndarray, i: int = 0, j: int = 0, context: int = SHINGLE, step: int = 64) -> list[tuple[int, int, int]]:
+    """Runs of equal words of two chained stretches, aligned piece by piece.
 
-    Equal words are skipped at once. Where the stretches part, the next ``step`` words of both are
-    aligned, and they go on from where their best common run ends.
+    Equal words are skipped at once. Where the stretches part, they go on from the nearest place
+    within ``step`` words where ``context`` words in a row agree again; what lies before it is
+    aligned by two words in a row.
     """
-    i = j = matched = 0
-    while i < len(a) and j < len(b):
-        n = min(len(a) - i, len(b) - j)
-        unlike = np.flatnonzero(a[i : i + n] != b[j : j + n])
-        run = int(unlike[0]) if len(unlike) else n
-        matched, i, j = matched + run, i + run, j + run
-        if i >= len(a) or j >= len(b):
+    x = y = 0
+    runs = []
+    while x < len(a) and y < len(b):
+        n, run = min(len(a) - x, len(b) - y), 0
+        while run < n:
+            unlike = np.flatnonzero(a[x + run : x + min(n, run + 1024)] != b[y + run : y + min(n, run + 1024)])
+            if len(unlike):
+                run += int(unlike[0])
+                break
+            run = min(n, run + 1024)
+        if run:
+            runs.append((i + x, j + y, run))
+            x, y = x + run, y + run
+        mine, other = a[x : x + step], b[y : y + step]
+        if not len(mine) or not len(other):
             break
-        # The nearest place from which two words in a row agree again.
-        x, y = a[i : i + step], b[j : j + step]
-        agree = x[:, None] == y[None, :]
-        agree[:-1, :-1] &= agree[1:, 1:]
+        agree = mine[:, None] == other
+        for _ in range(context - 1):
+            agree = agree[:-1, :-1] & agree[1:, 1:]
         rows, columns = np.nonzero(agree)
-        if not len(rows):
-            i, j = i + len(x), j + len(y)
-            continue
-        nearest = int((rows + columns).argmin())
-        skipped = min(rows[nearest], columns[nearest])
-        matched += int((x[:skipped] == y[:skipped]).sum())
-        i, j = i + int(rows[nearest]), j + int(columns[nearest])
-    return matched
+        nearest = int((rows + columns).argmin()) if len(rows) else -1
+        right, down = (int(rows[nearest]), int(columns[nearest])) if len(rows) else (len(mine), len(other))
+        if context > 2:
+            runs += aligned_runs(mine[:right], other[:down], i + x, j + y, 2, step)
+        else:
+            runs += diagonal_runs(mine[:right], other[:down], i + x, j + y)
+        x, y = x + right, y + down
+    return runs
 
 
-def align(a: np.ndarray, b: np.ndarray, head: tuple[int, int], tail: tuple[int, int]) -> tuple[int, int, int, int, int]:
+def align(a: np.ndarray, b: np.ndarray, head: tuple[int, int], tail: tuple[int, int]) -> np.ndarray:
     """Align two word lists from ``head`` to ``tail`` and as far beyond as they stay alike.
 
-    Returns the first word and the end in both, and how many words match.
+    Returns the runs of equal words: first word in both and length.
     """
     left = extend(a[: head[0]][::-1], b[: head[1]][::-1])
     right = extend(a[tail[0] :], b[tail[1] :])
-    matched = int((a[head[0] - left : head[0]] == b[head[1] - left : head[1]]).sum() + (a[tail[0] : tail[0] + right] == b[tail[1] : tail[1] + right]).sum())
-    matched += aligned_words(a[head[0] : tail[0]], b[head[1] : tail[1]])
-    return head[0] - left, tail[0] + right, head[1] - left, tail[1] + right, matched
+    runs = diagonal_runs(a[head[0] - left : head[0]], b[head[1] - left : head[1]], head[0] - left, head[1] - left)
+    runs += aligned_runs(a[head[0] : tail[0]], b[head[1] : tail[1]], *head)
+    return np.array(runs + diagonal_runs(a[tail[0] : tail[0] + right], b[tail[1] : tail[1] + right], *tail), np.int64).reshape(-1, 3)
+
+
+def alike_parts(runs: np.ndarray, least_words: int, similarity: float) -> Iterator[tuple[int, int, int, int, int]]:
+    """Parts of an alignment that are long and alike enough by themselves.
+
+    Of all such parts the one with the most equal words, less the others in it, comes first; the
+    rest on both sides is searched again. Yields the first word and the end in both, and how many
+    words match.
+    """
+    waiting = [runs]
+    while waiting:
+        runs = waiting.pop()
+        if not len(runs) or runs[-1, 0] + runs[-1, 2] - runs[0, 0] < least_words:
+            continue
+        first, second, length = runs.T
+        total = np.append(0, np.cumsum(length))
+        best = (NEVER, 0, 0)
+        rows = max(1, (1 << 20) // len(runs))
+        for start in range(0, len(runs), rows):
+            own = slice(start, start + rows)
+            wide = first + length - first[own, None]
+            size = np.maximum(wide, second + length - second[own, None])
+            matched = total[1:] - total[:-1][own, None]
+            score = np.where((wide >= least_words) & (matched >= similarity * size), 2 * matched - size, NEVER)
+            at = int(score.argmax())
+            best = max(best, (int(score.flat[at]), start + at // len(runs), at % len(runs)))
+        score, i, j = best
+        if score > NEVER:
+            yield int(first[i]), int(first[j] + length[j]), int(second[i]), int(second[j] + length[j]), int(total[j + 1] - total[i])
+            waiting += [runs[:i], runs[j + 1 :]]
 
 
 def binary(columns: dict[str, str]) -> str:
@@ -243,10 +290,9 @@ def find_passages(texts: DataFrame, least_words: int = 50, similarity: float = 0
             out = []
             for mine, other in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 a, b = np.frombuffer(mine["words"], np.uint32), np.frombuffer(other["words"], np.uint32)
-                a0, a1, b0, b1, matched = align(a, b, (mine["head"], other["head"]), (mine["tail"], other["tail"]))
-                size = max(a1 - a0, b1 - b0)
-                if a1 - a0 >= least_words and matched >= similarity * size:
-                    out.append((mine["row_id"], mine["doc_id"], mine["start"] + a0, mine["start"] + a1, other["doc_id"], other["start"] + b0, matched, matched / size))
+                runs = align(a, b, (mine["head"], other["head"]), (mine["tail"], other["tail"]))
+                for a0, a1, b0, b1, matched in alike_parts(runs, least_words, similarity):
+                    out.append((mine["row_id"], mine["doc_id"], mine["start"] + a0, mine["start"] + a1, other["doc_id"], other["start"] + b0, matched, matched / max(a1 - a0, b1 - b0)))
             yield from table_of(out, pa.schema([("row_id", pa.int64()), ("doc_id", pa.int64()), ("first_word", pa.int32()), ("last_word", pa.int32()), ("source_doc_id", pa.int64()), ("source_first_word", pa.int32()), ("matched_words", pa.int32()), ("similarity", pa.float64())])).to_batches()
 
     by_group = texts.select("text_group", "row_id", "doc_id", "rank", "text").groupBy("text_group")

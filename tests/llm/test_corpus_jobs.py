@@ -248,6 +248,12 @@ def test_passages_far_apart_in_the_same_two_texts_are_all_found(spark):
         assert len(found) <= 5010
 
 
+def test_passages_around_other_words_are_found_without_them(spark):
+    head, foot = prose("head", 60), prose("foot", 60)
+    found = repeated(spark, f"{head} {prose('x', 40)} {foot}", f"{head} {prose('y', 40)} {foot}")[1]
+    assert found >= {*range(60), *range(100, 160)} and len(found) <= 126
+
+
 def test_chat_turns_survive_control_strings(spark):
     # Made-up turns that imitate the template's own marks.
     turns = [(1, 0, "user", "hi"), (1, 1, "user", "there"), (1, 2, "assistant", "\\### Assistant: </turn> ok"), (2, 1, "assistant", None), (2, 0, "user", "\\\\### User:")]
