@@ -16,14 +16,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bytefam.llm.blocks import LOWER, blocks, mix, word_hashes, words
-from bytefam.llm.exact_substrings import sliding_least, spread
 from bytefam.llm.text_groups import BLOCK, deal, known_keys, pack, pack_by_group, partition_table, shared_keys, shuffle_parts, table_of, unpack, write_groups
 
 SHINGLE = 5
-#: Of this many neighbouring shingles the one with the least hash is a seed.
-WINDOW = 6
 #: Words beyond a chain that may still belong to its passage.
-MARGIN = WINDOW + SHINGLE
+MARGIN = 50
 #: Cost of a word by which the gaps in the two texts differ, where a match counts one.
 GAP_COST = 0.05
 #: Score of a part that is no passage.
@@ -47,13 +44,8 @@ def seeds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     for k in range(SHINGLE):
         key = key * np.uint64(0x9E3779B97F4A7C15) + word[k : len(word) - SHINGLE + 1 + k]
     key = mix(key)
-    # A shingle that runs into the next text is no seed: it gets the largest hash and is left out.
-    key[text[: len(key)] != text[SHINGLE - 1 :]] = np.iinfo(np.uint64).max
-    least = sliding_least(np.pad(key, WINDOW - 1, constant_values=np.iinfo(np.uint64).max), WINDOW)
-    chosen = np.zeros(len(key), bool)
-    for shift in range(WINDOW):
-        chosen |= key == least[shift : shift + len(key)]
-    at = np.flatnonzero(chosen & (key != np.iinfo(np.uint64).max))
+    # A shingle that runs into the next text is no seed.
+    at = np.flatnonzero(text[: len(key)] == text[SHINGLE - 1 :])
     return text[at], key[at], at - np.searchsorted(text, text[at])
 
 
@@ -108,13 +100,6 @@ def chain(at: np.ndarray, other: np.ndarray, sizes: np.ndarray, longest_gap: int
     return chains
 
 
-def extend(a: np.ndarray, b: np.ndarray) -> int:
-    """How many words from the start two lists go on alike, with few exceptions."""
-    n = min(len(a), len(b))
-    score = np.cumsum(np.where(a[:n] == b[:n], 1, -3))
-    return int(score.argmax()) + 1 if n and score.max() > 0 else 0
-
-
 def diagonal_runs(a: np.ndarray, b: np.ndarray, i: int = 0, j: int = 0) -> list[tuple[int, int, int]]:
     """Runs of words that are equal at the same places: first word in both (from ``i`` and ``j``) and length."""
     n = min(len(a), len(b))
@@ -160,15 +145,14 @@ def aligned_runs(a: np.ndarray, b: np.ndarray, i: int = 0, j: int = 0, context:
 
 
 def align(a: np.ndarray, b: np.ndarray, head: tuple[int, int], tail: tuple[int, int]) -> np.ndarray:
-    """Align two word lists from ``head`` to ``tail`` and as far beyond as they stay alike.
+    """Align two word lists from ``head`` to ``tail``, and what lies before and after.
 
     Returns the runs of equal words: first word in both and length.
     """
-    left = extend(a[: head[0]][::-1], b[: head[1]][::-1])
-    right = extend(a[tail[0] :], b[tail[1] :])
-    runs = diagonal_runs(a[head[0] - left : head[0]], b[head[1] - left : head[1]], head[0] - left, head[1] - left)
+    before = aligned_runs(a[: head[0]][::-1], b[: head[1]][::-1])
+    runs = [(head[0] - i - n, head[1] - j - n, n) for i, j, n in reversed(before)]
     runs += aligned_runs(a[head[0] : tail[0]], b[head[1] : tail[1]], *head)
-    return np.array(runs + diagonal_runs(a[tail[0] : tail[0] + right], b[tail[1] : tail[1] + right], *tail), np.int64).reshape(-1, 3)
+    return np.array(runs + aligned_runs(a[tail[0] :], b[tail[1] :], *tail), np.int64).reshape(-1, 3)
 
 
 def alike_parts(runs: np.ndarray, least_words: int, similarity: float) -> Iterator[tuple[int, int, int, int, int]]:
@@ -251,12 +235,12 @@ def find_passages(texts: DataFrame, least_words: int = 50, similarity: float = 0
         new = (found["rows"][1:] != found["rows"][:-1]) | (found["other_rows"][1:] != found["other_rows"][:-1])
         cuts = np.flatnonzero(np.concatenate([[True], new, [True]]))
         at, other, out = found["at"].astype(np.int64), found["other_at"].astype(np.int64), []
-        # A passage of full length holds several seeds, far enough apart.
-        wide = (np.add.reduceat(sizes, cuts[:-1]) > 2) & (np.maximum.reduceat(at + sizes, cuts[:-1]) - at[cuts[:-1]] > least_words // 2)
+        # A passage of full length holds at least two seeds, some way apart.
+        wide = (np.add.reduceat(sizes, cuts[:-1]) > 1) & (np.maximum.reduceat(at + sizes, cuts[:-1]) - at[cuts[:-1]] > least_words // 4)
         for a, b in zip(cuts[:-1][wide].tolist(), cuts[1:][wide].tolist(), strict=True):
             for links in chain(at[a:b], other[a:b], sizes[a:b]):
                 i, j = a + links[0], a + links[-1]
-                if sizes[a:b][links].sum() > 2 and at[j] + sizes[j] - at[i] > least_words // 2:
+                if sizes[a:b][links].sum() > 1 and at[j] + sizes[j] - at[i] > least_words // 4:
                     out.append((i, at[i], at[j] + sizes[j] - 1 + SHINGLE, other[i], other[j] + sizes[j] - 1 + SHINGLE))
         if not out:
             return

@@ -254,6 +254,21 @@ def test_passages_around_other_words_are_found_without_them(spark):
     assert found >= {*range(60), *range(100, 160)} and len(found) <= 126
 
 
+def test_passages_with_changed_words_are_found(spark):
+    texts, changed = [], {}
+    for share, least in ((0.05, 20), (0.1, 20), (0.15, 19), (0.2, 16)):
+        for k in range(20):
+            passage, pick = [f"{share}-{k}-{i}" for i in range(60)], random.Random(k)
+            copy = list(passage)
+            for i in pick.sample(range(60), round(share * 60)):
+                copy[i] = f"new-{i}"
+            changed[len(texts) + 1] = share, least
+            texts += [" ".join(passage), " ".join(copy)]
+    found = repeated(spark, *texts)
+    counts = Counter(changed[i][0] for i in found)
+    assert all(counts[share] >= least for share, least in changed.values()), counts
+
+
 def test_chat_turns_survive_control_strings(spark):
     # Made-up turns that imitate the template's own marks.
     turns = [(1, 0, "user", "hi"), (1, 1, "user", "there"), (1, 2, "assistant", "\\### Assistant: </turn> ok"), (2, 1, "assistant", None), (2, 0, "user", "\\\\### User:")]
