@@ -1,8 +1,9 @@
 """Passages that repeat across documents with small changes, found by collinear chaining.
 
-Five-word shingles that several documents share are seeds. Each seed is matched with the smallest
-document that has it, so a passage in very many documents gives one match for each copy and no
-pairs among copies. The matches of two texts are chained in order with a cost for gaps, each
+Five-word shingles that several documents share are seeds. Each seed, and each run of neighbouring
+seeds of a few lengths, is matched with the smallest document that has it whole. So a passage in very
+many documents gives a few matches for each copy and no pairs among copies, and a common phrase in
+another document does not hide where the passage around it comes from. The matches of two texts are chained in order with a cost for gaps, each
 chain is aligned word by word, and its parts that are alike enough by themselves are the passages.
 """
 
@@ -26,7 +27,7 @@ GAP_COST = 0.05
 #: Score of a part that is no passage.
 NEVER = -(1 << 62)
 
-SEED = {"groups": "i4", "rows": "i8", "docs": "i8", "at": "i4", "keys": "u8"}
+SEED = {"groups": "i4", "rows": "i8", "docs": "i8", "at": "i4", "sizes": "i2", "keys": "u8"}
 #: A chain as asked for at a group: its number, the text and its words from ``first`` to ``last``.
 ASK = {"chains": "i8", "sides": "i1", "rows": "i8", "first": "i4", "last": "i4"}
 PASSAGE = "row_id long, doc_id long, first_word int, last_word int, source_doc_id long, source_first_word int, matched_words int, similarity double"
@@ -49,6 +50,23 @@ def seeds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return text[at], key[at], at - np.searchsorted(text, text[at])
 
 
+def seed_runs(text: np.ndarray, keys: np.ndarray, at: np.ndarray, lengths: list[int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Seeds and runs of neighbouring seeds that cover ``lengths`` words: number of the first seed, key and seeds in it."""
+    # Sums of keys times powers of an odd number; dividing by the power of the first seed makes equal runs equal.
+    base = np.uint64(0x9E3779B97F4A7C15)
+    power = np.cumprod(np.append(np.uint64(1), np.full(len(keys), base)), dtype=np.uint64)
+    back = np.cumprod(np.append(np.uint64(1), np.full(len(keys), np.uint64(pow(int(base), -1, 1 << 64)))), dtype=np.uint64)
+    total = np.append(np.uint64(0), np.cumsum(keys * power[:-1], dtype=np.uint64))
+    found = [(np.arange(len(keys)), keys, np.ones(len(keys), np.int64))]
+    for size in (length - SHINGLE + 1 for length in lengths):
+        end = len(keys) - size + 1
+        if end > 0:
+            first = np.flatnonzero((text[:end] == text[size - 1 :]) & (at[size - 1 :] - at[:end] == size - 1))
+            found.append((first, mix((total[first + size] - total[first]) * back[first] + np.uint64(size)), np.full(len(first), size)))
+    first, keys, sizes = (np.concatenate(x) for x in zip(*found, strict=True))
+    return first, keys, sizes
+
+
 def join_runs(found: dict[str, np.ndarray], sizes: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Join matches of the same two texts that follow or overlap each other at the same distance.
 
@@ -199,20 +217,23 @@ def find_passages(texts: DataFrame, least_words: int = 50, similarity: float = 0
     """
     parts = shuffle_parts(texts)
     place = {"other_groups": "i4", "other_rows": "i8", "other_docs": "i8", "other_at": "i4"}
-    match = {c: SEED[c] for c in ("groups", "rows", "docs", "at")} | place
+    match = {c: SEED[c] for c in ("groups", "rows", "docs", "at", "sizes")} | place
+    # Runs of full length find every exact passage; the shorter ones tell a changed passage from common phrases.
+    lengths = sorted({n for n in (2 * SHINGLE, least_words // 2, least_words) if n > SHINGLE})
 
     def cut_seeds(group: pa.Table, shared: pa.Table) -> pa.Table:
         known, out = known_keys(shared), []
         for rows, data, offsets in blocks(group.to_batches(), size=BLOCK):
             text, keys, at = seeds(data, offsets)
             chosen = known(keys)
-            text, keys, at = text[chosen], keys[chosen], at[chosen]
-            columns = {"groups": rows.column("text_group").to_numpy()[text], "rows": rows.column("row_id").to_numpy()[text], "docs": rows.column("rank").to_numpy()[text], "at": at, "keys": keys}
+            first, keys, sizes = seed_runs(text[chosen], keys[chosen], at[chosen], lengths)
+            text, at = text[chosen][first], at[chosen][first]
+            columns = {"groups": rows.column("text_group").to_numpy()[text], "rows": rows.column("row_id").to_numpy()[text], "docs": rows.column("rank").to_numpy()[text], "at": at, "sizes": sizes, "keys": keys}
             out += [(part, len(x), *(pack(columns[c][x], kind) for c, kind in SEED.items())) for part, x in deal(keys, 4 * parts)]
         return table_of(out, pa.schema([("part", pa.int32()), ("n", pa.int32()), *((c, pa.binary()) for c in SEED)]))
 
     def match_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each seed of a text with the first place of the smallest document that has it."""
+        """Each seed and run of a text with the first place of the smallest document that has it whole."""
         if (table := partition_table(batches)) is None:
             return
         found = unpack(SEED, table)
@@ -221,7 +242,8 @@ def find_passages(texts: DataFrame, least_words: int = 50, similarity: float = 0
         first = np.flatnonzero(np.append(True, found["keys"][1:] != found["keys"][:-1]))
         lead = np.repeat(first, np.diff(np.append(first, len(order))))
         copy = np.flatnonzero(found["docs"] != found["docs"][lead])
-        columns = {c: found[c][copy] for c in ("groups", "rows", "docs", "at")} | {f"other_{c}": found[c][lead[copy]] for c in ("groups", "rows", "docs", "at")}
+        copy = copy[np.lexsort((found["at"][copy], found["sizes"][copy], found["rows"][copy]))]
+        columns = {c: found[c][copy] for c in ("groups", "rows", "docs", "at", "sizes")} | {f"other_{c}": found[c][lead[copy]] for c in ("groups", "rows", "docs", "at")}
         pair = mix(columns["rows"].astype(np.uint64) * np.uint64(3) + mix(columns["other_rows"].astype(np.uint64)))
         out = [(part, len(x), *(pack(columns[c][x], kind) for c, kind in match.items())) for part, x in deal(pair, 4 * parts)]
         yield from table_of(out, pa.schema([("part", pa.int32()), ("n", pa.int32()), *((c, pa.binary()) for c in match)])).to_batches()
@@ -231,7 +253,7 @@ def find_passages(texts: DataFrame, least_words: int = 50, similarity: float = 0
         if (table := partition_table(batches)) is None:
             return
         found = unpack(match, table)
-        found, sizes = join_runs(found, np.ones(len(found["at"]), np.int64))
+        found, sizes = join_runs(found, found["sizes"].astype(np.int64))
         new = (found["rows"][1:] != found["rows"][:-1]) | (found["other_rows"][1:] != found["other_rows"][:-1])
         cuts = np.flatnonzero(np.concatenate([[True], new, [True]]))
         at, other, out = found["at"].astype(np.int64), found["other_at"].astype(np.int64), []

@@ -269,6 +269,12 @@ def test_passages_with_changed_words_are_found(spark):
     assert all(counts[share] >= least for share, least in changed.values()), counts
 
 
+def test_a_passage_is_found_though_smaller_documents_hold_its_halves(spark):
+    passage = prose("whole", 80).split()
+    texts = [f"{prose('a', 30)} {' '.join(passage[:45])}", f"{' '.join(passage[45:])} {prose('b', 30)}", " ".join(passage), f"{prose('c', 30)} {' '.join(passage)} {prose('d', 30)}"]
+    assert repeated(spark, *texts)[3] >= set(range(30, 110))
+
+
 def test_chat_turns_survive_control_strings(spark):
     # Made-up turns that imitate the template's own marks.
     turns = [(1, 0, "user", "hi"), (1, 1, "user", "there"), (1, 2, "assistant", "\\### Assistant: </turn> ok"), (2, 1, "assistant", None), (2, 0, "user", "\\\\### User:")]
