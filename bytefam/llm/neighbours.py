@@ -21,8 +21,8 @@ from bytefam.session import run_folder
 #: Rows compared with each other at once; larger groups are cut into such pieces.
 GROUP = 128
 #: Distances are squared. A node's own row has itself as ``other``, distance -1 and its packed vector.
-EDGE = "node long, other long, distance float, fresh boolean, code binary"
-MEMBER = "meeting long, node long, worst float, fresh boolean, code binary"
+EDGE = "node long, other long, distance double, fresh boolean, code binary"
+MEMBER = "meeting long, node long, worst double, fresh boolean, code binary"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -33,20 +33,32 @@ def usable_vectors(rows: DataFrame, size: int) -> DataFrame:
     return rows.where((F.size("embedding") == size) & ~bad & F.exists("embedding", lambda x: x != 0) & F.col("vec_id").isNotNull())
 
 
-def vectors_of(codes: pa.ChunkedArray, dtype: str = "f2") -> np.ndarray:
-    """Packed vectors of equal size as a matrix."""
-    return np.frombuffer(b"".join(codes.to_pylist()), dtype).reshape(len(codes), -1).astype(np.float32)
+def pack(vectors: np.ndarray) -> list[bytes]:
+    """Each vector in half precision relative to a power of two of its own, which comes first."""
+    power = np.frexp(np.abs(vectors).max(1, keepdims=True).astype(np.float64))[1]
+    halves = (vectors * np.ldexp(1.0, -power)).astype("f2")
+    return [x.tobytes() for x in np.hstack([power.astype("i2"), halves.view("i2")])]
+
+
+def packed_rows(codes: pa.ChunkedArray) -> np.ndarray:
+    """Packed vectors of equal size as a matrix, still packed."""
+    return np.frombuffer(b"".join(codes.to_pylist()), "i2").reshape(len(codes), -1)
+
+
+def unpack(packed: np.ndarray) -> np.ndarray:
+    """Double precision, so that squares neither overflow nor vanish beside far larger ones."""
+    return packed[:, 1:].view("f2") * np.ldexp(1.0, packed[:, :1])
 
 
 def edges(node: np.ndarray, other: np.ndarray, distance: np.ndarray) -> pa.RecordBatch:
     """New edges between nodes whose vectors are known elsewhere."""
-    columns = [pa.array(node), pa.array(other), pa.array(distance.astype(np.float32)), pa.array(np.ones(len(node), bool)), pa.nulls(len(node), pa.binary())]
+    columns = [pa.array(node), pa.array(other), pa.array(distance), pa.array(np.ones(len(node), bool)), pa.nulls(len(node), pa.binary())]
     return pa.record_batch(columns, names=["node", "other", "distance", "fresh", "code"])
 
 
 def own_rows(nodes: DataFrame, fresh: bool) -> DataFrame:
     """Each node's own row, which carries its vector."""
-    return nodes.select("node", F.col("node").alias("other"), F.lit(-1).cast("float").alias("distance"), F.lit(fresh).alias("fresh"), "code")
+    return nodes.select("node", F.col("node").alias("other"), F.lit(-1).cast("double").alias("distance"), F.lit(fresh).alias("fresh"), "code")
 
 
 def stored(rows: DataFrame, folder: str) -> DataFrame:
@@ -63,12 +75,12 @@ def introduce(batches: Batches) -> Batches:
     order = np.lexsort((member, group))
     group, member = group[order], member[order]
     worst, fresh = table["worst"].to_numpy()[order], table["fresh"].to_numpy()[order]
-    vectors = vectors_of(table["code"])[order]
+    vectors = packed_rows(table["code"])[order]
     cuts = np.append(np.flatnonzero(np.append(True, group[1:] != group[:-1])), len(group))
     for a, end in zip(cuts[:-1].tolist(), cuts[1:].tolist(), strict=True):
         for start in range(a, end, GROUP):
             own = slice(start, min(start + GROUP, end))
-            x, who = vectors[own], member[own]
+            x, who = unpack(vectors[own]), member[own]
             square = (x * x).sum(1)
             apart = np.maximum(square[:, None] + square - 2 * x @ x.T, 0)
             wanted = (apart < worst[own][:, None]) & (fresh[own][:, None] | fresh[own]) & (who[:, None] != who)
@@ -106,7 +118,7 @@ def send_vectors(degree: int):
         own = own[np.argsort(node[own])]
         home = np.searchsorted(node[own], node)
         ahead = (node != other) & ~back
-        worst = np.zeros(len(own), np.float32)
+        worst = np.zeros(len(own))
         np.maximum.at(worst, home[ahead], distance[ahead])
         worst[np.bincount(home[ahead], minlength=len(own)) < degree] = np.inf
         link = np.flatnonzero(node != other)
@@ -130,15 +142,15 @@ def build_graph(nodes: DataFrame, folder: str, degree: int = 20, tables: int = 6
     parts, count = shuffle_parts(nodes), nodes.count()
     bits = max(0, (count // GROUP).bit_length())
     first = nodes.limit(1).collect()
-    planes = np.random.default_rng(7).standard_normal((len(first[0].code) // 2 if first else 0, tables * bits)).astype(np.float32)
+    planes = np.random.default_rng(7).standard_normal((len(first[0].code) // 2 - 1 if first else 0, tables * bits))
     keep = keep_nearest(degree + 1)
 
     def meet(batches: Batches) -> Batches:
         """Groups of vectors on the same side of several random planes, once for each table."""
         for batch in batches:
-            side = (vectors_of(batch["code"]) @ planes > 0).reshape(batch.num_rows, tables, bits)
+            side = (unpack(packed_rows(batch["code"])) @ planes > 0).reshape(batch.num_rows, tables, bits)
             cell = side @ (1 << np.arange(bits)) + (np.arange(tables) << bits)
-            worst, fresh = np.full(batch.num_rows, np.inf, np.float32), np.ones(batch.num_rows, bool)
+            worst, fresh = np.full(batch.num_rows, np.inf), np.ones(batch.num_rows, bool)
             for t in range(tables):
                 yield pa.record_batch({"meeting": cell[:, t].astype(np.int64), "node": batch["node"], "worst": worst, "fresh": fresh, "code": batch["code"]})
 
@@ -168,10 +180,11 @@ def measure_new(batches: Batches) -> Batches:
     own = np.flatnonzero(is_own)
     own = own[np.argsort(node[own])]
     new = np.flatnonzero(fresh & ~is_own)
-    for start in range(0, len(new), 1 << 16):
-        some = new[start : start + (1 << 16)]
-        begin = vectors_of(table["code"].take(own))[np.searchsorted(node[own], node[some])]
-        distance[some] = ((vectors_of(table["code"].take(some)) - begin) ** 2).sum(1)
+    begin = packed_rows(table["code"].take(own))
+    for start in range(0, len(new), 1 << 14):
+        some = new[start : start + (1 << 14)]
+        apart = unpack(packed_rows(table["code"].take(some))) - unpack(begin[np.searchsorted(node[own], node[some])])
+        distance[some] = (apart * apart).sum(1)
     code = pc.if_else(pa.array(is_own), table["code"], pa.scalar(None, pa.binary()))
     yield from pa.table({"node": node, "other": other, "distance": distance, "fresh": fresh, "code": code}).to_batches()
 
@@ -195,7 +208,7 @@ def search_graph(graph: DataFrame, nodes: DataFrame, starts: DataFrame, folder:
         step += 1
         reached = beam.where("fresh").select("node", "other").join(links, "other").where("node <> next").select("node", F.col("next").alias("other"))
         reached = reached.repartition(parts, "other").distinct().join(vectors, "other")
-        new = reached.select("node", "other", F.lit(0).cast("float").alias("distance"), F.lit(True).alias("fresh"), "code")
+        new = reached.select("node", "other", F.lit(0).cast("double").alias("distance"), F.lit(True).alias("fresh"), "code")
         both = beam.withColumn("fresh", F.lit(False)).union(new).repartition(parts, "node")
         beam = stored(both.mapInArrow(lambda batches: keep(measure_new(batches)), EDGE), f"{folder}/beam-{step}")
     return beam.select("node", "other")
@@ -213,14 +226,13 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, count: int = 10, degre
     ``rows`` has vec_id and embedding. Returns query_id, rank (from 1), vec_id and score, the
     Euclidean distance of the original vectors; ties go to the smaller vec_id. Null and zero
     vectors, those holding null or non-finite components and those of another than the most common
-    size take no part. The graph compares vectors in half precision, relative to the largest
-    component of all.
+    size take no part. The graph compares vectors in half precision, each relative to its own
+    largest component.
     """
     folder = run_folder(rows.sparkSession, "neighbours")
     sizes = rows.where("size(embedding) > 0").groupBy(F.size("embedding").alias("size")).count()
     common = sizes.orderBy(F.desc("count"), "size").first()
     rows = usable_vectors(rows.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", is_query.alias("is_query")), common.size if common else 0)
-    largest = rows.agg(F.max(F.array_max(F.transform("embedding", F.abs)))).first()[0] or 1.0
 
     # Of equal vectors only the count + 1 smallest ids can be among the nearest of anything.
     place = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
@@ -229,8 +241,8 @@ def nearest_neighbours(rows: DataFrame, is_query: Column, count: int = 10, degre
 
     def encode(batches: Batches) -> Batches:
         for batch in batches:
-            flat = batch["embedding"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1) if batch.num_rows else []
-            yield pa.record_batch([batch["node"], pa.array([x.tobytes() for x in (np.asarray(flat) / largest).astype("f2")], pa.binary())], names=["node", "code"])
+            codes = pack(batch["embedding"].flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1)) if batch.num_rows else []
+            yield pa.record_batch([batch["node"], pa.array(codes, pa.binary())], names=["node", "code"])
 
     nodes = stored(named.select("node", "embedding").mapInArrow(encode, "node long, code binary"), f"{folder}/nodes")
     queries = rows.where("is_query").select(F.col("vec_id").alias("query_id"), "embedding").join(named, "embedding").select("query_id", "node")

@@ -65,6 +65,8 @@ def test_neighbours_reach_brute_force_recall(spark):
     random_rows = np.random.default_rng(1).standard_normal((1500, 16)).astype(np.float32)
     table = [(i, x.tolist()) for i, x in enumerate(random_rows)]
     table += [(2000 + i, table[7][1]) for i in range(30)]
+    # One huge component must not blur all other vectors.
+    table.append((2050, [1e8, *table[8][1][1:]]))
     odd = [(3000, None), (3001, [0.0] * 16), (3002, [None] + [1.0] * 15), (3003, [float("nan")] * 16), (3004, [1.0])]
     found = neighbours.nearest_neighbours(spark.createDataFrame(table + odd, "vec_id long, embedding array<float>"), neighbours.F.col("vec_id") % 50 == 0).toPandas()
     ids, x = np.array([i for i, _ in table]), np.array([v for _, v in table])
