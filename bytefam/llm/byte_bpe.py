@@ -13,9 +13,11 @@ from __future__ import annotations
 import base64
 import os
 import unicodedata
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -137,44 +139,67 @@ def split_texts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.append(lead[starts], len(data))
 
 
-def encode_texts(data: np.ndarray, offsets: np.ndarray, merges: PairMerges) -> Iterator[list[int]]:
-    """Token ids of each text."""
+def encode_slices(data: np.ndarray, offsets: np.ndarray, merges: PairMerges) -> Iterator[tuple[list[int], list[list[int]]]]:
+    """For each text: where its slices start in ``data``, and the token ids of each slice."""
     cuts = split_texts(data, offsets)
     raw, at = data.tobytes(), np.searchsorted(cuts, offsets).tolist()
     cuts = cuts.tolist()
     for a, b in zip(at, at[1:], strict=False):
-        ids: list[int] = []
-        for piece in map(merges.__getitem__, [raw[s:e] for s, e in zip(cuts[a:b], cuts[a + 1 : b + 1], strict=True)]):
-            ids += piece
-        yield ids
+        yield cuts[a:b], [merges[raw[s:e]] for s, e in zip(cuts[a:b], cuts[a + 1 : b + 1], strict=True)]
+
+
+def encode_texts(data: np.ndarray, offsets: np.ndarray, merges: PairMerges) -> Iterator[list[int]]:
+    """Token ids of each text."""
+    for _, pieces in encode_slices(data, offsets, merges):
+        yield list(chain.from_iterable(pieces))
 
 
 def decode_ids(ids: list[int], tokens: list[bytes]) -> bytes:
     return b"".join(map(tokens.__getitem__, ids))
 
 
+def decode_span(ids: list[int], starts: list[int], firsts: list[int], tokens: list[bytes], start: int, end: int | None) -> bytes:
+    """Bytes ``start`` to ``end`` of a text; only the slices that hold them are decoded."""
+    if not starts:
+        return b""
+    end = None if end is None else max(start, end)
+    first = bisect_right(starts, start) - 1
+    last = len(starts) if end is None else bisect_left(starts, end)
+    held = decode_ids(ids[firsts[first] : firsts[last] if last < len(starts) else None], tokens)
+    return held[start - starts[first] : None if end is None else end - starts[first]]
+
+
 def encode_documents(docs: DataFrame, ranks: str) -> DataFrame:
-    """Token ids of every whole text: doc_id, ids. A null or empty text has no ids."""
+    """Token ids of every whole text: doc_id, ids, starts, firsts. A null or empty text has no ids.
+
+    ``starts`` holds the byte at which each slice of the text starts, ``firsts`` the place of its
+    first id in ``ids``.
+    """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merges, _ = load_ranks(os.fspath(ranks))
         for rows, data, offsets in blocks(batches):
-            ids = [np.array(x, np.int32) for x in encode_texts(data, offsets, merges)]
-            yield pa.record_batch([long_column(rows, "doc_id"), pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
+            out: tuple[list, ...] = ([], [], [])
+            for begin, (starts, pieces) in zip(offsets.tolist(), encode_slices(data, offsets, merges), strict=False):
+                out[0].append(list(chain.from_iterable(pieces)))
+                out[1].append([s - begin for s in starts])
+                out[2].append(list(accumulate(map(len, pieces), initial=0))[:-1])
+            yield pa.record_batch([long_column(rows, "doc_id"), *(pa.array(x, pa.list_(pa.int32())) for x in out)], names=["doc_id", "ids", "starts", "firsts"])
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>")
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids array<int>, starts array<int>, firsts array<int>")
 
 
-def decode_documents(encoded: DataFrame, ranks: str) -> DataFrame:
-    """The bytes that ``ids`` stand for: doc_id, ids, decoded."""
+def decode_documents(encoded: DataFrame, ranks: str, start: int = 0, end: int | None = None) -> DataFrame:
+    """The bytes of each encoded text from ``start`` (0 or more) to ``end``: doc_id, ids, decoded."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         _, tokens = load_ranks(os.fspath(ranks))
         for batch in batches:
-            texts = [decode_ids(ids or [], tokens) for ids in batch.column(1).to_pylist()]
+            rows = zip(*(batch.column(k).to_pylist() for k in (1, 2, 3)), strict=True)
+            texts = [decode_span(ids, starts, firsts, tokens, start, end) for ids, starts, firsts in rows]
             yield pa.record_batch([batch.column(0), batch.column(1), pa.array(texts, pa.binary())], names=["doc_id", "ids", "decoded"])
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
+    return encoded.select("doc_id", "ids", "starts", "firsts").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")
 
 
 def round_trip_digests(docs: DataFrame, ranks: str) -> DataFrame:

@@ -224,6 +224,15 @@ def test_byte_pairs_equal_the_public_encoder(rows, docs):
     assert {r.n_tokens for r in found if r.doc_id == 16} == {0}
 
 
+def test_any_span_of_an_encoded_text_is_decoded(spark):
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    texts = ["", "It's 12 o'clock, naïve reader: don't  wait!", "short"]
+    encoded = byte_bpe.encode_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), ranks).cache()
+    for start, end in ((0, None), (3, 21), (19, None), (7, 7), (9, 4), (60, 70)):
+        found = {r.doc_id: bytes(r.decoded) for r in byte_bpe.decode_documents(encoded, ranks, start, end).collect()}
+        assert found == {i: text.encode()[start:end] for i, text in enumerate(texts)}
+
+
 def test_shared_passage_is_cut_from_later_documents(spark, rows, docs):
     texts = write_groups(docs.where("doc_id >= 21"), run_folder(spark, "test"))
     found = passages.find_passages(texts)
