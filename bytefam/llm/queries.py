@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bytefam.llm import byte_bpe, exact_dedup, exact_substrings, neighbours, packing, passages, ppm, simhash, text_groups, toxicity
+from bytefam.llm import byte_bpe, exact_dedup, exact_substrings, fill_in_middle, neighbours, odd_sketch, packing, passages, ppm, simhash, text_groups, toxicity, whitening
 from bytefam.session import run_folder
 from bytefam.sources.tables import load_table
 
@@ -67,3 +67,20 @@ def find_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Find passages of 50 words or more that an earlier document holds, allowing small changes."""
     texts = text_groups.write_groups(load_table(spark, tables, "documents").select("doc_id", "text"), run_folder(spark, "passages"))
     return passages.find_passages(texts).drop("row_id")
+
+
+def group_by_overlap(spark: SparkSession, tables: str) -> DataFrame:
+    """Group all documents that share at least 85 % of their five-word shingles, and name the one that stays."""
+    return odd_sketch.near_duplicate_classes(load_table(spark, tables, "documents"))
+
+
+def form_fill_in_middle(spark: SparkSession, tables: str) -> DataFrame:
+    """Rewrite all documents for learning to fill in the middle, and digest the output and the text it leads back to."""
+    formed = fill_in_middle.restore_texts(fill_in_middle.fill_in_middle(load_table(spark, tables, "documents")))
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2("text", 256).alias("restored_sha256")]
+    return formed.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def whiten_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Project all embeddings on their eight leading components, scaled to unit variance."""
+    return whitening.whiten(load_table(spark, tables, "embeddings"))
