@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bytefam.llm.text_groups import number_rows
+from bytefam.llm.text_groups import number_rows, table_name
 
 
 def text_digest(text: Column) -> Column:
@@ -42,7 +42,7 @@ class DigestIndex:
             self.buckets = self.spark.read.schema("buckets int").parquet(layout).first().buckets
         except AnalysisException:
             self.spark.range(1).select(F.lit(self.buckets).alias("buckets")).write.parquet(layout)
-        self.table = "digest_index_" + "".join(c if c.isalnum() else "_" for c in self.path.lower())[-100:]
+        self.table = table_name("digest_index", self.path)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.table} (digest BINARY, keep_id BIGINT, group_size BIGINT) USING parquet "
             f"CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{self.path}/digests'"

@@ -2,9 +2,10 @@
 
 Every string of ``LENGTH`` bytes is filed under the least hash among its shorter strings, so equal
 strings are filed together wherever they stand, and neighbouring ones mostly share a file. Files
-that only one document uses are left out. The text of all others is dealt out by file into shards;
-each shard gets a suffix array and its permuted common prefixes, in which strings that repeat are
-neighbours, and the smallest document of each decides which copies go.
+that only one document uses are left out, and the files of very common strings are split by what
+stands around those. The text of all others is dealt out by file into shards; each shard gets a
+suffix array and its permuted common prefixes, in which strings that repeat are neighbours, and the
+smallest document of each decides which copies go.
 """
 
 from __future__ import annotations
@@ -14,17 +15,18 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from bytefam.llm.blocks import _BYTE, blocks, mix, word_hashes
+from bytefam.llm.blocks import _BYTE, blocks, mix, sorted_groups, word_hashes
 from bytefam.llm.suffixes import permuted_common_prefixes, suffix_array
-from bytefam.llm.text_groups import BLOCK, deal, known_keys, pack, pack_by_group, partition_table, shared_keys, shuffle_parts, table_of, unpack, write_groups
+from bytefam.llm.text_groups import BLOCK, SENT_BYTES, by_part, deal, key_parts, known_keys, pack, pack_by_group, runs_of, shared_keys, table_of, unpack, write_groups
 
 LENGTH = 50
 #: Bytes of the shorter strings whose hashes are compared.
 GRAM = 20
 #: Text that one suffix array covers, unless a single file is larger.
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 1 << 20
 
 RESULT = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary()), ("kept_sha256", pa.string())])
 
@@ -68,6 +70,41 @@ def filed_runs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return text[at], at - offsets[text[at]], sizes, key[at]
 
 
+def split_common(data: np.ndarray, text: np.ndarray, starts: np.ndarray, sizes: np.ndarray, base: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """File the strings of some runs anew, by their least shorter string and half of what stands around it.
+
+    A very common short string would bring all text around it into one file. At least
+    ``(LENGTH - GRAM) // 2`` bytes of each string stand before or after it, and they tell most
+    occurrences apart. ``base`` is where the texts of the runs begin; columns as in :func:`filed_runs`.
+    """
+    width, side = LENGTH - GRAM + 1, (LENGTH - GRAM) // 2
+    found = []
+    step = SHARD_BYTES // LENGTH
+    owner, at = np.repeat(np.arange(len(text)), sizes), spread(base + starts, sizes)
+    for k in range(0, len(at), step):
+        strings = data[at[k : k + step, None] + np.arange(LENGTH)]
+        grams = gram_hashes_of_rows(strings)
+        first = grams.argmin(axis=1)
+        # What follows the short string if enough does, else what is before it.
+        around = np.where(first <= width - 1 - side, first + GRAM, first - side)
+        letters = np.take_along_axis(strings, around[:, None] + np.arange(side), axis=1)
+        factor = np.uint64(0x9E3779B97F4A7C15)
+        key = np.take_along_axis(grams, first[:, None], axis=1)[:, 0] + (around < first).astype(np.uint64)
+        for column in letters.T:
+            key = key * factor + _BYTE[column]
+        found.append(mix(key))
+    key = np.concatenate([np.empty(0, np.uint64), *found])
+    cut = np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (owner[1:] != owner[:-1]))[: len(key)])
+    return text[owner[cut]], at[cut] - base[owner[cut]], np.diff(np.append(cut, len(key))), key[cut]
+
+
+def gram_hashes_of_rows(strings: np.ndarray) -> np.ndarray:
+    """:func:`gram_hashes` of each row of equally long strings."""
+    flat = gram_hashes(strings.ravel(), GRAM)
+    padded = np.append(flat, np.zeros(GRAM - 1, np.uint64)).reshape(strings.shape)
+    return padded[:, : strings.shape[1] - GRAM + 1]
+
+
 def spread(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """start, start + 1, ... for each start, ``sizes`` numbers each."""
     ends = np.cumsum(sizes)
@@ -93,17 +130,21 @@ def first_documents(letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
     return out
 
 
-def repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Byte spans of each row whose strings a smaller document holds too."""
-    if (table := partition_table(batches)) is None:
-        return
+def content_of(keys: np.ndarray, letters: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A hash of each piece's file and letters."""
+    at = np.cumsum(lengths) - lengths
+    return mix(keys + word_hashes(letters, at, at + lengths))
+
+
+def repeated_spans(table: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Byte spans of each row whose strings a smaller document holds too, from all pieces of one part."""
     runs = unpack(PIECE, table)
     letters = np.frombuffer(b"".join(pa.decompress(x, n, codec="zstd", asbytes=True) for x, n in zip(table["letters"].to_pylist(), table["n_letters"].to_pylist(), strict=True)), np.uint8)
     docs, sizes = runs["docs"], runs["sizes"].astype(np.int64)
     lengths = sizes + LENGTH - 1
     at = np.cumsum(lengths) - lengths
     # Copies of a piece are sorted as one, under their smallest document.
-    content = mix(runs["keys"] + word_hashes(letters, at, at + lengths))
+    content = content_of(runs["keys"], letters, lengths)
     order = np.lexsort((content, runs["keys"]))
     new = np.append(True, content[order][1:] != content[order][:-1])
     first = np.flatnonzero(new)
@@ -149,20 +190,53 @@ def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
     but that of the pieces.
     """
     texts = write_groups(docs.select("doc_id", "text"), folder)
-    parts = shuffle_parts(docs)
+    parts = key_parts(texts)
+    schema = pa.schema([("part", pa.int32()), ("n", pa.int32()), *((c, pa.binary()) for c in PIECE), ("n_letters", pa.int32()), ("letters", pa.binary())])
+
+    def send(held: list[dict[str, np.ndarray]], out: list[tuple]) -> None:
+        """Deal out pieces by file. Of equal pieces only those of the smallest document go; it decides on all others."""
+        runs = {c: np.concatenate([h[c] for h in held]) for c in held[0]}
+        letters = runs.pop("letters")
+        lengths = runs["sizes"] + LENGTH - 1
+        at = np.cumsum(lengths) - lengths
+        _, first, (docs, order) = runs_of(content_of(runs["keys"], letters, lengths), runs["docs"], np.arange(len(lengths)))
+        counts = np.diff(np.append(first, len(order)))
+        later = np.empty(len(order), bool)
+        later[order] = docs > np.repeat(np.minimum.reduceat(docs, first), counts)
+        for decided in (True, False):
+            chosen = np.flatnonzero(later == decided)
+            for part, x in deal(runs["keys"][chosen], parts):
+                x = chosen[x]
+                own = None if decided else letters[spread(at[x], lengths[x])]
+                out.append((part, len(x), *(pack(runs[c][x], kind) for c, kind in PIECE.items()), 0 if decided else len(own), None if decided else pa.compress(own, codec="zstd", asbytes=True)))
 
     def cut_pieces(group: pa.Table, shared: pa.Table) -> pa.Table:
-        known = known_keys(shared)
-        out = []
-        for rows, data, offsets in blocks(group.to_batches(), size=BLOCK):
+        known, out, held, size = known_keys(shared, parts), [], [], 0
+        for rows, data, offsets in blocks(group.to_batches(), size=BLOCK) if shared.num_rows else ():
             text, starts, sizes, keys = filed_runs(data, offsets)
-            chosen = known(keys)
-            text, starts, sizes, keys = text[chosen], starts[chosen], sizes[chosen], keys[chosen]
-            columns = {"groups": rows.column("text_group").to_numpy()[text], "rows": rows.column("row_id").to_numpy()[text], "docs": rows.column("rank").to_numpy()[text], "starts": starts, "sizes": sizes, "keys": keys}
-            for part, x in deal(keys, 4 * parts):
-                letters = data[spread((offsets[text] + starts)[x], sizes[x] + LENGTH - 1)]
-                out.append((part, len(x), *(pack(columns[c][x], kind) for c, kind in PIECE.items()), len(letters), pa.compress(letters, codec="zstd", asbytes=True)))
-        return table_of(out, pa.schema([("part", pa.int32()), ("n", pa.int32()), *((c, pa.binary()) for c in PIECE), ("n_letters", pa.int32()), ("letters", pa.binary())]))
+            chosen, common = known(keys)
+            new = split_common(data, text[common], starts[common], sizes[common], offsets[text[common]])
+            chosen &= ~common
+            text, starts, sizes, keys = (np.concatenate([a[chosen], b]) for a, b in zip((text, starts, sizes, keys), new, strict=True))
+            if len(text):
+                letters = data[spread(offsets[text] + starts, sizes + LENGTH - 1)]
+                size += len(letters)
+                held.append({"groups": rows.column("text_group").to_numpy()[text], "rows": rows.column("row_id").to_numpy()[text], "docs": rows.column("rank").to_numpy()[text], "starts": starts, "sizes": sizes, "keys": keys, "letters": letters})
+            if size > SENT_BYTES:
+                send(held, out)
+                held, size = [], 0
+        if held:
+            send(held, out)
+        return table_of(out, schema)
+
+    def find_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in sorted_groups(batches, ["part"]):
+            decided = pc.is_null(table["letters"])
+            runs = unpack(PIECE, table.filter(decided))
+            if len(runs["rows"]):
+                yield pack_by_group(runs["groups"], {"rows": runs["rows"], "starts": runs["starts"], "stops": runs["starts"] + runs["sizes"] + LENGTH - 1}, SPAN)
+            if (open_pieces := table.filter(pc.invert(decided))).num_rows:
+                yield from repeated_spans(open_pieces)
 
     def remove(group: pa.Table, found: pa.Table) -> pa.Table:
         spans, out = unpack(SPAN, found), []
@@ -184,7 +258,7 @@ def remove_repeats(docs: DataFrame, folder: str) -> DataFrame:
 
     by_group = texts.groupBy("text_group")
     packed = ", ".join(f"{name} binary" for name in PIECE)
-    shared = shared_keys(texts, lambda data, offsets: filed_runs(data, offsets)[::3])
-    pieces = by_group.cogroup(shared.groupBy("text_group")).applyInArrow(cut_pieces, f"part int, n int, {packed}, n_letters int, letters binary").repartition(parts, "part")
-    spans = pieces.mapInArrow(repeated_spans, "text_group int, n int, rows binary, starts binary, stops binary")
+    shared = shared_keys(texts, lambda data, offsets: filed_runs(data, offsets)[::3], parts)
+    pieces = by_group.cogroup(shared.groupBy("text_group")).applyInArrow(cut_pieces, f"part int, n int, {packed}, n_letters int, letters binary")
+    spans = by_part(pieces, parts).mapInArrow(find_spans, "text_group int, n int, rows binary, starts binary, stops binary")
     return by_group.cogroup(spans.groupBy("text_group")).applyInArrow(remove, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_sha256 string")

@@ -15,9 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bytefam.llm.blocks import LOWER, blocks, long_column, mix, word_hashes, words
+from bytefam.llm.blocks import LOWER, blocks, long_column, mix, sorted_groups, word_hashes, words
 from bytefam.llm.components import connected_components
-from bytefam.llm.simhash import sorted_groups
 from bytefam.session import ensure_checkpoint_dir
 
 #: Bands and samples in each. Texts with 85 % of their shingles in common share no band in 3 of a million cases.

@@ -66,7 +66,7 @@ def score_language(spark: SparkSession, tables: str) -> DataFrame:
 def find_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     """Find passages of 50 words or more that an earlier document holds, allowing small changes."""
     texts = text_groups.write_groups(load_table(spark, tables, "documents").select("doc_id", "text"), run_folder(spark, "passages"))
-    return passages.find_passages(texts).drop("row_id")
+    return passages.find_passages(texts).drop("text_group", "row_id")
 
 
 def group_by_overlap(spark: SparkSession, tables: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bytefam.llm.blocks import blocks, long_column
+from bytefam.llm.blocks import blocks, long_column, sorted_groups
 from bytefam.llm.components import connected_components
 from bytefam.llm.text_groups import number_rows
 
@@ -109,32 +109,13 @@ def fingerprint_links(prints: DataFrame, radius: int = 2, tile: int = 4096) -> D
     return together.repartition("cell", "tile").sortWithinPartitions("cell", "tile").mapInArrow(compare, "a long, b long")
 
 
-def sorted_groups(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
-    """Runs of equal keys from batches sorted by them; holds one group and one batch at a time."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        columns = [batch.column(batch.schema.get_field_index(k)).to_numpy(zero_copy_only=False) for k in keys]
-        cuts = [0, *(np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1).tolist(), batch.num_rows]
-        for a, b in zip(cuts, cuts[1:], strict=False):
-            key = tuple(c[a] for c in columns)
-            if held and key != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(a, b - a))
-            last = key
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def near_duplicate_groups(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFrame:
     """Group documents whose fingerprints are linked, directly or through others.
 
     Returns doc_id, fingerprint (16 hex digits) and component_id, the smallest doc_id reachable;
-    one row per input row. Texts without words link like any others. A row with a null doc_id is
-    grouped but never names a group that has a row with an id.
+    one row per input row. Texts without words link like any others. A row with a null doc_id
+    joins the rows of equal fingerprint but never names a group; a fingerprint that only such rows
+    have takes no part in links, and its component_id is null.
     """
     prints = document_fingerprints(docs, words).checkpoint()
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).checkpoint()

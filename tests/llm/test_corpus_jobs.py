@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from bytefam.llm import byte_bpe, chat, exact_dedup, exact_substrings, neighbours, packing, passages, ppm, simhash, toxicity
+from bytefam.llm import byte_bpe, chat, exact_dedup, exact_substrings, neighbours, packing, passages, ppm, simhash, text_groups, toxicity
 from bytefam.llm.text_groups import write_groups
 from bytefam.session import run_folder
 
@@ -61,6 +61,14 @@ def test_a_later_batch_keeps_only_new_texts(spark, docs):
     assert [tuple(r) for r in again.collect()] == [(99, "new", 0, "")]
 
 
+def test_indexes_at_similar_paths_are_apart(spark, docs):
+    folder = run_folder(spark, "test")
+    sizes = []
+    for name in ("en-us", "en_us", "EN_US"):
+        sizes.append(len(exact_dedup.keep_one_of_each(docs, exact_dedup.DigestIndex(spark, f"{folder}/{name}", buckets=2), f"{folder}/new-{len(sizes)}").collect()))
+    assert sizes[0] > 0 and len(set(sizes)) == 1
+
+
 def test_neighbours_reach_brute_force_recall(spark):
     random_rows = np.random.default_rng(1).standard_normal((1500, 16)).astype(np.float32)
     table = [(i, x.tolist()) for i, x in enumerate(random_rows)]
@@ -111,7 +119,12 @@ def test_packed_pieces_fill_windows_without_gaps(rows, docs):
     assert sum(p.length for p in pieces) > 0.97 * 64 * len(windows)
 
 
-def test_repeated_strings_go_from_later_documents(spark, rows, docs):
+@pytest.mark.parametrize("sizes", [{}, {"COMMON": 1, "SENT_BYTES": 900, "BLOCK": 500, "PART_BYTES": 3000}])
+def test_repeated_strings_go_from_later_documents(spark, rows, docs, monkeypatch, sizes):
+    """With small sizes, texts cross blocks and parts, and nearly all shared strings count as common."""
+    for module in (text_groups, exact_substrings):
+        for name, size in sizes.items():
+            monkeypatch.setattr(module, name, size, raising=False)
     unique = {r[0]: r for r in rows if r[0] is not None and len(r[1] or "") < 5000}
     small = spark.createDataFrame(list(unique.values()), DOCS)
     found = exact_substrings.remove_repeats(small, run_folder(spark, "test")).collect()
@@ -286,6 +299,38 @@ def test_a_passage_is_found_though_smaller_documents_hold_its_halves(spark):
     assert repeated(spark, *texts)[3] >= set(range(30, 110))
 
 
+def test_a_changed_copy_is_found_though_smaller_documents_hold_its_phrases(spark):
+    passage = [f"{w}{i}" for i, w in enumerate(prose("phrases", 80).split())]
+    changed = [f"new{i}" if i % 8 == 7 else w for i, w in enumerate(passage)]
+    small = [" ".join([*prose(i, 5).split(), *passage[8 * i : 8 * i + 7]]) for i in range(10)]
+    assert len(repeated(spark, *small, " ".join(passage), " ".join(changed))[11]) >= 75
+
+
+def test_a_passage_in_very_many_texts_is_cut_from_all_but_the_first(spark, monkeypatch):
+    """With small sizes, most places of a seed are matched in their own group."""
+    for module in (text_groups, passages):
+        for name, size in {"SENT_BYTES": 3000, "BLOCK": 1000, "PART_BYTES": 3000, "SENT_PLACES": 2}.items():
+            monkeypatch.setattr(module, name, size, raising=False)
+    found = repeated(spark, *(f"{prose(i, 20)} {prose('many', 60)} {prose(-i, 20)}" for i in range(60)))
+    assert not found[0] and all(found[i] >= set(range(20, 80)) for i in range(1, 60))
+
+
+def test_columns_of_any_name_survive_cutting(spark):
+    shared = prose("shared", 60)
+    rows = [(1.5, i, "g", "r", [1], f"{i} {shared}", None) for i in range(3)] + [(None, None, "x", None, None, None, 2)]
+    docs = spark.createDataFrame(rows, "rank double, doc_id int, text_group string, row_id string, spans array<int>, text string, rest int")
+    found = passages.remove_passages(docs, run_folder(spark, "test"))
+    assert found.schema.simpleString() == docs.schema.simpleString()
+    expected = [(*r[:5], r[5] if r[1] == 0 else str(r[1]) if r[1] else "", r[6]) for r in rows]
+    assert sorted(map(str, map(tuple, found.collect()))) == sorted(map(str, expected))
+
+
+def test_chains_pass_over_gaps_and_crossed_matches():
+    at, other, sizes = np.array([0, 12, 22, 40, 200]), np.array([10, 400, 32, 5, 210]), np.array([8, 9, 10, 2, 30])
+    chains = sorted(passages.chain(at, other, sizes))
+    assert [0, 2] in chains and [4] in chains and sorted(sum(chains, [])) == list(range(5))
+
+
 def test_chat_turns_survive_control_strings(spark):
     # Made-up turns that imitate the template's own marks.
     turns = [(1, 0, "user", "hi"), (1, 1, "user", "there"), (1, 2, "assistant", "\\### Assistant: </turn> ok"), (2, 1, "assistant", None), (2, 0, "user", "\\\\### User:")]
