@@ -27,8 +27,8 @@ SENT_BYTES = 16 << 20
 PART_BYTES = 4 << 20
 #: Bits of a key that are sent; with the number of its part they tell a key from nearly all others.
 SENT_BITS = 31
-#: A key sent more often than this is common.
-COMMON = 32
+#: A key that more groups of texts send than this is common: what belongs to it may outgrow a task.
+COMMON = 1024
 
 #: Finds keys in the texts of a block: number of the text and key, for each key.
 FindKeys = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
