@@ -286,12 +286,14 @@ def find_passages(texts: DataFrame, least_words: int = 50, similarity: float = 0
     def packed(part: int, found: dict[str, np.ndarray], x: np.ndarray, kinds: dict[str, str]) -> tuple:
         return part, len(x), *(pack(found[c][x], kinds[c]) if c in kinds else None for c in columns)
 
-    def matches(found: dict[str, np.ndarray], mine: np.ndarray, other: np.ndarray) -> Iterator[tuple]:
-        """Matches dealt out by the two texts they belong to."""
-        order = np.lexsort((found["at"][mine], found["rows"][other], found["rows"][mine]))
-        mine, other = mine[order], other[order]
+    def pairs_of(found: dict[str, np.ndarray], mine: np.ndarray, other: np.ndarray) -> dict[str, np.ndarray]:
         pairs = {c: found[c][mine] for c in PLACE} | {f"other_{c}": found[c][other] for c in ("groups", "rows")}
-        pairs["apart"] = found["at"][other].astype(np.int64) - found["at"][mine]
+        return pairs | {"apart": (found["at"][other].astype(np.int64) - found["at"][mine]).astype(np.int32)}
+
+    def deal_pairs(pairs: dict[str, np.ndarray]) -> Iterator[tuple]:
+        """Matches dealt out by the two texts they belong to."""
+        order = np.lexsort((pairs["at"], pairs["other_rows"], pairs["rows"]))
+        pairs = {c: v[order] for c, v in pairs.items()}
         both = mix(pairs["rows"].astype(np.uint64) * np.uint64(3) + mix(pairs["other_rows"].astype(np.uint64)))
         return (packed(part, pairs, x, MATCH) for part, x in deal(both, parts))
 
@@ -308,7 +310,7 @@ def find_passages(texts: DataFrame, least_words: int = 50, similarity: float = 0
             new = np.append(True, found["keys"][1:] != found["keys"][:-1])
             late = every - np.maximum.accumulate(np.where(new, every, 0)) >= SENT_PLACES
             mine, other = earlier_places(found)
-            out.extend(matches(found, mine[late[mine]], other[late[mine]]))
+            out.extend(deal_pairs(pairs_of(found, mine[late[mine]], other[late[mine]])))
             early = np.flatnonzero(~late)
             early = early[np.lexsort((found["at"][early], found["rows"][early]))]
             keys = found["keys"][early]
@@ -331,12 +333,23 @@ def find_passages(texts: DataFrame, least_words: int = 50, similarity: float = 0
         return table_of(out, sent)
 
     def match_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Match the seeds of each part; matches found before pass through."""
+        """Match the seeds of each part; matches found before pass through. Those of several parts are sent together."""
+        held: list[dict[str, np.ndarray]] = []
+
+        def send() -> list[pa.RecordBatch]:
+            pairs = {c: np.concatenate([h[c] for h in held]) for c in held[0]}
+            held.clear()
+            return table_of(list(deal_pairs(pairs)), sent).to_batches()
+
         for table in sorted_groups(batches, ["part"]):
             done = pc.is_null(table["keys"])
             yield from table.filter(done).to_batches()
             found = in_order(unpack(SEED, table.filter(pc.invert(done))))
-            yield from table_of(list(matches(found, *earlier_places(found))), sent).to_batches()
+            held.append(pairs_of(found, *earlier_places(found)))
+            if sum(len(h["at"]) for h in held) > SENT_BYTES // 16:
+                yield from send()
+        if held:
+            yield from send()
 
     asked = pa.schema([("text_group", pa.int32()), ("side", pa.int32()), ("mine", pa.int64()), ("other", pa.int64()), ("margin", pa.int32()), ("runs", pa.binary())])
 

@@ -25,6 +25,7 @@ BLOCK = 2 << 20
 SENT_BYTES = 16 << 20
 #: Bytes of text for each part into which keys are dealt; one part is worked on at a time.
 PART_BYTES = 4 << 20
+LEAST_PARTS = 48
 #: Bits of a key that are sent; with the number of its part they tell a key from nearly all others.
 SENT_BITS = 31
 #: A key that more groups of texts send than this is common: what belongs to it may outgrow a task.
@@ -41,7 +42,7 @@ def shuffle_parts(df: DataFrame) -> int:
 def key_parts(texts: DataFrame) -> int:
     """Parts for the keys of ``texts``: as many as the bytes of text ask for, at any session setting."""
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(4 * shuffle_parts(texts), -(-size // PART_BYTES))
+    return max(LEAST_PARTS, -(-size // PART_BYTES))
 
 
 def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
