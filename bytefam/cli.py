@@ -14,19 +14,23 @@ from pyspark.sql import SparkSession
 
 from bytefam.plans import jobs
 from bytefam.plans.pipelines import NORMALIZER, TRANSFORMERS, check_transformer
-from bytefam.sources.dumps import read_dump_dir
+from bytefam.session import ensure_checkpoint_dir
 from bytefam.sources.feature_csv import read_feature_text
-from bytefam.sources.listing import list_dump_dir, with_empty_files
+from bytefam.sources.listed_files import look_up_dumps, read_listed_dumps
 from bytefam.sources.manifest import parse_manifest, read_manifest_text
 
 
 def extract(spark: SparkSession, manifest_path: str, dump_dir: str, out_dir: str):
-    """Feature rows of the manifest's samples; writes both outputs under ``out_dir``."""
+    """Feature rows of the manifest's samples; writes both outputs under ``out_dir``.
+
+    Only the dump files that the manifest lists are looked up and opened.
+    """
+    ensure_checkpoint_dir(spark)
     folder = dump_dir.rstrip("/").rsplit("/", 1)[-1]
     manifest = read_manifest_text(spark, manifest_path)
     ids = parse_manifest(manifest, strict=True)
-    files = with_empty_files(spark, dump_dir, list_dump_dir(spark, dump_dir), ids)
-    return jobs.extract_features(manifest, files, read_dump_dir(spark, dump_dir), out_dir, manifest=None,
+    files = look_up_dumps(ids, dump_dir).checkpoint()
+    return jobs.extract_features(manifest, files, read_listed_dumps(files, dump_dir), out_dir, manifest=None,
                                  folder=folder, subtrain="subtrain" in dump_dir)
 
 
