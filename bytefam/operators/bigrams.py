@@ -52,3 +52,45 @@ def byte_pair_counts(lines: DataFrame) -> DataFrame:
 
     counts = inside.union(between).where(F.col("pair").isNotNull()).groupBy("path", "pair").agg(F.count(F.lit(1)).alias("n"))
     return counts.select("path", F.format_string("%04X", "pair").alias("pair"), "n")
+
+
+def _n_log_n(n: Column) -> Column:
+    return F.when(n > 0, n * F.log2(n)).otherwise(0.0)
+
+
+def pair_gains(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``pair, n_rows, gain``: how much a pair's presence in a sample tells about its label, in bits.
+
+    ``rows`` has id and label, one row for each sample that counts, repeated ids included; ``pairs``
+    has id and pair. Only labels that a pair occurs with are looked at: for all others the rows
+    without the pair are simply all rows of the label. The gain is rounded to six decimals.
+    """
+    labels = rows.groupBy("label").agg(F.count(F.lit(1)).alias("of_label"))
+    total, within = labels.agg(F.sum("of_label"), F.sum(_n_log_n(F.col("of_label")))).first()
+    if not total:
+        return rows.sparkSession.createDataFrame([], "pair string, n_rows bigint, gain double")
+    weights = rows.groupBy("id", "label").agg(F.count(F.lit(1)).alias("n"))
+    held = pairs.select("id", "pair").distinct().join(weights, "id").groupBy("pair", "label").agg(F.sum("n").alias("n")).join(labels, "label")
+    rest = F.col("of_label") - F.col("n")
+    each = held.groupBy("pair").agg(
+        F.sum("n").alias("n_rows"), F.sum(_n_log_n(F.col("n"))).alias("inside"),
+        F.sum(_n_log_n(rest) - _n_log_n(F.col("of_label"))).alias("outside"))
+    # Entropy times rows of a group is n*log2(n) less the sum of the same over its labels.
+    all_rows = _n_log_n(F.lit(float(total))) - within
+    having = _n_log_n(F.col("n_rows")) - F.col("inside")
+    lacking = _n_log_n(total - F.col("n_rows")) - (within + F.col("outside"))
+    gain = F.round(F.greatest(F.lit(0.0), all_rows - having - lacking) / total, 6)
+    return each.select("pair", "n_rows", gain.alias("gain"))
+
+
+def pair_vectors(rows: DataFrame, counts: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``id, label, frequencies`` for each of ``rows``: the share of each chosen pair among all pairs of its file.
+
+    ``counts`` has id, pair and n; ``chosen`` has pair and place (from 0, without gaps). A file
+    without pairs gets zeros.
+    """
+    size = max(1, chosen.count())
+    totals = counts.groupBy("id").agg(F.sum("n").alias("total"))
+    held = counts.join(chosen.select("pair", "place"), "pair").groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("place", "n"))).alias("found"))
+    shares = held.join(totals, "id").select("id", F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.col("found")[i] / F.col("total"), F.lit(0.0))).alias("frequencies"))
+    return rows.select("id", "label").join(shares, "id", "left").select("id", "label", F.coalesce("frequencies", F.array_repeat(F.lit(0.0), size)).alias("frequencies"))

@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from bytefam.functions.split import train_share
+from bytefam.operators.bigrams import byte_pair_counts, pair_gains, pair_vectors
 from bytefam.operators.forest import accuracy, stable_layout
 from bytefam.operators.histogram import attach_labels, byte_histogram
 from bytefam.operators.split import assign_fold, split_train_test
 from bytefam.operators.vectors import to_labeled_vectors
 from bytefam.plans.pipelines import (
-    NORMALIZER, STRING_INDEXER, TRANSFORMERS, check_transformer, pipeline_for, score_columns,
+    NO_TRANSFORMER, NORMALIZER, STRING_INDEXER, TRANSFORMERS, check_transformer, pipeline_for, score_columns,
 )
 from bytefam.session import ensure_checkpoint_dir
-from bytefam.sources.dumps import TRAIN, check_files_exist, distinct_lines, folder_files
+from bytefam.sources.dumps import TRAIN, check_files_exist, distinct_lines, folder_files, id_of_path, lines_of
 from bytefam.sources.feature_csv import FEATURE_FILE, parse_feature_lines
 from bytefam.sources.manifest import TRAIN_MANIFEST, parse_manifest
 from bytefam.sources.sinks import output_names, write_feature_csv, write_libsvm
@@ -75,6 +76,50 @@ def extract_features(manifest_lines: DataFrame, files: DataFrame, lines: DataFra
     return features
 
 
+def listed_pair_counts(manifest_lines: DataFrame, files: DataFrame, lines: DataFrame,
+                       manifest: str = TRAIN_MANIFEST, folder: str = TRAIN) -> tuple[DataFrame, DataFrame]:
+    """The manifest's rows (``id, label``) and the byte pairs of their files (``id, pair, n``).
+
+    Fails on malformed manifest lines and missing files; only lines of listed files are read.
+    """
+    rows = parse_manifest(manifest_lines, manifest, strict=True)
+    check_files_exist(rows, files, folder)
+    listed = folder_files(files, folder).join(rows.select("id").distinct(), "id", "left_semi")
+    of_folder = lines.where(F.col("path").startswith(f"{folder}/"))
+    counts = byte_pair_counts(lines_of(listed, of_folder))
+    return rows, counts.select(id_of_path(F.col("path")).alias("id"), "pair", "n")
+
+
+def choose_pairs(rows: DataFrame, counts: DataFrame, n_pairs: int) -> DataFrame:
+    """``place, pair, n_rows, gain`` of the ``n_pairs`` pairs that tell most about the labels of ``rows``."""
+    from pyspark.sql.window import Window
+
+    best = pair_gains(rows, counts).orderBy(F.desc("gain"), "pair").limit(n_pairs)
+    place = F.row_number().over(Window.orderBy(F.desc("gain"), "pair")) - 1
+    return best.select(place.alias("place"), "pair", "n_rows", "gain")
+
+
+def classify_pairs(manifest_lines: DataFrame, files: DataFrame, lines: DataFrame, out_dir: str,
+                   n_pairs: int = 1000, num_trees: int = 500, train: float = 0.7, test: float = 0.3, seed: int = 42,
+                   manifest: str = TRAIN_MANIFEST, folder: str = TRAIN) -> Classification:
+    """Choose byte pairs on the training side, then fit and score a forest on their frequencies.
+
+    The chosen pairs are written to ``<out_dir>/pairs`` with their gain. Test rows influence neither
+    the choice nor the fit.
+    """
+    check_forest_params(num_trees, seed)
+    train_share(train, test)
+    spark = manifest_lines.sparkSession
+    ensure_checkpoint_dir(spark)
+    rows, counts = listed_pair_counts(manifest_lines, files, lines, manifest, folder)
+    counts = counts.checkpoint()
+    train_rows, _ = split_train_test(rows, train, test, seed)
+    choose_pairs(train_rows, counts, n_pairs).write.parquet(f"{out_dir.rstrip('/')}/pairs")
+    chosen = spark.read.parquet(f"{out_dir.rstrip('/')}/pairs")
+    vectors = to_labeled_vectors(pair_vectors(rows, counts, chosen), "label", "frequencies")
+    return classify(vectors, NO_TRANSFORMER, num_trees, train, test, seed)
+
+
 def feature_vectors(feature_lines: DataFrame, file: str | None = FEATURE_FILE) -> DataFrame:
     """``id, label, features`` from the lines of a feature file; malformed lines fail the job."""
     return to_labeled_vectors(parse_feature_lines(feature_lines, file), "label", "counts")
@@ -195,6 +240,38 @@ def cross_validate(vectors: DataFrame, k: int = 5, transformer: str = NORMALIZER
     return vectors.sparkSession.createDataFrame(rows, FOLD_SCHEMA)
 
 
+AUDIT = "id string, label double, fold int, prediction double, label_probability double, suspect boolean"
+
+
+def audit_labels(features: DataFrame, k: int = 5, num_trees: int = 500, seed: int = 42,
+                 partitions: int | None = None, **forest_params) -> DataFrame:
+    """Judge every labelled sample by a forest that never saw it, to find labels that are probably wrong.
+
+    ``features`` has id, label and counts. Each of ``k`` folds by id is judged by a normalised forest
+    fitted on the others. Returns one row per distinct (id, label): fold, prediction,
+    label_probability (0 for a label that the other folds lack) and suspect (prediction and label
+    differ); the last three are null if the other folds have no rows.
+    """
+    check_forest_params(num_trees, seed)
+    ensure_checkpoint_dir(features.sparkSession)
+    data = assign_fold(to_labeled_vectors(features, "label", "counts"), k, seed).checkpoint()
+    judged = []
+    for fold in (r.fold for r in data.select("fold").distinct().orderBy("fold").collect()):
+        mine, others = data.where(F.col("fold") == fold), data.where(F.col("fold") != fold)
+        if others.isEmpty():
+            judged.append(mine.select("id", "label", "fold", *(F.lit(None).cast(t).alias(c) for c, t in (("prediction", "double"), ("label_probability", "double"), ("suspect", "boolean")))))
+            continue
+        model = pipeline_for(NORMALIZER, others, num_trees=num_trees, seed=seed, **forest_params).fit(stable_layout(others, partitions))
+        own = F.coalesce(F.try_element_at(vector_to_array(F.col("probability")), F.col("label").cast("int") + 1), F.lit(0.0))
+        judged.append(model.transform(mine).select("id", "label", "fold", "prediction", own.alias("label_probability"), (F.col("prediction") != F.col("label")).alias("suspect")))
+    if not judged:
+        return features.sparkSession.createDataFrame([], AUDIT)
+    every = judged[0]
+    for more in judged[1:]:
+        every = every.union(more)
+    return every.dropDuplicates(["id", "label"])
+
+
 def class_probabilities(predictions: DataFrame, classes: Sequence[int] = range(1, 10)) -> DataFrame:
     """``id, prediction, prob_<c>`` per class; a class the forest never saw gets 0."""
     probs = vector_to_array(F.col("probability"))

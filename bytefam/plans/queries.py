@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from bytefam.operators import histogram as H
 from bytefam.operators import reports as R
 from bytefam.operators import transforms as TF
-from bytefam.operators.bigrams import byte_pair_counts
+from bytefam.operators.bigrams import byte_pair_counts, pair_gains
 from bytefam.operators.forest import (
     confusion_matrix as confusion, majority_baseline as majority, per_class_recall as recall,
     stable_layout,
 )
+from bytefam.operators.sequences import map_regions, scan_signatures
 from bytefam.operators.split import assign_side, split_train_test as split_rows
 from bytefam.plans import jobs
 from bytefam.plans.pipelines import (
@@ -86,6 +87,35 @@ def byte_bigram_counts(spark: SparkSession, root: str) -> DataFrame:
     return byte_pair_counts(lines).select(id_of_path(F.col("path")).alias("id"), "pair", "n")
 
 
+def scan_byte_signatures(spark: SparkSession, root: str) -> DataFrame:
+    """``id, signature, n, first_line_no``: where train files hold known byte signatures."""
+    lines = Corpus(spark, root).dump_lines.where(F.col("path").startswith(f"{TRAIN}/"))
+    return scan_signatures(lines).select(id_of_path(F.col("path")).alias("id"), "signature", "n", "first_line_no")
+
+
+def map_dump_regions(spark: SparkSession, root: str) -> DataFrame:
+    """``id, start, length, kind, entropy``: plain, packed and unreadable regions of every train file."""
+    lines = Corpus(spark, root).dump_lines.where(F.col("path").startswith(f"{TRAIN}/"))
+    return map_regions(lines).select(id_of_path(F.col("path")).alias("id"), "start", "length", "kind", "entropy")
+
+
+def rank_byte_bigrams(spark: SparkSession, root: str) -> DataFrame:
+    """``pair, n_rows, gain``: how much each byte pair's presence tells about a train sample's family."""
+    c = Corpus(spark, root)
+    return pair_gains(*jobs.listed_pair_counts(c.manifest_lines, c.dump_files, c.dump_lines))
+
+
+def classify_byte_bigrams(spark: SparkSession, root: str) -> DataFrame:
+    """Fit and score the forest on the 1,000 byte pairs that best tell the training samples' families apart."""
+    c = Corpus(spark, root)
+    return jobs.classify_pairs(c.manifest_lines, c.dump_files, c.dump_lines, run_folder(spark, "classify-pairs"), num_trees=TREES, seed=SEED).score
+
+
+def audit_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Train manifest labels beside the prediction of a forest that never saw the sample."""
+    return jobs.audit_labels(attach_labels(spark, root), num_trees=TREES, seed=SEED)
+
+
 def histogram_long_form(spark: SparkSession, root: str) -> DataFrame:
     """``id, pos, token, n``: 256 rows per train file."""
     return H.histogram_long_form(byte_histogram(spark, root))
