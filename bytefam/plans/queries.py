@@ -19,6 +19,7 @@ from bytefam.operators.forest import (
     confusion_matrix as confusion, majority_baseline as majority, per_class_recall as recall,
     stable_layout,
 )
+from bytefam.operators.grams import byte_grams, family_signatures, near_copies
 from bytefam.operators.sequences import map_regions, scan_signatures
 from bytefam.operators.split import assign_side, split_train_test as split_rows
 from bytefam.plans import jobs
@@ -111,6 +112,21 @@ def classify_byte_bigrams(spark: SparkSession, root: str) -> DataFrame:
     return jobs.classify_pairs(c.manifest_lines, c.dump_files, c.dump_lines, run_folder(spark, "classify-pairs"), num_trees=TREES, seed=SEED).score
 
 
+def find_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """``path_a, path_b, similarity``: dump files of both folders that are nearly the same."""
+    return near_copies(Corpus(spark, root).dump_lines)
+
+
+def build_family_signatures(spark: SparkSession, root: str) -> DataFrame:
+    """``label, step, signature, n_new, n_family, n_other``: four-byte signatures for each train family."""
+    c = Corpus(spark, root)
+    rows = parse_manifest(c.manifest_lines, TRAIN_MANIFEST, strict=True).select("id", "label")
+    check_files_exist(rows, c.dump_files, TRAIN)
+    listed = _train_files(c).join(rows.select("id").distinct(), "id", "left_semi")
+    grams = byte_grams(lines_of(listed, c.dump_lines.where(F.col("path").startswith(f"{TRAIN}/"))))
+    return family_signatures(rows, grams.select(id_of_path(F.col("path")).alias("id"), "gram"))
+
+
 def audit_labels(spark: SparkSession, root: str) -> DataFrame:
     """Train manifest labels beside the prediction of a forest that never saw the sample."""
     return jobs.audit_labels(attach_labels(spark, root), num_trees=TREES, seed=SEED)
