@@ -115,10 +115,15 @@ def resume_extract_features(manifest_lines: DataFrame, files: DataFrame, lines:
     return features
 
 
-def upsert_histograms(source: DataFrame, table_path: str, staging_dir: str, n_buckets: int = 16) -> None:
+#: Samples in a bucket of a new histogram table.
+BUCKET_ROWS = 20_000
+
+
+def upsert_histograms(source: DataFrame, table_path: str, staging_dir: str, n_buckets: int | None = None) -> None:
     """Merge ``id, counts`` rows into the table at ``table_path`` (created when absent).
 
-    ``n_buckets`` counts when the table is made; later merges use the count stored with it.
+    ``n_buckets`` counts when the table is made (without it, one for every ``BUCKET_ROWS`` rows, at
+    least 16); later merges use the count stored with it, which is written before the table.
     An existing id gets its counts replaced and a new id is inserted. Only the buckets the
     source touches are read and rewritten; the list of those buckets (at most
     ``n_buckets`` numbers) is the only thing that reaches the driver.
@@ -126,12 +131,15 @@ def upsert_histograms(source: DataFrame, table_path: str, staging_dir: str, n_bu
     spark = source.sparkSession
     layout = f"{table_path.rstrip('/')}/_layout"
     stored = _read_or_none(spark, layout)
-    n_buckets = n_buckets if stored is None else stored.first().n_buckets
+    if stored is None:
+        n_buckets = n_buckets or max(16, -(-source.count() // BUCKET_ROWS))
+        spark.createDataFrame([(n_buckets,)], "n_buckets int").write.parquet(layout)
+    else:
+        n_buckets = stored.first().n_buckets
     src = source.select("id", "counts").withColumn("bucket", _bucket(F.col("id"), n_buckets))
     target = _read_or_none(spark, table_path)
     if target is None:
-        src.write.mode("overwrite").partitionBy("bucket").parquet(table_path)
-        spark.createDataFrame([(n_buckets,)], "n_buckets int").write.parquet(layout)
+        src.write.mode("append").partitionBy("bucket").parquet(table_path)
         return
     touched = [r["bucket"] for r in src.select("bucket").distinct().collect()]
     kept = (target.where(F.col("bucket").isin(touched))

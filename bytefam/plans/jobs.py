@@ -272,7 +272,10 @@ def audit_labels(features: DataFrame, k: int = 5, num_trees: int = 500, seed: in
     return every.dropDuplicates(["id", "label"])
 
 
-def class_probabilities(predictions: DataFrame, classes: Sequence[int] = range(1, 10)) -> DataFrame:
+FAMILIES = range(1, 10)
+
+
+def class_probabilities(predictions: DataFrame, classes: Sequence[int] = FAMILIES) -> DataFrame:
     """``id, prediction, prob_<c>`` per class; a class the forest never saw gets 0."""
     probs = vector_to_array(F.col("probability"))
     return predictions.select(
@@ -286,16 +289,20 @@ def score_unlabeled(manifest_lines: DataFrame, files: DataFrame, lines: DataFram
                     **forest_params) -> DataFrame:
     """Fit the normalised forest on every labelled sample and score the folder's unlabelled files.
 
-    The histograms of the whole folder are computed once and persisted; the labelled rows
-    are a join with the manifest and the unlabelled ones an anti-join.
+    The histograms of the whole folder are computed once and checkpointed; the labelled rows
+    are a join with the manifest and the unlabelled ones an anti-join. Fails on a label above 9,
+    which the result has no column for.
     """
     check_forest_params(num_trees, seed)
+    ensure_checkpoint_dir(manifest_lines.sparkSession)
     rows = parse_manifest(manifest_lines, manifest, strict=True)
     check_files_exist(rows, files, folder)
-    hist = folder_histograms(files, lines, folder).persist(StorageLevel.MEMORY_AND_DISK)
+    hist = folder_histograms(files, lines, folder).checkpoint()
     labelled = to_labeled_vectors(attach_labels(rows, hist), "label", "counts")
     model = pipeline_for(NORMALIZER, labelled, p=p, num_trees=num_trees, seed=seed,
                          **forest_params).fit(stable_layout(labelled, partitions))
+    if model.stages[-1].numClasses > len(FAMILIES) + 1:
+        raise ValueError(f"labels must be 1 to {len(FAMILIES)}, got {model.stages[-1].numClasses - 1}")
     unlabelled = hist.join(rows.select("id").distinct(), "id", "left_anti")
     vectors = unlabelled.select(
         "id", array_to_vector(F.transform("counts", lambda c: c.cast("double"))).alias("features"))

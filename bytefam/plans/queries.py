@@ -35,6 +35,8 @@ from bytefam.sources.tables import Corpus
 
 TREES = 500
 SEED = 42
+#: Join keys over which the lines of one file are spread.
+JOIN_PARTS = 16
 
 
 def _train_lines(c: Corpus) -> DataFrame:
@@ -53,12 +55,17 @@ def read_manifest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def read_hex_dumps(spark: SparkSession, root: str) -> DataFrame:
-    """``id, line_no, line``: the distinct lines of every train file named in the manifest."""
+    """``id, line_no, line``: the distinct lines of every train file named in the manifest.
+
+    The lines of one very large file are spread over several join keys.
+    """
     c = Corpus(spark, root)
     ids = parse_manifest(c.manifest_lines, TRAIN_MANIFEST).select("id").distinct()
     check_files_exist(ids, c.dump_files, TRAIN)
-    paths = _train_files(c).join(ids, "id").select("id", "path")
-    return _train_lines(c).join(paths, "path").select("id", "line_no", "line")
+    part = F.explode(F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1))).alias("part")
+    paths = _train_files(c).join(ids, "id").select("id", "path", part)
+    lines = _train_lines(c).withColumn("part", F.pmod("line_no", F.lit(JOIN_PARTS)).cast("int"))
+    return lines.join(paths, ["path", "part"]).select("id", "line_no", "line")
 
 
 def tokenize_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -271,7 +278,7 @@ def check_feature_csv(spark: SparkSession, root: str) -> DataFrame:
     from bytefam.sources.feature_csv import feature_line_reason, is_header
 
     lines = Corpus(spark, root).feature_csv.where(~is_header(F.col("line")))
-    return (lines.select("file", "line_no", feature_line_reason(F.col("line")).alias("reason"))
+    return (lines.select("file", "line_no", feature_line_reason(F.col("line"), quoted_ids=False).alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 

@@ -23,9 +23,12 @@ def _fields(line: Column) -> Column:
     return F.split(F.regexp_replace(line, f"^{QUOTED_FIELD}", "id"), ",", -1)
 
 
-def feature_line_reason(line: Column) -> Column:
-    """Why a data line would be rejected (first match wins), null for a clean line."""
-    f = _fields(line)
+def feature_line_reason(line: Column, quoted_ids: bool = True) -> Column:
+    """Why a data line would be rejected (first match wins), null for a clean line.
+
+    Without ``quoted_ids`` the line is split on every comma.
+    """
+    f = _fields(line) if quoted_ids else F.split(line, ",", -1)
     counts = F.slice(f, 3, N_BYTES)
     bad_count = F.exists(counts, lambda x: ~is_whole_number(x) | x.try_cast("bigint").isNull())
     return (F.when(F.size(f) != N_FIELDS, F.lit("field_count"))

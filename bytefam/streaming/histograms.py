@@ -160,7 +160,7 @@ def stream_extract_features_query(spark: SparkSession, root: str) -> DataFrame:
 def stream_byte_totals_query(spark: SparkSession, root: str) -> DataFrame:
     """Stream the corpus lines through the totals job to the end; return the 256 totals."""
     run = run_folder(spark, "stream-totals")
-    query = start_totals_stream(table_stream(spark, root, "dump_lines"),
+    query = start_totals_stream(table_stream(spark, root, "dump_lines", max_files_per_trigger=64),
                                 f"{run}/totals", f"{run}/checkpoint")
     query.awaitTermination()
     return current_totals(spark, f"{run}/totals")
