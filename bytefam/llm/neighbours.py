@@ -20,6 +20,8 @@ from bytefam.session import run_folder
 
 #: Rows compared with each other at once; larger groups are cut into such pieces.
 GROUP = 128
+#: Bytes of packed vectors that a task takes up at most, on average.
+TASK_BYTES = 64 << 20
 #: Distances are squared. A node's own row has itself as ``other``, distance -1 and its packed vector.
 EDGE = "node long, other long, distance double, fresh boolean, code binary"
 MEMBER = "meeting long, node long, worst double, fresh boolean, code binary"
@@ -67,6 +69,28 @@ def stored(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def vector_parts(nodes: DataFrame, copies: int) -> int:
+    """Partitions for ``copies`` of each vector: as many as their bytes ask for, at any session setting."""
+    size = nodes.agg(F.sum(F.octet_length("code"))).first()[0] or 0
+    return max(shuffle_parts(nodes), -(-size * copies // TASK_BYTES))
+
+
+def centre(nodes: DataFrame) -> np.ndarray:
+    """The middle of all vectors: for each component the median of the medians of all batches.
+
+    A few vectors with huge components don't move it. One row for each component reaches the driver.
+    """
+
+    def medians(batches: Batches) -> Batches:
+        for batch in batches:
+            if batch.num_rows:
+                middle = np.median(unpack(packed_rows(batch["code"])), axis=0)
+                yield pa.record_batch({"place": np.arange(len(middle)), "middle": middle})
+
+    found = nodes.select("code").mapInArrow(medians, "place long, middle double")
+    return found.groupBy("place").agg(F.percentile_approx("middle", 0.5).alias("middle")).orderBy("place").toPandas()["middle"].to_numpy(float)
+
+
 def introduce(batches: Batches) -> Batches:
     """Compare the members of each group; emit whom each member would rather have than its worst neighbour."""
     if (table := partition_table(batches)) is None:
@@ -139,32 +163,33 @@ def build_graph(nodes: DataFrame, folder: str, degree: int = 20, tables: int = 6
     all edges changed. Each round is written below ``folder`` and shuffles three times: links to
     the nodes they lead to, vectors to the nodes linked with theirs, and new edges to their nodes.
     """
-    parts, count = shuffle_parts(nodes), nodes.count()
-    bits = max(0, (count // GROUP).bit_length())
-    first = nodes.limit(1).collect()
-    planes = np.random.default_rng(7).standard_normal((len(first[0].code) // 2 - 1 if first else 0, tables * bits))
+    parts, middle = vector_parts(nodes, 2 * degree), centre(nodes)
+    bits = max(0, (nodes.count() // GROUP).bit_length())
+    planes = np.random.default_rng(7).standard_normal((len(middle), tables * bits))
     keep = keep_nearest(degree + 1)
 
     def meet(batches: Batches) -> Batches:
-        """Groups of vectors on the same side of several random planes, once for each table."""
+        """Groups of vectors on the same side of several random planes through the centre, once for each table."""
         for batch in batches:
-            side = (unpack(packed_rows(batch["code"])) @ planes > 0).reshape(batch.num_rows, tables, bits)
+            side = ((unpack(packed_rows(batch["code"])) - middle) @ planes > 0).reshape(batch.num_rows, tables, bits)
             cell = side @ (1 << np.arange(bits)) + (np.arange(tables) << bits)
             worst, fresh = np.full(batch.num_rows, np.inf), np.ones(batch.num_rows, bool)
             for t in range(tables):
                 yield pa.record_batch({"meeting": cell[:, t].astype(np.int64), "node": batch["node"], "worst": worst, "fresh": fresh, "code": batch["code"]})
 
     def improve(known: DataFrame, members: DataFrame, name: str) -> DataFrame:
-        found = members.repartition(parts, "meeting").mapInArrow(lambda batches: keep(introduce(batches)), EDGE)
+        found = members.mapInArrow(lambda batches: keep(introduce(batches)), EDGE)
         return stored(known.union(found).repartition(parts, "node").mapInArrow(keep, EDGE), f"{folder}/{name}")
 
-    graph = improve(own_rows(nodes, False), nodes.select("node", "code").mapInArrow(meet, MEMBER), "graph-0")
+    # Ranges also part the members of one group, so vectors close together never fill a task.
+    groups = nodes.select("node", "code").mapInArrow(meet, MEMBER).repartitionByRange(parts, "meeting", "node")
+    graph = improve(own_rows(nodes, False), groups, "graph-0")
     ahead = F.struct("node", "other", "distance", "fresh", "code", F.lit(False).alias("back"))
     back = F.struct(F.col("other").alias("node"), F.col("node").alias("other"), "distance", "fresh", F.lit(None).cast("binary").alias("code"), F.lit(True).alias("back"))
     for number in range(1, rounds + 1):
         both = graph.select(F.inline(F.when(F.col("node") == F.col("other"), F.array(ahead)).otherwise(F.array(ahead, back))))
         members = both.repartition(parts, "node").mapInArrow(send_vectors(degree), MEMBER)
-        graph = improve(graph.withColumn("fresh", F.lit(False)), members, f"graph-{number}")
+        graph = improve(graph.withColumn("fresh", F.lit(False)), members.repartition(parts, "meeting"), f"graph-{number}")
         changed, total = graph.agg(F.count_if("fresh"), F.count("*")).first()
         if changed <= settled * total:
             break
@@ -196,14 +221,15 @@ def search_graph(graph: DataFrame, nodes: DataFrame, starts: DataFrame, folder:
     Of the ``width`` nearest nodes found so far, those not yet visited hand over their neighbours,
     until all have been visited. Each step is written below ``folder``.
     """
-    parts, keep = shuffle_parts(nodes), keep_nearest(width + 1)
+    beam, step = stored(own_rows(starts.join(nodes, "node"), True), f"{folder}/beam-0"), 0
+    # A step reaches several times ``width`` new nodes for each search.
+    parts, keep = max(vector_parts(nodes, most_links), vector_parts(beam, 8 * width)), keep_nearest(width + 1)
     ahead = graph.where("node <> other")
     back = ahead.select(F.col("other").alias("node"), F.col("node").alias("other"), "distance", "fresh", "code")
     ways = stored(ahead.union(back).repartition(parts, "node").mapInArrow(keep_nearest(most_links), EDGE).select("node", "other"), f"{folder}/ways")
     links = ways.select(F.col("node").alias("other"), F.col("other").alias("next"))
     vectors = nodes.select(F.col("node").alias("other"), "code")
 
-    beam, step = stored(own_rows(starts.join(nodes, "node"), True), f"{folder}/beam-0"), 0
     while not beam.where("fresh").isEmpty():
         step += 1
         reached = beam.where("fresh").select("node", "other").join(links, "other").where("node <> next").select("node", F.col("next").alias("other"))

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bytefam.llm.blocks import LOWER, blocks, mix, word_hashes, words
-from bytefam.llm.text_groups import BLOCK, deal, partition_table, shuffle_parts, table_of, write_groups
+from bytefam.llm.blocks import LOWER, blocks, mix, sorted_groups, word_hashes, words
+from bytefam.llm.text_groups import BLOCK, deal, shuffle_parts, table_of, text_bytes, write_groups
 
 ORDER = 5
 #: Stand before and after each text; no UTF-8 text holds them.
@@ -33,6 +33,9 @@ SYMBOLS = 256
 #: Stands for the end of a text among the word keys.
 END_WORD = np.uint64(0)
 
+#: Bytes of text for each part into which keys are dealt; one part is worked on at a time.
+PART_BYTES = 32 << 20
+
 #: A code length travels as a whole number of ``1 / PRECISION``.
 PRECISION = 1e6
 
@@ -203,7 +206,7 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
     """
     spark = docs.sparkSession
     texts = write_groups(docs.select("doc_id", "text", F.coalesce("learn", F.lit(False)).alias("learn")), folder)
-    parts = shuffle_parts(texts)
+    parts = max(shuffle_parts(texts), -(-text_bytes(texts) // PART_BYTES))
     fields = "part int, n int, keys binary, values binary"
     asked_fields, counted_fields = f"text_group int, {fields}", f"{fields}, total long, kinds long"
 
@@ -222,13 +225,10 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
         return table_of(out, arrow(asked_fields))
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (table := partition_table(batches)) is None:
-            return
-        place = table["part"].to_numpy()
-        for part in np.unique(place).tolist():
-            keys, counts = tally(*unpack_rows(table.filter(pa.array(place == part))))
+        for table in sorted_groups(batches, ["part"]):
+            keys, counts = tally(*unpack_rows(table))
             rows = packed_rows(keys, counts, np.zeros(len(keys), np.uint64), 1)
-            yield from table_of([(part, *row[1:], int(counts.sum()), int((counts > 0).sum())) for row in rows], arrow(counted_fields)).to_batches()
+            yield from table_of([(table["part"][0].as_py(), *row[1:], int(counts.sum()), int((counts > 0).sum())) for row in rows], arrow(counted_fields)).to_batches()
 
     def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(1 << 16, np.int64)
@@ -244,12 +244,10 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
             yield from table_of(packed_rows(keys, counts, mix(low_bytes(keys >> np.uint64(8), 2)), parts), arrow(fields)).to_batches()
 
     def value(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (table := partition_table(batches)) is None:
-            return
-        keys, counts = unpack_rows(table)
-        keys, counts = tally(keys, counts)
-        lengths = np.rint(-PRECISION * code_lengths(build_trie(keys[counts > 0], counts[counts > 0], pairs), keys)).astype(np.int64)
-        yield from table_of(packed_rows(keys, lengths, spread(keys), parts), arrow(fields)).to_batches()
+        for table in sorted_groups(batches, ["part"]):
+            keys, counts = tally(*unpack_rows(table))
+            lengths = np.rint(-PRECISION * code_lengths(build_trie(keys[counts > 0], counts[counts > 0], pairs), keys)).astype(np.int64)
+            yield from table_of(packed_rows(keys, lengths, spread(keys), parts), arrow(fields)).to_batches()
 
     def reply(asked: pa.Table, valued: pa.Table) -> pa.Table:
         known = tally(*unpack_rows(valued))
@@ -273,7 +271,7 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
 
     texts.select("text_group", "learn", "text").groupBy("text_group").applyInArrow(ask, asked_fields).write.parquet(f"{folder}/asked")
     asked = spark.read.schema(asked_fields).parquet(f"{folder}/asked")
-    asked.repartition(parts, "part").mapInArrow(add_up, counted_fields).write.parquet(f"{folder}/counts")
+    asked.repartition(parts, "part").sortWithinPartitions("part").mapInArrow(add_up, counted_fields).write.parquet(f"{folder}/counts")
     counts = spark.read.schema(counted_fields).parquet(f"{folder}/counts")
     of_bytes, of_words = counts.where(F.col("part") < parts), counts.where(F.col("part") >= parts)
     # Two bytes have 65,536 values, so this table has a fixed bound.
@@ -281,7 +279,7 @@ def score_texts(docs: DataFrame, folder: str) -> DataFrame:
     pairs = found["pair"].to_numpy(np.uint64), found["count"].to_numpy(np.int64)
     train_tokens, train_kinds = of_words.agg(F.coalesce(F.sum("total"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
 
-    valued = of_bytes.mapInArrow(by_context, fields).repartition(parts, "part").mapInArrow(value, fields)
+    valued = of_bytes.mapInArrow(by_context, fields).repartition(parts, "part").sortWithinPartitions("part").mapInArrow(value, fields)
     valued = valued.union(of_words.select("part", "n", "keys", "values"))
     replies = asked.groupBy("part").cogroup(valued.groupBy("part")).applyInArrow(reply, asked_fields)
     by_group = texts.select("text_group", "doc_id", "learn", "text").groupBy("text_group")

@@ -39,10 +39,13 @@ def shuffle_parts(df: DataFrame) -> int:
     return max(12, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
+def text_bytes(texts: DataFrame) -> int:
+    return texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+
+
 def key_parts(texts: DataFrame) -> int:
     """Parts for the keys of ``texts``: as many as the bytes of text ask for, at any session setting."""
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    return max(LEAST_PARTS, -(-size // PART_BYTES))
+    return max(LEAST_PARTS, -(-text_bytes(texts) // PART_BYTES))
 
 
 def part_of(keys: np.ndarray, parts: int) -> np.ndarray:
