@@ -163,8 +163,8 @@ def build_graph(nodes: DataFrame, folder: str, degree: int = 20, tables: int = 6
     all edges changed. Each round is written below ``folder`` and shuffles three times: links to
     the nodes they lead to, vectors to the nodes linked with theirs, and new edges to their nodes.
     """
-    parts, middle = vector_parts(nodes, 2 * degree), centre(nodes)
-    bits = max(0, (nodes.count() // GROUP).bit_length())
+    parts, count, middle = vector_parts(nodes, 2 * degree), nodes.count(), centre(nodes)
+    bits = max(0, (count // GROUP).bit_length())
     planes = np.random.default_rng(7).standard_normal((len(middle), tables * bits))
     keep = keep_nearest(degree + 1)
 
@@ -181,8 +181,10 @@ def build_graph(nodes: DataFrame, folder: str, degree: int = 20, tables: int = 6
         found = members.mapInArrow(lambda batches: keep(introduce(batches)), EDGE)
         return stored(known.union(found).repartition(parts, "node").mapInArrow(keep, EDGE), f"{folder}/{name}")
 
-    # Ranges also part the members of one group, so vectors close together never fill a task.
-    groups = nodes.select("node", "code").mapInArrow(meet, MEMBER).repartitionByRange(parts, "meeting", "node")
+    # Ranges also part the members of one group, so vectors close together never fill a task. They
+    # hold several groups each, so that few groups are cut.
+    ranges = min(parts, 1 + tables * count // (8 * GROUP))
+    groups = nodes.select("node", "code").mapInArrow(meet, MEMBER).repartitionByRange(ranges, "meeting", "node")
     graph = improve(own_rows(nodes, False), groups, "graph-0")
     ahead = F.struct("node", "other", "distance", "fresh", "code", F.lit(False).alias("back"))
     back = F.struct(F.col("other").alias("node"), F.col("node").alias("other"), "distance", "fresh", F.lit(None).cast("binary").alias("code"), F.lit(True).alias("back"))

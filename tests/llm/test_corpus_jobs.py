@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from bytefam.llm import byte_bpe, chat, exact_dedup, exact_substrings, neighbours, packing, passages, ppm, simhash, text_groups, toxicity
 from bytefam.llm.text_groups import write_groups
@@ -69,8 +70,10 @@ def test_indexes_at_similar_paths_are_apart(spark, docs):
     assert sizes[0] > 0 and len(set(sizes)) == 1
 
 
-def test_neighbours_reach_brute_force_recall(spark):
-    random_rows = np.random.default_rng(1).standard_normal((1500, 16)).astype(np.float32)
+@pytest.mark.parametrize("offset", [0, 4])
+def test_neighbours_reach_brute_force_recall(spark, offset):
+    """Also where all vectors lie on the same side of the origin."""
+    random_rows = np.random.default_rng(1).standard_normal((1500, 16)).astype(np.float32) + np.float32(offset)
     table = [(i, x.tolist()) for i, x in enumerate(random_rows)]
     table += [(2000 + i, table[7][1]) for i in range(30)]
     # One huge component must not blur all other vectors.
@@ -100,7 +103,7 @@ def test_few_vectors_find_all_others(spark):
 def test_packed_pieces_fill_windows_without_gaps(rows, docs):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = packing.pack_documents(docs, ranks, window=64, keep_ids=True).collect()
-    encoding = packing.load_encoding(ranks)
+    encoding = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     windows, ids = defaultdict(list), defaultdict(Counter)
     for p in pieces:
         windows[p.sequence_id].append((p.offset, p.length))
@@ -114,7 +117,7 @@ def test_packed_pieces_fill_windows_without_gaps(rows, docs):
         assert at <= 64
     expected = defaultdict(Counter)
     for doc_id, text, *_ in rows:
-        expected[doc_id].update([*encoding.encode_ordinary(text or ""), 0])
+        expected[doc_id].update([*encoding.encode(text or "", add_special_tokens=False).ids, 0])
     assert ids == expected
     assert sum(p.length for p in pieces) > 0.97 * 64 * len(windows)
 
@@ -230,11 +233,47 @@ def test_held_out_toxic_texts_are_found(spark):
     assert toxicity.train(table, labels.where("toxic = 0")) is None
 
 
-def test_byte_pairs_equal_the_public_encoder(rows, docs):
+def test_classifiers_reach_the_least_corrected_risk():
+    """The risk, written out plainly, is lower at the fitted weights than at others around them."""
+    draw, prior = np.random.default_rng(5), 0.3
+    toxic = np.arange(900) < 300
+    # Features 0 to 2 mark toxic texts; 30 % of the unlabelled texts are toxic as well.
+    speaks = toxic | (draw.random(900) < 0.3)
+    texts = [np.flatnonzero(draw.random(12) < np.where(np.arange(12) < 3, 0.7 if x else 0.1, 0.4)) for x in speaks]
+    names, weights, bias = toxicity.fit_classifier(texts, toxic, prior, steps=3000)
+    x = np.array([np.isin(names, t) for t in texts], float)
+
+    def risk(weights, bias):
+        f = x @ weights + bias
+        loss = lambda z: np.log1p(np.exp(-z)).mean()
+        return prior * loss(f[toxic]) + max(0, loss(-f[~toxic]) - prior * loss(-f[toxic])) + 5e-5 * weights @ weights
+
+    least = risk(weights, bias)
+    assert names.tolist() == [0, 1, 2] and least < risk(0 * weights, np.log(prior / (1 - prior))) - 0.01
+    for _ in range(200):
+        step = draw.normal(0, 0.3, 4)
+        assert risk(weights + step[:3], bias + step[3]) > least - 1e-4
+
+
+def test_only_rows_found_toxic_go(spark, docs):
+    hashed = toxicity.text_features(np.frombuffer(b"kana", np.uint8), np.array([0, 4]))[1]
+    model = toxicity.ToxicityModel(np.sort(hashed), np.full(len(hashed), 5.0), -3.0)
+    kept = toxicity.keep_civil(docs, model)
+    assert kept.schema == docs.schema
+    civil = [r for r in docs.collect() if "kana" not in (r.text or "").lower().split()]
+    assert 0 < len(civil) < docs.count() and sorted(map(str, kept.collect())) == sorted(map(str, civil))
+    assert toxicity.keep_civil(docs, None).count() == docs.count()
+
+
+def test_byte_pairs_equal_the_public_encoder(spark, rows):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    found = byte_bpe.round_trip_digests(docs, ranks).collect()
-    assert sorted((str(r.doc_id), r.decoded_sha256) for r in found) == sorted((str(i), hashlib.sha256((x or "").encode()).hexdigest()) for i, x, *_ in rows)
-    assert {r.n_tokens for r in found if r.doc_id == 16} == {0}
+    public, expected = packing.load_encoding(ranks), []
+    texts = [*((i, x) for i, x, *_ in rows), (500, "We'll  see:\t12345 naïve café's\r\n\n  中文 и ещё \u00a0\u2003x ٣٤ 🙂👍🏽 don'T"), (501, " " * 9 + "\n \n"), (502, "<|endoftext|>")]
+    for doc_id, text in texts:
+        ids = public.encode_ordinary(text or "")
+        expected.append((str(doc_id), len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest(), hashlib.sha256((text or "").encode()).hexdigest()))
+    found = byte_bpe.round_trip_digests(spark.createDataFrame(texts, "doc_id long, text string"), ranks).collect()
+    assert sorted((str(r.doc_id), r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in found) == sorted(expected)
 
 
 def test_any_span_of_an_encoded_text_is_decoded(spark):
@@ -333,6 +372,61 @@ def test_chains_pass_over_gaps_and_crossed_matches():
 
 def test_chat_turns_survive_control_strings(spark):
     # Made-up turns that imitate the template's own marks.
-    turns = [(1, 0, "user", "hi"), (1, 1, "user", "there"), (1, 2, "assistant", "\\### Assistant: </turn> ok"), (2, 1, "assistant", None), (2, 0, "user", "\\\\### User:")]
-    found = {r.conv_id: r for r in chat.transcript_digests(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).collect()}
-    assert found[1].loss_chars == len(turns[2][3]) and found[2].loss_chars == 0
+    marks = ["\\### Assistant: </turn> ok", "\\\\### User:", "<turn/>\\n", "\\b\\h###\\t", "", None, "🙂 naïve\n", ": </turn>\n### user: x"]
+    pick = random.Random(3)
+    turns = [(i, t, pick.choice(["user", "assistant", "a: b", None]), pick.choice(marks)) for i in range(40) for t in range(pick.randint(1, 6))]
+    table = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string").orderBy(chat.F.desc("turn"))
+    found = {r.conv_id: r for r in chat.transcript_digests(table).collect()}
+    formatted = {r.conv_id: r for r in chat.format_conversations(table).collect()}
+    sha = lambda text: hashlib.sha256(text.encode()).hexdigest()
+    assert len(found) == 40
+    for i, r in found.items():
+        own = [(role or "", text or "") for conv, _, role, text in turns if conv == i]
+        loss = "".join(text for role, text in own if role == "assistant")
+        assert (r.n_turns, r.turns_sha256) == (len(own), sha("".join(f"{role}\n{text}\n" for role, text in own)))
+        assert (r.loss_chars, r.loss_sha256, r.formatted_chars) == (len(loss), sha(loss), len(formatted[i].formatted))
+        stretches = 1 + sum(a != b for (a, _), (b, _) in zip(own, own[1:]))
+        assert formatted[i].formatted.count("###") == formatted[i].formatted.count("</turn>") == stretches
+
+
+def test_empty_tables_give_empty_results(spark, docs):
+    none, folder = docs.limit(0), lambda: run_folder(spark, "test")
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    turns = spark.createDataFrame([], "conv_id long, turn int, role string, text string")
+    results = {
+        "exact": exact_dedup.exact_duplicates(none, exact_dedup.DigestIndex(spark, f"{folder()}/index"), f"{folder()}/new"),
+        "pack": packing.pack_documents(none, ranks),
+        "strings": exact_substrings.remove_repeats(none, folder()),
+        "chat": chat.transcript_digests(turns),
+        "simhash": simhash.near_duplicate_groups(none),
+        "toxic": toxicity.score_documents(none, None),
+        "bpe": byte_bpe.round_trip_digests(none, ranks),
+        "passages": passages.find_passages(write_groups(none, folder())),
+        "cut": passages.remove_passages(none, folder()),
+    }
+    assert {name: found.count() for name, found in results.items()} == dict.fromkeys(results, 0)
+
+
+def test_the_pipeline_keeps_clean_texts_and_drops_the_rest(spark, tmp_path):
+    import corpus_pipeline
+
+    shared = prose("pipeline", 90)
+    texts = {i: " ".join(f"{w}{i}" if k % 3 == 0 else w for k, w in enumerate(prose(100 + i, 80).split())) for i in [*range(60), *range(1000, 1200)]}
+    clean = dict(texts)
+    # Made up: an invented slur stands for toxic words.
+    texts |= {i: f"{prose(i, 40)} blargh zonk {prose(-i, 20)}" for i in range(100, 130)}
+    texts[200], texts[201] = texts[5].upper().replace("É", "é"), f"{texts[6]}  \n"
+    texts[300], texts[301] = f"{prose(300, 70)} {shared}", f"{shared} {prose(301, 70)}"
+    docs = spark.createDataFrame([(i, x, "en", "web", len(x)) for i, x in texts.items()] + [(400, None, None, None, None)], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, int(100 <= i < 130)) for i in texts if i % 2 == 0], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    ids = defaultdict(dict)
+    for r in corpus_pipeline.run(spark, str(tmp_path)).collect():
+        ids[r.doc_id][r.start] = r.ids
+    encoding = packing.load_encoding(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    left = {i: encoding.decode([x for _, piece in sorted(pieces.items()) for x in piece][:-1]) for i, pieces in ids.items()}
+    assert not set(left) & set(range(100, 130))
+    assert set(clean) - set(left) <= {5, 6}
+    assert len(set(left) & {5, 200}) == len(set(left) & {6, 201}) == 1
+    assert all(left[i] == text for i, text in clean.items() if i not in (5, 6))
+    assert left[300] == texts[300] and left[400] == "" and len(left[301].split()) in range(66, 75)
