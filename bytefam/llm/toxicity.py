@@ -110,8 +110,9 @@ def fit_classifier(texts: list[np.ndarray], toxic: np.ndarray, prior: float, lea
 
 
 def train(docs: DataFrame, labels: DataFrame, sample: Sample | None = None) -> ToxicityModel | None:
-    """Fit classifiers from the documents whose ``labels`` row has toxic = 1, or None without any.
+    """Fit classifiers from the documents whose ``labels`` row has toxic = 1.
 
+    Returns None if there are none, or if no word tells them from other texts.
     ``docs`` has doc_id and text, ``labels`` has doc_id and toxic (1, 0 or null for unknown); both
     hold only what may be learned from. The class prior is the toxic share of the known labels.
     The sample is drawn by hash of doc_id, so it is the same in every run.
@@ -142,6 +143,8 @@ def train(docs: DataFrame, labels: DataFrame, sample: Sample | None = None) -> T
         if marks.all() or not marks.any():
             return pd.DataFrame({"feature": [], "weight": [], "is_bias": []})
         names, weights, bias = fit_classifier(list(texts["features"]), marks, min(max(prior, 1e-6), 1 - 1e-6))
+        if not len(names):  # without a telling word every text would score the class prior
+            return pd.DataFrame({"feature": [], "weight": [], "is_bias": []})
         return pd.DataFrame({"feature": np.append(names, 0), "weight": np.append(weights, bias), "is_bias": np.append(np.zeros(len(names), bool), True)})
 
     sparse = texts.mapInArrow(features, "part int, toxic boolean, features array<long>")

@@ -231,6 +231,8 @@ def test_held_out_toxic_texts_are_found(spark):
     assert len(found) == 1502 and found[9000] == found[9001] == 0
     assert np.mean([found[i] == (i % 5 == 0) for i in range(1000, 1500)]) > 0.98
     assert toxicity.train(table, labels.where("toxic = 0")) is None
+    # Half of these labels say toxic, but the texts don't differ: nothing may be rejected for that.
+    assert toxicity.train(table.where("doc_id % 5 > 0"), spark.range(1, 200).selectExpr("id AS doc_id", "int(id % 2) AS toxic")) is None
 
 
 def test_classifiers_reach_the_least_corrected_risk():
