@@ -7,7 +7,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bytefam.llm.blocks import blocks, long_column, sorted_groups
@@ -16,6 +16,8 @@ from bytefam.llm.text_groups import number_rows
 
 #: The 64 bits in four quarters, whose population counts name a tile.
 QUARTERS = [0xFFFF << shift for shift in (0, 16, 32, 48)]
+#: Fingerprints that a tile is compared with at a time, as a multiple of its own size.
+GUEST_TILES = 16
 
 
 def document_fingerprints(docs: DataFrame, words: int = 3) -> DataFrame:
@@ -81,21 +83,36 @@ def fingerprint_links(prints: DataFrame, radius: int = 2, tile: int = 4096) -> D
     share a tile (several tiles when there are over about ``tile`` of them). Two fingerprints
     within the radius have counts that differ by at most the radius in all, so each tile meets only
     its neighbours in that sense; all other tile pairs are skipped. Within a pair, the comparison
-    is exact.
+    is exact. What a tile meets comes in shares of ``GUEST_TILES`` times its size, each with a copy
+    of the tile, so no task holds more than one share however many fingerprints there are.
     """
     counts = F.array(*[F.bit_count(F.col("fingerprint").bitwiseAND(F.lit(q - (1 << 64) if q >> 63 else q))) for q in QUARTERS])
     near = [d for d in product(range(-radius, radius + 1), repeat=4) if 0 < sum(map(abs, d)) <= radius and d > (0, 0, 0, 0)]
     cell = lambda c: sum(((c[i] + 1) * F.lit(100**i) for i in range(4)), F.lit(0)).cast("long")
     own = prints.select("node", "fingerprint", cell(counts).alias("cell"))
-    sizes = own.groupBy("cell").agg(F.ceil(F.count("*") / tile).cast("int").alias("tiles"))
     steps = F.array(*[F.lit(sum(x * 100**i for i, x in enumerate(d))).cast("long") for d in near])
-    home = own.join(sizes, "cell").select("cell", F.pmod(F.xxhash64("fingerprint"), "tiles").cast("int").alias("tile"), F.lit(True).alias("home"), "node", "fingerprint")
-    own_tiles = own.join(sizes.where("tiles > 1"), "cell").select("cell", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), F.lit(False).alias("home"), "node", "fingerprint")
-    visits = own.select(F.explode(F.transform(steps, lambda s: F.col("cell") + s)).alias("cell"), "node", "fingerprint").join(sizes, "cell")
-    visits = visits.select("cell", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), F.lit(False).alias("home"), "node", "fingerprint")
+    neighbours = F.explode(F.transform(steps, lambda s: F.col("cell") + s)).alias("cell")
+    sizes = own.groupBy("cell").agg(F.count("*").alias("size"))
+    guests = sizes.select(neighbours, "size").groupBy("cell").agg(F.sum("size").alias("guests"))
+    tiles, own_guests = F.ceil(F.col("size") / tile), F.when(F.col("size") > tile, F.col("size")).otherwise(0)
+    shares = F.greatest(F.lit(1), F.ceil((F.coalesce("guests", F.lit(0)) + own_guests) / (tile * GUEST_TILES)))
+    # Four counts of 0 to 16 name at most 17**4 cells, so this table has a fixed bound.
+    cells = F.broadcast(sizes.join(guests, "cell", "left").select("cell", tiles.cast("int").alias("tiles"), shares.cast("int").alias("shares")).checkpoint())
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    def dealt(count: str) -> Column:
+        return F.pmod(F.xxhash64("fingerprint"), count).cast("int")
+
+    home = own.join(cells, "cell").select("cell", dealt("tiles").alias("tile"), each("shares").alias("share"), F.lit(True).alias("home"), "node", "fingerprint")
+    # Members of a cut cell visit its tiles as those of neighbouring cells do.
+    crowded, moved = own.join(cells.where("tiles > 1"), "cell"), own.select(neighbours, "node", "fingerprint").join(cells, "cell")
+    visits = crowded.unionByName(moved)
+    visits = visits.select("cell", each("tiles").alias("tile"), dealt("shares").alias("share"), F.lit(False).alias("home"), "node", "fingerprint")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in sorted_groups(batches, ["cell", "tile"]):
+        for group in sorted_groups(batches, ["cell", "tile", "share"]):
             at_home = group["home"].to_numpy(zero_copy_only=False)
             if not at_home.any():
                 continue
@@ -105,8 +122,8 @@ def fingerprint_links(prints: DataFrame, radius: int = 2, tile: int = 4096) -> D
                 a, b = np.array(tree).T
                 yield pa.record_batch([pa.array(nodes[a]), pa.array(nodes[b])], names=["a", "b"])
 
-    together = home.union(own_tiles).union(visits)
-    return together.repartition("cell", "tile").sortWithinPartitions("cell", "tile").mapInArrow(compare, "a long, b long")
+    keys = ["cell", "tile", "share"]
+    return home.union(visits).repartition(*keys).sortWithinPartitions(*keys).mapInArrow(compare, "a long, b long")
 
 
 def near_duplicate_groups(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFrame:

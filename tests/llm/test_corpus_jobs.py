@@ -214,6 +214,32 @@ def test_fingerprint_groups_equal_all_pairs(rows, docs):
     assert sorted((r.doc_id, r.fingerprint, r.component_id) for r in found) == sorted((i, f"{f:016x}", group[f]) for i, f in known)
 
 
+@pytest.mark.parametrize(("tile", "guests"), [(4096, 16), (8, 1), (5, 3)])
+def test_fingerprint_links_connect_the_same_in_small_tiles(spark, monkeypatch, tile, guests):
+    """Crowded cells are cut into many tiles and shares, and every link still counts."""
+    monkeypatch.setattr(simhash, "GUEST_TILES", guests)
+    draw = random.Random(3)
+    prints = {0, (1 << 64) - 1}
+    for _ in range(12):
+        start = draw.getrandbits(64)
+        prints |= {start ^ (1 << draw.randrange(64)) ^ (1 << draw.randrange(64)) for _ in range(12)} | {start}
+    # Far apart from each other, with the same counts in all quarters.
+    prints |= {sum(0x00FF << (16 * q + draw.randrange(9)) for q in range(4)) for _ in range(60)}
+    known = sorted(prints)
+    signed = [(i, x - (1 << 64) if x >> 63 else x) for i, x in enumerate(known)]
+    links = simhash.fingerprint_links(spark.createDataFrame(signed, "node long, fingerprint long"), tile=tile).collect()
+
+    def classes(pairs):
+        group = list(range(len(known)))
+        for a, b in pairs:
+            group = [group[a] if g == group[b] else g for g in group]
+        return {frozenset(i for i, g in enumerate(group) if g == name) for name in group}
+
+    near = [(a, b) for b in range(len(known)) for a in range(b) if (known[a] ^ known[b]).bit_count() <= 2]
+    assert all((known[r.a] ^ known[r.b]).bit_count() <= 2 for r in links)
+    assert classes((r.a, r.b) for r in links) == classes(near)
+
+
 def test_one_row_of_each_near_group_stays(spark, docs):
     kept = simhash.keep_one_of_each(docs, run_folder(spark, "test"))
     assert kept.columns == docs.columns
