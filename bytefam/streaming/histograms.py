@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 from bytefam.functions.tokens import byte_value, dense_counts, is_byte_token, pieces, strip_cr, token_of
 from bytefam.operators.histogram import byte_histogram
 from bytefam.session import run_folder
-from bytefam.sources.dumps import TRAIN, distinct_lines, folder_files
+from bytefam.sources.dumps import TRAIN, folder_files, folder_lines
 
 
 def table_stream(spark: SparkSession, root: str, name: str,
@@ -56,7 +56,7 @@ def start_histogram_stream(listings: DataFrame, lines: DataFrame, out_dir: str,
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         files = folder_files(batch, folder).select("id", "path")
         batch_lines = lines.join(files.select("path").distinct(), "path", "left_semi")
-        hist = byte_histogram(files, distinct_lines(batch_lines, folder))
+        hist = byte_histogram(files, folder_lines(batch_lines, folder), copies=True)
         hist.write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
 
     writer = listings.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

@@ -23,7 +23,7 @@ from bytefam.operators.forest import stable_layout
 from bytefam.operators.histogram import byte_histogram
 from bytefam.plans.jobs import feature_vectors
 from bytefam.plans.pipelines import NORMALIZER, pipeline_for
-from bytefam.sources.dumps import TRAIN, distinct_lines, folder_files
+from bytefam.sources.dumps import TRAIN, folder_files, folder_lines
 
 
 def start_file_stream(listings: DataFrame, lines: DataFrame, describe: Callable[[DataFrame], DataFrame], out_dir: str,
@@ -33,7 +33,7 @@ def start_file_stream(listings: DataFrame, lines: DataFrame, describe: Callable[
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         files = folder_files(batch, folder)
         own = lines.where(F.col("path").startswith(f"{folder}/")).join(files.select("path").distinct(), "path", "left_semi")
-        counted = byte_histogram(files, distinct_lines(own, folder)).join(files.select("id", "modified_at"), "id")
+        counted = byte_histogram(files, folder_lines(own, folder), copies=True).join(files.select("id", "modified_at"), "id")
         describe(counted).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}")
 
     writer = listings.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

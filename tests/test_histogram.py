@@ -106,3 +106,37 @@ def test_entropy_matches_python(spark):
         assert got[sid].n_bytes == total
         assert (got[sid].entropy is None and want is None) or abs(got[sid].entropy - want) < 1e-9
     assert got["empty"].entropy is None and got["BIGone"].entropy > 7.5
+
+
+def test_batches_of_lines_follow_the_token_rule():
+    import random
+
+    import pyarrow as pa
+
+    from bytefam.functions.batches import UNREADABLE_VALUE, line_values
+
+    # Made-up lines, many of them malformed.
+    rnd = random.Random(3)
+    lines = ["".join(rnd.choice("A09F  ?\rgaé") for _ in range(rnd.randrange(14))) for _ in range(5000)] + [None, "", "A", "B", "AB\r", "AB\r\r"]
+    values, bounds = line_values(pa.array(lines)[2:])
+    for k, line in enumerate(lines[2:]):
+        text = (line or "").removesuffix("\r")
+        want = [UNREADABLE_VALUE if t == "??" else int(t, 16) for t in text.split(" ") if t == "??" or len(t) == 2 and set(t) <= set("0123456789ABCDEF")]
+        assert values[bounds[k] : bounds[k + 1]].tolist() == want
+
+
+def test_copies_count_once_and_a_file_stays_in_few_tasks(spark):
+    from pyspark.sql import functions as F
+
+    from bytefam.operators.histogram import file_counts
+    from bytefam.sources.dumps import lines_in_blocks
+
+    # Made-up dump lines: 40 files, each line delivered twice, one file over several blocks.
+    rows = [(f"train/{i}.bytes", k, f"00000000 {i:02X} FF ??") for i in range(40) for k in range(50)]
+    rows += [("train/0.bytes", 5000 * k, "00000000 AA") for k in range(1, 4)]
+    lines = spark.createDataFrame(rows * 2, "path string, line_no bigint, line string")
+    found = {r.path: r.counts for r in file_counts(lines, copies=True).collect()}
+    assert len(found) == 40 and all(c[255] == 50 and c[i] == 50 for i, c in ((i, found[f"train/{i}.bytes"]) for i in range(40)))
+    assert found["train/0.bytes"][0xAA] == 3
+    tasks = lines_in_blocks(lines).select("path", F.spark_partition_id().alias("task")).distinct().groupBy("path").agg(F.count("task").alias("n"))
+    assert tasks.where("path <> 'train/0.bytes'").agg(F.max("n")).first()[0] == 1
