@@ -89,3 +89,16 @@ def test_layout_depends_on_rows_alone():
 def test_unknown_transformer_fails_before_reading(spark, scratch):
     with pytest.raises(ValueError, match="Nonesuch"):
         queries.classify_features(spark, f"{scratch}/missing", "Nonesuch")
+
+
+def test_fits_leave_rows_that_the_caller_keeps_in_memory(spark):
+    from pyspark import StorageLevel
+
+    from bytefam.operators.vectors import to_labeled_vectors
+    from bytefam.plans.jobs import classify
+
+    rows = spark.createDataFrame([(str(i), i % 2, [i % 2, 1]) for i in range(60)], "id string, label int, counts array<int>")
+    vectors = to_labeled_vectors(rows).persist()
+    assert classify(vectors, num_trees=3).score.first().accuracy == 1
+    assert vectors.storageLevel != StorageLevel.NONE
+    vectors.unpersist()
