@@ -14,6 +14,10 @@ FOREST_DEFAULTS = dict(numTrees=500, seed=42, maxDepth=5, maxBins=32, impurity="
                        minInstancesPerNode=1, minInfoGain=0.0)
 
 
+#: Partitions of a training set up to which more of them shorten a fit, and rows in each of a very large one.
+FEW_PARTITIONS, PARTITION_ROWS = 8, 50_000
+
+
 def forest(label_col: str = "label", features_col: str = "features", num_trees: int = 500,
            seed: int = 42, **params) -> RandomForestClassifier:
     """A multiclass forest; labels must be whole numbers from 0."""
@@ -28,11 +32,12 @@ def forest(label_col: str = "label", features_col: str = "features", num_trees:
 def layout_partitions(n_rows: int) -> int:
     """Partitions for a training set of ``n_rows``, the same on every cluster.
 
-    MLlib draws its bootstrap per partition, so the count may depend on nothing but the data. It
-    grows with the square root of the rows: each row feeds every tree's statistics, so small sets
-    are worth spreading, but every partition also sends full split statistics for each tree level.
+    MLlib draws its bootstrap per partition, so the count may depend on nothing but the data. Small
+    sets are worth spreading, since each row feeds every tree's statistics. But every partition also
+    sends full split statistics for each tree level, so there are few, and more only in proportion
+    to the rows of a very large set.
     """
-    return max(1, math.isqrt(n_rows) // 3)
+    return max(1, min(FEW_PARTITIONS, math.isqrt(n_rows) // 3), n_rows // PARTITION_ROWS)
 
 
 def stable_layout(df: DataFrame, partitions: int | None = None, id_col: str = "id") -> DataFrame:

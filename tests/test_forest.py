@@ -83,7 +83,7 @@ def test_feature_importances_sum_to_one(spark, data_root):
 
 
 def test_layout_depends_on_rows_alone():
-    assert [layout_partitions(n) for n in (0, 1, 433, 1_000_000)] == [1, 1, 6, 333]
+    assert [layout_partitions(n) for n in (0, 1, 433, 1_000_000)] == [1, 1, 6, 20]
 
 
 def test_unknown_transformer_fails_before_reading(spark, scratch):
