@@ -140,3 +140,11 @@ def test_copies_count_once_and_a_file_stays_in_few_tasks(spark):
     assert found["train/0.bytes"][0xAA] == 3
     tasks = lines_in_blocks(lines).select("path", F.spark_partition_id().alias("task")).distinct().groupBy("path").agg(F.count("task").alias("n"))
     assert tasks.where("path <> 'train/0.bytes'").agg(F.max("n")).first()[0] == 1
+
+
+def test_more_lines_give_more_tasks_not_larger_ones(spark, monkeypatch):
+    from bytefam.sources import dumps
+
+    monkeypatch.setattr(dumps, "TASK_LINES", 100)
+    lines = spark.range(5000).selectExpr("concat('train/', id % 500, '.bytes') AS path", "id AS line_no", "'00' AS line")
+    assert dumps.lines_in_blocks(lines).rdd.getNumPartitions() == 50
