@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from bytefam.operators import histogram as H
 from bytefam.operators import reports as R
 from bytefam.operators import transforms as TF
-from bytefam.operators.bigrams import byte_pair_counts, pair_gains
+from bytefam.operators.bigrams import byte_pair_counts, file_pair_gains
 from bytefam.operators.forest import (
     confusion_matrix as confusion, majority_baseline as majority, per_class_recall as recall,
     stable_layout,
@@ -110,7 +110,7 @@ def map_dump_regions(spark: SparkSession, root: str) -> DataFrame:
 def rank_byte_bigrams(spark: SparkSession, root: str) -> DataFrame:
     """``pair, n_rows, gain``: how much each byte pair's presence tells about a train sample's family."""
     c = Corpus(spark, root)
-    return pair_gains(*jobs.listed_pair_counts(c.manifest_lines, c.dump_files, c.dump_lines))
+    return file_pair_gains(*jobs.listed_file_pairs(c.manifest_lines, c.dump_files, c.dump_lines))
 
 
 def classify_byte_bigrams(spark: SparkSession, root: str) -> DataFrame:
