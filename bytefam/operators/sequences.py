@@ -8,15 +8,22 @@ spread over many tasks, and only a few bytes of each block meet the file's other
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bytefam.functions.batches import UNREADABLE_VALUE, block_values, some_rows
 from bytefam.functions.tokens import is_byte_token, is_unreadable, pieces, strip_cr
+from bytefam.session import ensure_checkpoint_dir
+from bytefam.sources.dumps import lines_in_blocks
 
 #: Line numbers in a block.
 BLOCK_LINES = 256
+#: Line numbers in a block whose values are counted as numbers.
+LARGE_BLOCK_LINES = 65_536
 #: Characters for each position of a sequence.
 WIDTH = 3
 
@@ -102,38 +109,94 @@ def entropy_of(counts: Column) -> Column:
     return F.when(F.size(counts) > 0, F.greatest(F.lit(0.0), F.log2(total) - terms / total))
 
 
-def map_regions(lines: DataFrame, size: int = 256, packed_bits: float = 6.8, block_lines: int = BLOCK_LINES) -> DataFrame:
+_VALUES = pa.schema([("path", pa.string()), ("block", pa.int64()), ("size", pa.int64()), ("data", pa.binary())])
+_RUN = pa.schema([("path", pa.string()), ("cell", pa.int64()), ("kind", pa.string()), ("counts", pa.binary())])
+_REGION = pa.schema([("path", pa.string()), ("cell", pa.int64()), ("kind", pa.string()), ("counts", pa.list_(pa.int64()))])
+
+
+def _values_of_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return some_rows(((path, block, len(v), v.astype(np.int16).tobytes()) for path, block, v in block_values(batches)), _VALUES)
+
+
+def kinds_of(counts: np.ndarray, packed_bits: float) -> np.ndarray:
+    """The kind of each cell from a row with the counts of its 256 byte values and of ``??``."""
+    n = counts[:, :UNREADABLE_VALUE].astype(float)
+    readable = n.sum(axis=1)
+    terms = (n * np.log2(np.maximum(n, 1))).sum(axis=1)
+    bits = np.log2(np.maximum(readable, 1)) - terms / np.maximum(readable, 1)
+    packed = (readable > 0) & (bits >= packed_bits)
+    return np.where(2 * counts[:, UNREADABLE_VALUE] > counts.sum(axis=1), "unreadable", np.where(packed, "packed", "plain"))
+
+
+def map_regions(lines: DataFrame, size: int = 256, packed_bits: float = 6.8, block_lines: int = LARGE_BLOCK_LINES) -> DataFrame:
     """``path, start, length, kind, entropy``: each file as plain, packed and unreadable regions.
 
     A file's sequence is cut into cells of ``size`` positions; a shorter rest joins the cell before
     it. A cell is unreadable if more than half of it is ``??``, else packed if its readable bytes
     have an entropy of at least ``packed_bits``, else plain. Neighbouring cells of one kind form a
-    region; ``entropy`` is that of all its readable bytes, null without any.
+    region; ``entropy`` is that of all its readable bytes, null without any. Each block is mapped by
+    itself; only the counts of its runs of cells meet the file's other blocks.
     """
-    blocks = sequence_blocks(lines, 1, block_lines).select("path", "start", "text")
-    lengths = blocks.groupBy("path").agg(F.max(F.col("start") + F.length("text") / WIDTH).cast("bigint").alias("positions"))
-    placed = blocks.join(lengths, "path")
-    # Cut each block's text at cell borders; parts of one cell from several blocks meet in the counts below.
-    end = F.col("start") + (F.length("text") / WIDTH).cast("bigint")
-    last = F.greatest(F.floor(F.col("positions") / size) - 1, F.lit(0))
-    cells = F.sequence(F.floor(F.col("start") / size), F.floor((end - 1) / size))
-    part = F.explode(F.transform(cells, lambda c: F.struct(
-        F.least(c, last).alias("cell"),
-        F.substring("text", (F.greatest(c * size - F.col("start"), F.lit(0)) * WIDTH + 1).cast("int"),
-                    ((F.least((c + 1) * size, end) - F.greatest(c * size, F.col("start"))) * WIDTH).cast("int")).alias("text"))))
-    tokens = placed.select("path", "positions", part.alias("part")).select(
-        "path", "positions", "part.cell", F.explode(F.split(F.substring("part.text", 2, 1 << 30), " ")).alias("token"))
-    counts = tokens.groupBy("path", "positions", "cell", "token").agg(F.count(F.lit(1)).alias("n"))
-    readable = F.col("token") != "??"
-    each = counts.groupBy("path", "positions", "cell").agg(
-        F.sum("n").alias("length"), F.coalesce(F.sum(F.when(~readable, F.col("n"))), F.lit(0)).alias("unreadable"),
-        F.collect_list(F.when(readable, F.struct("token", "n"))).alias("counts"))
-    kind = F.when(2 * F.col("unreadable") > F.col("length"), "unreadable").when(entropy_of(F.col("counts.n")) >= packed_bits, "packed").otherwise("plain")
-    in_file = Window.partitionBy("path").orderBy("cell")
-    kinds = each.withColumn("kind", kind)
-    new = F.when(F.lag("kind").over(in_file) == F.col("kind"), 0).otherwise(1)
-    regions = kinds.withColumn("new", new).withColumn("region", F.sum("new").over(in_file.rowsBetween(Window.unboundedPreceding, 0)))
-    shape = regions.groupBy("path", "region", "kind").agg((F.min("cell") * size).alias("start"), F.sum("length").alias("length"))
-    bytes_of = regions.select("path", "region", F.explode("counts").alias("count")).groupBy("path", "region", "count.token").agg(F.sum("count.n").alias("n"))
-    entropies = bytes_of.groupBy("path", "region").agg(F.sort_array(F.collect_list("n")).alias("counts")).select("path", "region", entropy_of(F.col("counts")).alias("entropy"))
-    return shape.join(entropies, ["path", "region"], "left").select("path", "start", "length", "kind", "entropy")
+    width = UNREADABLE_VALUE + 1
+
+    def map_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Runs of whole cells of one kind, and cells that go on in another block, without a kind."""
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                for path, start, positions, data in zip(*batch.columns, strict=True):
+                    path, start, positions, values = path.as_py(), start.as_py(), positions.as_py(), np.frombuffer(data.as_buffer(), np.int16)
+                    last, end = max(positions // size - 1, 0), start + len(values)
+                    cell = np.minimum(np.arange(start, end) // size, last)
+                    low, n = int(cell[0]), int(cell[-1] - cell[0]) + 1
+                    counts = np.bincount((cell - low) * width + values, minlength=n * width).reshape(n, width)
+                    kind, whole = kinds_of(counts, packed_bits), np.ones(n, bool)
+                    whole[0] = start == low * size
+                    whole[-1] &= end == (positions if low + n - 1 == last else (low + n) * size)
+                    new = np.flatnonzero(np.append(True, (kind[1:] != kind[:-1]) | ~whole[1:] | ~whole[:-1]))
+                    for k, run in zip(new.tolist(), np.add.reduceat(counts, new, axis=0), strict=True):
+                        yield path, low + k, str(kind[k]) if whole[k] else None, run.tobytes()
+
+        return some_rows(rows(), _RUN)
+
+    def join_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Regions from the runs of each file in order; parts of one cell are added up first."""
+        def whole() -> Iterator[tuple]:
+            part = None
+            for batch in batches:
+                for path, cell, kind, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                    counts = np.frombuffer(data, np.int64)
+                    if part and kind is None and part[:2] == (path, cell):
+                        part = path, cell, part[2] + counts
+                        continue
+                    if part:
+                        yield *part[:2], str(kinds_of(part[2][None], packed_bits)[0]), part[2]
+                    part = (path, cell, counts) if kind is None else None
+                    if kind is not None:
+                        yield path, cell, kind, counts
+            if part:
+                yield *part[:2], str(kinds_of(part[2][None], packed_bits)[0]), part[2]
+
+        def rows() -> Iterator[tuple]:
+            region = None
+            for path, cell, kind, counts in whole():
+                if region and region[0] == path and region[2] == kind:
+                    region = *region[:3], region[3] + counts
+                    continue
+                if region:
+                    yield region
+                region = path, cell, kind, counts
+            if region:
+                yield region
+
+        return some_rows(rows(), _REGION)
+
+    ensure_checkpoint_dir(lines.sparkSession)
+    blocks = lines_in_blocks(lines, block_lines).mapInArrow(_values_of_blocks, "path string, block long, size long, data binary").checkpoint()
+    in_file = Window.partitionBy("path")
+    before = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    places = blocks.select("path", "block", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("start"), F.sum("size").over(in_file).alias("positions"))
+    runs = blocks.join(places, ["path", "block"]).select("path", "start", "positions", "data").mapInArrow(map_blocks, "path string, cell long, kind string, counts binary")
+    regions = runs.repartition("path").sortWithinPartitions("path", "cell").mapInArrow(join_runs, "path string, cell long, kind string, counts array<bigint>")
+    readable = F.sort_array(F.filter(F.slice("counts", 1, UNREADABLE_VALUE), lambda n: n > 0))
+    length = F.aggregate("counts", F.lit(0).cast("bigint"), lambda a, n: a + n)
+    return regions.select("path", (F.col("cell") * size).alias("start"), length.alias("length"), "kind", entropy_of(readable).alias("entropy"))
