@@ -1,31 +1,147 @@
 """Four-byte sequences of dump files: nearly equal files, and signatures that tell a family from all others.
 
 A file's content is the set of its distinct sequences of four adjacent readable bytes, also across
-line ends. The sets stay tables of (file, sequence) rows, so a very large file is no large value.
+line ends. A sequence is held as one number. The set of a file is cut into slices by the hash of the
+sequences, so a very large file is no large value.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bytefam.operators.sequences import WIDTH, sequence_blocks
+from bytefam.functions.batches import UNREADABLE_VALUE, block_values, some_rows
 from bytefam.session import ensure_checkpoint_dir
+from bytefam.sources.dumps import lines_in_blocks
 
 SIZE = 4
+#: Line numbers in a block.
+BLOCK_LINES = 65_536
+#: Slices of a file's set.
+SLICES = 16
+#: Sequences that a task holds before it deals them out, and that are compared at once.
+HELD, COMPARED = 1 << 22, 1 << 22
 #: Bands of least hashes, and hashes in each: files with 80 % in common miss all bands in 1 of 190 cases.
 BANDS, ROWS = 10, 4
 
+_BLOCK = pa.schema([("path", pa.string()), ("block", pa.int64()), ("head", pa.binary()), ("tail", pa.binary()), ("grams", pa.binary())])
+_SET = pa.schema([("path", pa.string()), ("grams", pa.binary())])
+_SLICE = pa.schema([("path", pa.string()), ("slice", pa.int32()), ("grams", pa.binary())])
+_SKETCH = pa.schema([*_SLICE, ("n", pa.int64()), ("one", pa.int64()), ("two", pa.int64()), ("least", pa.list_(pa.int64()))])
+_DEALT = pa.schema([("slice", pa.int32()), ("grams", pa.binary()), ("files", pa.binary()), ("labels", pa.binary())])
+
+
+def grams_of(values: np.ndarray) -> np.ndarray:
+    """The distinct sequences of four readable bytes in a run of values, as numbers in order."""
+    if len(values) < SIZE:
+        return np.empty(0, np.uint32)
+    n = len(values) - SIZE + 1
+    v, readable = values.astype(np.uint32), values != UNREADABLE_VALUE
+    gram, whole = np.zeros(n, np.uint32), np.ones(n, bool)
+    for k in range(SIZE):
+        gram = (gram << np.uint32(8)) | (v[k : k + n] & np.uint32(255))
+        whole &= readable[k : k + n]
+    return np.unique(gram[whole])
+
+
+def hashed(grams: np.ndarray, seed: int = 0) -> np.ndarray:
+    """Well mixed 64-bit hashes of sequences."""
+    x = (grams.astype(np.uint64) + np.uint64(seed + 1)) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def cut(grams: np.ndarray, slices: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Numbers and places of the slices that hold any of ``grams``, the places in order."""
+    own = (hashed(grams) % np.uint64(slices)).astype(np.uint16)
+    order = np.argsort(own, kind="stable")
+    ends = np.cumsum(np.bincount(own, minlength=slices))
+    for k in np.flatnonzero(np.diff(ends, prepend=0)).tolist():
+        yield k, order[ends[k - 1] if k else 0 : ends[k]]
+
+
+def _block_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edge = SIZE - 1
+    return some_rows(((path, block, v[:edge].astype(np.int16).tobytes(), v[-edge:].astype(np.int16).tobytes(), grams_of(v).tobytes())
+                      for path, block, v in block_values(batches)), _BLOCK)
+
+
+def _grams_between(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sequences that cross from one block to the next, from the ends of a file's blocks in order."""
+    def rows() -> Iterator[tuple]:
+        own, before = None, np.empty(0, np.int16)
+        for batch in batches:
+            for path, _, head, tail in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                head, tail = np.frombuffer(head, np.int16), np.frombuffer(tail, np.int16)
+                if path == own:
+                    found = grams_of(np.append(before, head))
+                    if len(found):
+                        yield path, found.tobytes()
+                # A very short block leaves some of the blocks before it in reach.
+                before = np.append(before, tail)[1 - SIZE :] if path == own else tail
+                own = path
+
+    return some_rows(rows(), _SET)
+
+
+def gram_sets(lines: DataFrame) -> DataFrame:
+    """``path, grams``: the distinct sequences of each file, in one or more rows that may overlap."""
+    ensure_checkpoint_dir(lines.sparkSession)
+    blocks = lines_in_blocks(lines, BLOCK_LINES).mapInArrow(_block_grams, "path string, block long, head binary, tail binary, grams binary").checkpoint()
+    ends = blocks.select("path", "block", "head", "tail").repartition("path").sortWithinPartitions("path", "block")
+    return blocks.select("path", "grams").where(F.length("grams") > 0).union(ends.mapInArrow(_grams_between, "path string, grams binary"))
+
+
+def gram_text(gram: F.Column) -> F.Column:
+    """Eight hex digits of a sequence's number."""
+    return F.lpad(F.hex(gram), 2 * SIZE, "0")
+
+
+def byte_grams(lines: DataFrame) -> DataFrame:
+    """``path, gram``: the distinct sequences of four readable bytes of each file, as hex digits."""
+    def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = ((path, np.frombuffer(grams, np.uint32).astype(np.int64)) for batch in batches for path, grams in zip(*(c.to_pylist() for c in batch.columns), strict=True))
+        return some_rows(rows, pa.schema([("path", pa.string()), ("grams", pa.list_(pa.int64()))]))
+
+    return gram_sets(lines).mapInArrow(single, "path string, grams array<bigint>").select("path", F.explode("grams").alias("gram")).distinct().select("path", gram_text(F.col("gram")).alias("gram"))
+
+
+def _cut_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            for path, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                grams = np.frombuffer(data, np.uint32)
+                for k, at in cut(grams, SLICES):
+                    yield path, k, grams[at].tobytes()
+
+    return some_rows(rows(), _SLICE)
+
+
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each slice with its size, two hashes of its whole content and the least of each of many hashes."""
+    factors = hashed(np.arange(BANDS * ROWS, dtype=np.uint32), 7) | np.uint64(1)
+
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            for path, k, parts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                grams = np.frombuffer(parts[0], np.uint32) if len(parts) == 1 else np.unique(np.concatenate([np.frombuffer(p, np.uint32) for p in parts]))
+                one, two = hashed(grams, 1), hashed(grams, 2)
+                least = np.array([(one * f).min() for f in factors]).view(np.int64)
+                yield path, k, grams.tobytes(), len(grams), int(np.bitwise_xor.reduce(one).view(np.int64)), int(np.bitwise_xor.reduce(two).view(np.int64)), least
+
+    return some_rows(rows(), _SKETCH)
+
 
-def byte_grams(lines: DataFrame, size: int = SIZE) -> DataFrame:
-    """``path, gram``: the distinct sequences of ``size`` readable bytes of each file, as hex digits."""
-    blocks = sequence_blocks(lines, size - 1)
-    text = F.concat("text", "after")
-    starts = F.sequence(F.lit(0), (F.length("text") / WIDTH - 1).cast("int"))
-    grams = F.transform(starts, lambda i: F.substring(text, i * WIDTH + 1, F.lit(size * WIDTH)))
-    whole = F.filter(grams, lambda g: (F.length(g) == size * WIDTH) & ~F.contains(g, F.lit("?")))
-    # Most repeats are gone before anything is shuffled.
-    return blocks.select("path", F.explode(F.array_distinct(whole)).alias("gram")).select("path", F.replace("gram", F.lit(" "), F.lit("")).alias("gram")).distinct()
+def _common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        *keys, a, b = batch.columns
+        n = [len(np.intersect1d(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32), assume_unique=True)) for x, y in zip(a.to_pylist(), b.to_pylist(), strict=True)]
+        yield pa.RecordBatch.from_arrays([*keys, pa.array(n, pa.int64())], names=["lead_a", "lead_b", "n_a", "n_b", "common"])
 
 
 def near_copies(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -36,12 +152,12 @@ def near_copies(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     among files that agree in a band of least hashes; at a similarity of 0.8, 1 of 190 is missed.
     """
     ensure_checkpoint_dir(lines.sparkSession)
-    sets = byte_grams(lines).checkpoint()
-    hashes = [F.min(F.xxhash64("gram", F.lit(i))).alias(f"h{i}") for i in range(BANDS * ROWS)]
-    content = [F.bit_xor(F.xxhash64("gram", F.lit(-1))).alias("xor"), F.sum(F.xxhash64("gram", F.lit(-2)).cast("decimal(38,0)")).alias("sum")]
-    files = sets.groupBy("path").agg(F.count(F.lit(1)).alias("n"), *content, *hashes)
+    parts = gram_sets(lines).mapInArrow(_cut_sets, "path string, slice int, grams binary").groupBy("path", "slice").agg(F.collect_list("grams").alias("parts"))
+    sets = parts.mapInArrow(_sketch, "path string, slice int, grams binary, n bigint, one bigint, two bigint, least array<bigint>").checkpoint()
+    hashes = [F.min(F.col("least")[i]).alias(f"h{i}") for i in range(BANDS * ROWS)]
+    files = sets.groupBy("path").agg(F.sum("n").alias("n"), F.bit_xor("one").alias("one"), F.bit_xor("two").alias("two"), *hashes)
     bands = F.array(*[F.xxhash64(F.lit(b), *[f"h{i}" for i in range(b * ROWS, (b + 1) * ROWS)]) for b in range(BANDS)])
-    files = files.select("path", "n", F.struct("n", "xor", "sum").alias("content"), bands.alias("bands")).checkpoint()
+    files = files.select("path", "n", F.struct("n", "one", "two").alias("content"), bands.alias("bands")).checkpoint()
     classes = files.groupBy("content").agg(F.min("path").alias("lead"), F.min("n").alias("n"), F.any_value("bands").alias("bands")).checkpoint()
 
     banded = classes.select("lead", "n", F.explode("bands").alias("band"))
@@ -49,8 +165,9 @@ def near_copies(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     # Sets too different in size can't be alike.
     possible = F.expr("lead_a < lead_b") & (F.least("n_a", "n_b") >= similarity * F.greatest("n_a", "n_b"))
     pairs = one.join(two, "band").where(possible).select("lead_a", "lead_b", "n_a", "n_b").distinct()
-    first = pairs.join(sets.select(F.col("path").alias("lead_a"), "gram"), "lead_a")
-    common = first.join(sets.select(F.col("path").alias("lead_b"), "gram"), ["lead_b", "gram"]).groupBy("lead_a", "lead_b", "n_a", "n_b").agg(F.count(F.lit(1)).alias("common"))
+    first = pairs.join(sets.select(F.col("path").alias("lead_a"), "slice", F.col("grams").alias("a")), "lead_a")
+    both = first.join(sets.select(F.col("path").alias("lead_b"), "slice", F.col("grams").alias("b")), ["lead_b", "slice"]).select("lead_a", "lead_b", "n_a", "n_b", "a", "b")
+    common = both.mapInArrow(_common, "lead_a string, lead_b string, n_a bigint, n_b bigint, common bigint").groupBy("lead_a", "lead_b", "n_a", "n_b").agg(F.sum("common").alias("common"))
     alike = common.select("lead_a", "lead_b", (F.col("common") / (F.col("n_a") + F.col("n_b") - F.col("common"))).alias("similarity")).where(F.col("similarity") >= similarity)
 
     every = alike.union(classes.select("lead", "lead", F.lit(1.0)))
