@@ -177,6 +177,81 @@ def near_copies(lines: DataFrame, similarity: float = 0.8) -> DataFrame:
     return found.where(within).select(F.least("a", "b").alias("path_a"), F.greatest("a", "b").alias("path_b"), "similarity")
 
 
+def signature_candidates(rows: DataFrame, sets: DataFrame, others_share: float = 0.01, least_files: int = 2, least_share: float = 0.05) -> DataFrame:
+    """``id, gram``: all files that hold a sequence which may be a signature of some family.
+
+    ``rows`` has id and label, ``sets`` id and grams as in :func:`gram_sets`. The limits are those of
+    :func:`family_signatures`. Sequences are dealt out by their hash, so each is judged once, with
+    all files that hold it; only the sizes of the families reach the driver.
+    """
+    spark = rows.sparkSession
+    ensure_checkpoint_dir(spark)
+    rows = rows.select("id", "label").distinct()
+    sizes = {r.label: r.size for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("size")).where(F.col("size") >= least_files).collect()}
+    number = {label: k for k, label in enumerate(sizes)}
+    files = rows.groupBy("id").agg(F.collect_list("label").alias("labels")).withColumn("file", F.monotonically_increasing_id()).checkpoint()
+    n_files, size = files.count(), np.array([*sizes.values(), 0])
+    needed, most = np.maximum(least_files, size * least_share), others_share * (n_files - size)
+    owned = sets.join(files, "id").select("file", "labels", "grams").withColumn("n", F.length("grams") / SIZE).checkpoint()
+    slices = max(spark.sparkContext.defaultParallelism, int(owned.agg(F.sum("n")).first()[0] or 0) // COMPARED)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def send(held: list[tuple]) -> Iterator[tuple]:
+            grams, sizes = np.concatenate([g for g, *_ in held]), [len(g) for g, *_ in held]
+            file, label = (np.repeat(np.array([h[k] for h in held], t), sizes) for k, t in ((1, np.int64), (2, np.int32)))
+            for k, at in cut(grams, slices):
+                yield k, grams[at].tobytes(), file[at].tobytes(), label[at].tobytes()
+
+        def dealt() -> Iterator[tuple]:
+            held, total = [], 0
+            for batch in batches:
+                for file, labels, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                    # A family too small for any signature still counts among the others.
+                    held += [(np.frombuffer(data, np.uint32), file, number.get(label, len(number))) for label in labels]
+                    total += len(data) // SIZE * len(labels)
+                    if total > HELD:
+                        yield from send(held)
+                        held, total = [], 0
+            if held:
+                yield from send(held)
+
+        return some_rows(dealt(), _DEALT)
+
+    def judge(parts: list[tuple]) -> Iterator[tuple]:
+        gram, file, label = (np.concatenate([np.frombuffer(p[k], t) for p in parts]) for k, t in enumerate((np.uint32, np.int64, np.int32)))
+        order = np.lexsort((label, file, gram))
+        gram, file, label = gram[order], file[order], label[order]
+        new_file = np.append(True, (gram[1:] != gram[:-1]) | (file[1:] != file[:-1]))
+        once = new_file | np.append(True, label[1:] != label[:-1])
+        group = np.cumsum(np.append(True, gram[1:] != gram[:-1])) - 1
+        n_all = np.bincount(group[new_file])
+        often = once & (n_all >= needed[:-1].min(initial=np.inf))[group]
+        pair, n = np.unique(group[often] * len(size) + label[often], return_counts=True)
+        of, family = pair // len(size), pair % len(size)
+        good = (family < len(number)) & (n >= needed[family]) & (n_all[of] - n <= most[family])
+        keep = np.zeros(len(n_all), bool)
+        keep[of[good]] = True
+        at = np.flatnonzero(new_file & keep[group])
+        if len(at):
+            yield file[at], gram[at].astype(np.int64)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, held = None, []
+        for batch in batches:
+            for k, *part in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if k != own and held:
+                    yield from (pa.RecordBatch.from_arrays([*map(pa.array, found)], names=["file", "gram"]) for found in judge(held))
+                    held = []
+                own = k
+                held.append(part)
+        if held:
+            yield from (pa.RecordBatch.from_arrays([*map(pa.array, found)], names=["file", "gram"]) for found in judge(held))
+
+    parts = owned.select("file", "labels", "grams").mapInArrow(deal, "slice int, grams binary, files binary, labels binary")
+    found = parts.repartition(slices, "slice").sortWithinPartitions("slice").mapInArrow(choose, "file bigint, gram bigint")
+    return found.join(files.select("file", "id"), "file").select("id", gram_text(F.col("gram")).alias("gram"))
+
+
 def family_signatures(rows: DataFrame, grams: DataFrame, others_share: float = 0.01, least_files: int = 2, least_share: float = 0.05) -> DataFrame:
     """``label, step, signature, n_new, n_family, n_other``: few sequences that together catch many files of a family.
 

@@ -19,7 +19,7 @@ from bytefam.operators.forest import (
     confusion_matrix as confusion, majority_baseline as majority, per_class_recall as recall,
     stable_layout,
 )
-from bytefam.operators.grams import byte_grams, family_signatures, near_copies
+from bytefam.operators.grams import family_signatures, gram_sets, near_copies, signature_candidates
 from bytefam.operators.sequences import map_regions, scan_signatures
 from bytefam.operators.split import assign_side, split_train_test as split_rows
 from bytefam.plans import jobs
@@ -130,8 +130,8 @@ def build_family_signatures(spark: SparkSession, root: str) -> DataFrame:
     rows = parse_manifest(c.manifest_lines, TRAIN_MANIFEST, strict=True).select("id", "label")
     check_files_exist(rows, c.dump_files, TRAIN)
     listed = _train_files(c).join(rows.select("id").distinct(), "id", "left_semi")
-    grams = byte_grams(lines_of(listed, c.dump_lines.where(F.col("path").startswith(f"{TRAIN}/"))))
-    return family_signatures(rows, grams.select(id_of_path(F.col("path")).alias("id"), "gram"))
+    sets = gram_sets(lines_of(listed, c.dump_lines.where(F.col("path").startswith(f"{TRAIN}/"))))
+    return family_signatures(rows, signature_candidates(rows, sets.select(id_of_path(F.col("path")).alias("id"), "grams")))
 
 
 def audit_labels(spark: SparkSession, root: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import random
 
-from bytefam.operators.grams import byte_grams, family_signatures, near_copies
+from bytefam.operators.grams import byte_grams, family_signatures, gram_sets, near_copies, signature_candidates
 
 SCHEMA = "path string, line_no bigint, line string"
 
@@ -66,7 +66,7 @@ def plain_signatures(rows, content):
     return sorted(out)
 
 
-def test_signatures_equal_plain_greedy_steps(spark):
+def marked_files():
     rnd = random.Random(2)
     marks = [["DE", "AD", f"{k:02X}", f"{label:02X}"] for label in range(3) for k in range(4)]
     rows, files = [], {}
@@ -79,7 +79,21 @@ def test_signatures_equal_plain_greedy_steps(spark):
             data += marks[0]
         files[f"s{i}"] = data
         rows.append((f"s{i}", str(label + 1)))
-    rows += [rows[0], ("s1", "1"), ("s2", "9")]
+    return rows + [rows[0], ("s1", "1"), ("s2", "9")], files
+
+
+def test_signatures_equal_plain_greedy_steps(spark):
+    rows, files = marked_files()
     found = family_signatures(spark.createDataFrame(rows, "id string, label string"), byte_grams(spark.createDataFrame(as_lines(files), SCHEMA)).withColumnRenamed("path", "id")).collect()
     want = plain_signatures(set(rows), sets(files))
     assert sorted(map(tuple, found)) == want and len(want) > 6
+
+
+def test_candidates_hold_all_signatures_and_little_else(spark):
+    rows, files = marked_files()
+    table = spark.createDataFrame(rows, "id string, label string")
+    candidates = signature_candidates(table, gram_sets(spark.createDataFrame(as_lines(files), SCHEMA)).withColumnRenamed("path", "id")).checkpoint()
+    content = sets(files)
+    common = {"".join(g) for g in content["s0"]} - {r.gram for r in candidates.collect()}
+    assert candidates.count() == candidates.distinct().count() < sum(map(len, content.values())) / 4 and common
+    assert sorted(map(tuple, family_signatures(table, candidates).collect())) == plain_signatures(set(rows), content)
