@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
+from bytefam.functions.tokens import with_total
 from bytefam.operators.forest import stable_layout
 from bytefam.operators.histogram import byte_histogram
 from bytefam.plans.jobs import feature_vectors
@@ -83,8 +84,7 @@ def current_scores(spark, out_dir: str) -> DataFrame:
 
 def frequencies(counts: Column) -> Column:
     """Counts divided by their sum; null if that is zero."""
-    total = F.aggregate(counts, F.lit(0).cast("bigint"), lambda a, n: a + n)
-    return F.when(total > 0, F.transform(counts, lambda n: n / total))
+    return with_total(counts, lambda total: F.when(total > 0, F.transform(counts, lambda n: n / total)))
 
 
 def mean_profile(frequencies_by: DataFrame, *keys: str) -> DataFrame:

@@ -4,6 +4,8 @@ import datetime as dt
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from bytefam.functions.vocab import VOCAB
 from bytefam.operators.histogram import attach_labels, byte_histogram, histogram_long_form, token_drop_report
 from bytefam.sources.dumps import distinct_lines, folder_files
@@ -148,3 +150,18 @@ def test_more_lines_give_more_tasks_not_larger_ones(spark, monkeypatch):
     monkeypatch.setattr(dumps, "TASK_LINES", 100)
     lines = spark.range(5000).selectExpr("concat('train/', id % 500, '.bytes') AS path", "id AS line_no", "'00' AS line")
     assert dumps.lines_in_blocks(lines).rdd.getNumPartitions() == 50
+
+
+def test_shares_and_entropy_take_time_in_proportion_to_the_counts(spark):
+    import time
+
+    from bytefam.operators import reports
+    from bytefam.streaming import scoring
+
+    row = spark.range(1).select(F.transform(F.sequence(F.lit(1), F.lit(30_000)), lambda n: F.pmod(n + F.col("id"), F.lit(2))).alias("counts"))
+    began = time.monotonic()
+    for shares in (reports.frequencies, scoring.frequencies):
+        assert row.select(F.array_max(shares(F.col("counts")))).first()[0] == 1 / 15_000
+    assert abs(row.select(reports.entropy_of(F.col("counts"))).first()[0] - 13.872674880) < 1e-6
+    # Adding up all counts again for each of them takes minutes.
+    assert time.monotonic() - began < 20
