@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.ml import Estimator, Model, Pipeline
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ FOREST_DEFAULTS = dict(numTrees=500, seed=42, maxDepth=5, maxBins=32, impurity="
 
 #: Partitions of a training set up to which more of them shorten a fit, and rows in each of a very large one.
 FEW_PARTITIONS, PARTITION_ROWS = 8, 50_000
+#: Training rows from which split statistics are gathered for few tree nodes at a time, and MLlib's own MB for them.
+MANY_ROWS, ALL_STATISTICS_MB = 40_000, 256
 
 
 def forest(label_col: str = "label", features_col: str = "features", num_trees: int = 500,
@@ -50,10 +53,29 @@ def stable_layout(df: DataFrame, partitions: int | None = None, id_col: str = "i
     return df.repartition(n, id_col).sortWithinPartitions(id_col, "label")
 
 
+def statistics_mb(n_rows: int, n_classes: float) -> int:
+    """Memory for the split statistics that one pass over a training set gathers.
+
+    Each row changes statistics of every tree at random places. With many rows it is faster to pass
+    over them more often with statistics that stay in a processor's cache; with few rows the passes
+    themselves take longest. A node's statistics grow with the classes, and so does the memory.
+    """
+    return int(min(ALL_STATISTICS_MB, max(8, n_classes))) if n_rows >= MANY_ROWS else ALL_STATISTICS_MB
+
+
+def fit_forest(estimator: Estimator, df: DataFrame, partitions: int | None = None) -> Model:
+    """Fit a forest, or a pipeline with one, on the rows of ``df`` in their stable layout."""
+    n_rows, top_label = df.agg(F.count(F.lit(1)), F.max("label")).first()
+    stages = estimator.getStages() if isinstance(estimator, Pipeline) else [estimator]
+    memory = statistics_mb(n_rows, (top_label or 0) + 1)
+    params = {s.maxMemoryInMB: memory for s in stages if isinstance(s, RandomForestClassifier) and not s.isSet("maxMemoryInMB")}
+    return estimator.fit(stable_layout(df, partitions or layout_partitions(n_rows)), params)
+
+
 def train_forest(df: DataFrame, num_trees: int = 500, seed: int = 42, features_col: str = "features",
                  label_col: str = "label", **params):
     """Fit a forest on ``label, features`` rows."""
-    return forest(label_col, features_col, num_trees, seed, **params).fit(stable_layout(df))
+    return fit_forest(forest(label_col, features_col, num_trees, seed, **params), df)
 
 
 def predict(model, df: DataFrame) -> DataFrame:

@@ -16,8 +16,7 @@ from bytefam.operators import reports as R
 from bytefam.operators import transforms as TF
 from bytefam.operators.bigrams import byte_pair_counts, file_pair_gains
 from bytefam.operators.forest import (
-    confusion_matrix as confusion, majority_baseline as majority, per_class_recall as recall,
-    stable_layout,
+    confusion_matrix as confusion, fit_forest, majority_baseline as majority, per_class_recall as recall,
 )
 from bytefam.operators.grams import family_signatures, gram_sets, near_copies, signature_candidates
 from bytefam.operators.sequences import map_regions, scan_signatures
@@ -427,7 +426,7 @@ def train_forest(spark: SparkSession, root: str) -> DataFrame:
     """Fit the L1-normalised forest and describe it: one row of model shape and training size."""
     vectors = _vectors(spark, root)
     train, _ = split_rows(vectors)
-    model = pipeline_for(NORMALIZER, vectors, num_trees=TREES, seed=SEED).fit(stable_layout(train))
+    model = fit_forest(pipeline_for(NORMALIZER, vectors, num_trees=TREES, seed=SEED), train)
     rf = model.stages[-1]
     n_train = train.count()
     return spark.createDataFrame(
@@ -446,7 +445,7 @@ def forest_feature_importance(spark: SparkSession, root: str) -> DataFrame:
 
     vectors = _vectors(spark, root)
     train, _ = split_rows(vectors)
-    model = pipeline_for(NORMALIZER, vectors, num_trees=TREES, seed=SEED).fit(stable_layout(train))
+    model = fit_forest(pipeline_for(NORMALIZER, vectors, num_trees=TREES, seed=SEED), train)
     weights = [float(x) for x in model.stages[-1].featureImportances.toArray()]
     df = spark.createDataFrame(list(enumerate(weights)), "pos int, importance double")
     rank = F.row_number().over(Window.orderBy(F.desc("importance"), F.asc("pos")))

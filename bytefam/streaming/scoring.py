@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
 from bytefam.functions.tokens import with_total
-from bytefam.operators.forest import stable_layout
+from bytefam.operators.forest import fit_forest
 from bytefam.operators.histogram import byte_histogram
 from bytefam.plans.jobs import feature_vectors
 from bytefam.plans.pipelines import NORMALIZER, pipeline_for
@@ -58,7 +58,7 @@ def saved_forest(feature_lines: DataFrame, model_dir: str, num_trees: int = 500,
     except AnalysisException:
         pass
     vectors = feature_vectors(feature_lines)
-    model = pipeline_for(NORMALIZER, vectors, num_trees=num_trees, seed=seed, **forest_params).fit(stable_layout(vectors))
+    model = fit_forest(pipeline_for(NORMALIZER, vectors, num_trees=num_trees, seed=seed, **forest_params), vectors)
     path = f"{model_dir.rstrip('/')}/model-{uuid.uuid4().hex[:12]}"
     model.save(path)
     spark.createDataFrame([(path,)], "path string").write.parquet(record)

@@ -1,5 +1,7 @@
 """The forest jobs: repeatable fits, every transformer option, and the evaluation aggregates."""
 
+import importlib
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,6 +88,17 @@ def test_layout_depends_on_rows_alone():
     assert [layout_partitions(n) for n in (0, 1, 433, 1_000_000)] == [1, 1, 6, 20]
 
 
+def test_many_rows_are_passed_over_with_few_statistics_at_a_time(spark, monkeypatch):
+    forests = importlib.import_module("bytefam.operators.forest")
+    v = planted(spark, 60)
+    assert forests.train_forest(v, num_trees=3).getMaxMemoryInMB() == 256
+    monkeypatch.setattr(forests, "MANY_ROWS", 60)
+    assert forests.train_forest(v, num_trees=3).getMaxMemoryInMB() == 8
+    assert forests.train_forest(v, num_trees=3, maxMemoryInMB=100).getMaxMemoryInMB() == 100
+    assert forests.statistics_mb(60, 1e6) == 256
+    assert jobs.classify(v, num_trees=20).score.first().accuracy == 1
+
+
 def test_unknown_transformer_fails_before_reading(spark, scratch):
     with pytest.raises(ValueError, match="Nonesuch"):
         queries.classify_features(spark, f"{scratch}/missing", "Nonesuch")
