op9_byte_bpe: number the automaton's functions when cutting texts into slices

Symptom: encoding and decoding 0.51 GB of documents took 700 CPU seconds a GB, nearly all in Python.
Evidence: about two thirds of the encoder's time went into finding where slices start; nearly every letter was composed with its neighbours as a row of nine states.
Fix: only apostrophes and letters of possible contractions depend on what stands before them, and the few functions that symbols compose to have numbers and a table of compositions, so the scan handles one byte per character and few positions.
Effect: at 0.6 GB of input CPU 940 -> 467 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 78 -> 36 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 7218 -> 4097 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 168 -> 89 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 334 -> 252 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 28 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -5,7 +5,8 @@ white space before more or before something else, contraction), every symbol is
 the automaton's state before it to the state after it, and functions compose associatively. So the
 states at all positions come from a scan that composes neighbours, then neighbours of neighbours,
 and ends as soon as no composed function depends on the state it starts from, which takes a few
-steps whatever the length of the text.
+steps whatever the length of the text. Symbols compose to few functions in all, so each has a number
+and a table names the composition of any two.
 """
 
 from __future__ import annotations
@@ -27,7 +28,8 @@ from bytefam.llm.blocks import blocks, long_column
 
 # Symbols. SPACE, BREAK: the last white space before a visible character, a blank or another one.
 # GAP: any other white space. TAKE1, TAKE2: an apostrophe before one or two letters of a contraction.
-LETTER, DIGIT, OTHER, SPACE, BREAK, GAP, TAKE1, TAKE2 = range(8)
+# HELD: one of these letters. BEGIN stands before the first code point of a text.
+LETTER, DIGIT, OTHER, SPACE, BREAK, GAP, TAKE1, TAKE2, HELD, BEGIN = range(10)
 # States: which kind of token the last code point belongs to; AFTER: a contraction has just ended.
 IN_LETTERS, IN_DIGITS, IN_OTHER, IN_SPACE, IN_BREAK, IN_GAP, ONE_LEFT, TWO_LEFT, AFTER = range(9)
 
@@ -36,11 +38,12 @@ CONTRACTIONS = ("s", "t", "m", "d", "re", "ve", "ll")
 
 def _automaton() -> tuple[np.ndarray, np.ndarray]:
     """For each symbol and state before it: the state after it, and whether a token starts at it."""
-    after, starts = np.zeros((8, 9), np.uint8), np.ones((8, 9), bool)
-    for symbol, state in ((LETTER, IN_LETTERS), (DIGIT, IN_DIGITS), (OTHER, IN_OTHER), (SPACE, IN_SPACE), (BREAK, IN_BREAK), (GAP, IN_GAP), (TAKE1, ONE_LEFT), (TAKE2, TWO_LEFT)):
+    after, starts = np.zeros((10, 9), np.uint8), np.ones((10, 9), bool)
+    for symbol, state in ((LETTER, IN_LETTERS), (DIGIT, IN_DIGITS), (OTHER, IN_OTHER), (SPACE, IN_SPACE), (BREAK, IN_BREAK), (GAP, IN_GAP), (TAKE1, ONE_LEFT), (TAKE2, TWO_LEFT), (HELD, IN_LETTERS), (BEGIN, AFTER)):
         after[symbol] = state
-    after[LETTER, ONE_LEFT], after[LETTER, TWO_LEFT] = AFTER, ONE_LEFT
-    starts[LETTER, [IN_LETTERS, IN_SPACE, ONE_LEFT, TWO_LEFT]] = False
+    after[HELD, ONE_LEFT], after[HELD, TWO_LEFT] = AFTER, ONE_LEFT
+    for letter in (LETTER, HELD):
+        starts[letter, [IN_LETTERS, IN_SPACE, ONE_LEFT, TWO_LEFT]] = False
     starts[DIGIT, [IN_DIGITS, IN_SPACE]] = False
     for apostrophe in (OTHER, TAKE1, TAKE2):
         starts[apostrophe, [IN_OTHER, IN_SPACE]] = False
@@ -49,7 +52,26 @@ def _automaton() -> tuple[np.ndarray, np.ndarray]:
     return after, starts
 
 
+def _compositions(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All functions that those of the symbols compose to, and the number of each pair's composition.
+
+    The symbols' own functions come first, so a symbol is the number of its function.
+    """
+    functions = [tuple(f) for f in symbols.tolist()]
+    for f in functions:  # grows until no composition is new
+        for g in functions[: len(symbols)]:
+            both = tuple(g[state] for state in f)
+            if both not in functions:
+                functions.append(both)
+    number = {f: k for k, f in enumerate(functions)}
+    then = [[number[tuple(g[state] for state in f)] for g in functions] for f in functions]
+    return np.array(functions, np.uint8), np.array(then, np.uint8)
+
+
 STATE_AFTER, TOKEN_STARTS = _automaton()
+FUNCTIONS, THEN = _compositions(STATE_AFTER)
+#: Whether a function gives different states for different states before it.
+DEPENDS = (FUNCTIONS != FUNCTIONS[:, :1]).any(axis=1)
 
 
 @lru_cache(maxsize=1)
@@ -67,13 +89,14 @@ def token_starts(points: np.ndarray, first: np.ndarray) -> np.ndarray:
     ``first`` holds the positions at which a text starts.
     """
     n = len(points)
-    classes = code_point_classes()[points]
+    symbols = code_point_classes()[points]
     last = np.zeros(n + 1, bool)
     last[first] = last[n] = True
     last = last[1:]
-    gap = classes == GAP
-    visible_next = np.append(~gap[1:], False) & ~last
-    symbols = np.where(gap & visible_next, np.where(points == 32, SPACE, BREAK), classes)
+    gap = symbols == GAP
+    before_visible = gap & np.append(~gap[1:], False) & ~last
+    symbols[before_visible] = BREAK
+    symbols[before_visible & (points == 32)] = SPACE
     quotes = np.flatnonzero(points == 39)
     ends = np.append(first, n)[np.searchsorted(first, quotes, "right")]
     for letters in CONTRACTIONS:
@@ -84,19 +107,20 @@ def token_starts(points: np.ndarray, first: np.ndarray) -> np.ndarray:
         for k, letter in enumerate(letters, 1):
             match &= points[at + k] == ord(letter)
         symbols[at[match]] = TAKE1 if size == 1 else TAKE2
-    # Only letters and apostrophes depend on the state before them. All others give one state, so
-    # the scan goes on just where a function still has several.
-    functions = STATE_AFTER[symbols]
-    functions[first] = functions[first, AFTER][:, None]
+        for k in range(1, size + 1):
+            symbols[at[match] + k] = HELD
+    # Only contractions depend on the state before them. All other symbols give one state, so the scan
+    # goes on just where a function still has several.
+    functions = symbols.copy()
+    functions[first] = THEN[BEGIN, symbols[first]]
     width = 1
-    open_at = np.flatnonzero((functions != functions[:, :1]).any(axis=1))
+    open_at = np.flatnonzero(DEPENDS[functions])
     while len(open_at):
-        before = functions[open_at - width]
-        functions[open_at] = np.take_along_axis(functions[open_at], before.astype(np.intp), axis=1)
+        functions[open_at] = THEN[functions[open_at - width], functions[open_at]]
         width *= 2
-        open_at = open_at[(functions[open_at] != functions[open_at, :1]).any(axis=1)]
+        open_at = open_at[DEPENDS[functions[open_at]]]
     state = np.empty(n, np.uint8)
-    state[1:] = functions[:-1, 0]
+    state[1:] = FUNCTIONS[functions[:-1], 0]
     state[first] = AFTER
     return np.flatnonzero(TOKEN_STARTS[symbols, state])
 
