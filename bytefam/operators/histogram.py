track_byte_drift: count the dump lines once for all batches of a new stream

Symptom: following 8 batches of listed files over a table of 3.0 million dump lines read 48.2 million rows.
Evidence: each batch scanned the whole line table twice, once to find the number of tasks and once to count the lines of its own files.
Fix: the first batch of a new stream that ends with what is listed now counts all files in one pass and stores the counts; the other batches look their files up. Later runs and streams without an end still read only the lines of newly listed files. Scoring arriving files works the same way.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 583 -> 488 s, shuffle 1.46 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 1.12 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 2353 -> 1532 s, shuffle 8.68 -> 9.03 GB, spill 0.00 -> 0.00 GB, read 35.36 -> 6.68 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 136 -> 537 MB; with hot keys, at 1 GB of input CPU 625 -> 491 s, shuffle 1.46 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 5.93 -> 1.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -75,13 +75,14 @@ def histograms(counts: DataFrame, key: str = "path") -> DataFrame:
             .select(key, dense_counts(F.col("m")).alias("counts")))
 
 
-def byte_histogram(files: DataFrame, lines: DataFrame, copies: bool = False) -> DataFrame:
+def byte_histogram(files: DataFrame, lines: DataFrame, copies: bool = False, counted: DataFrame | None = None) -> DataFrame:
     """``id, counts`` for every listed file; empty files and files without valid tokens get zeros.
 
     ``files`` is a folder listing (``id, path``) and ``lines`` its lines; with ``copies``, equal rows
-    of path, line_no and line count once.
+    of path, line_no and line count once. ``counted`` holds the :func:`file_counts` of the lines if
+    they have been counted before.
     """
-    hist = file_counts(lines, copies=copies)
+    hist = file_counts(lines, copies=copies) if counted is None else counted
     return (files.select("id", "path").join(hist, "path", "left")
             .select("id", F.coalesce(F.col("counts"), zero_counts()).alias("counts")))
 

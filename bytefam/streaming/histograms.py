@@ -16,13 +16,15 @@ folder, and a restart resumes after the last committed micro-batch.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.window import Window
 
 from bytefam.functions.tokens import byte_value, dense_counts, is_byte_token, pieces, strip_cr, token_of
-from bytefam.operators.histogram import byte_histogram
+from bytefam.operators.histogram import byte_histogram, file_counts
 from bytefam.session import run_folder
 from bytefam.sources.dumps import TRAIN, folder_files, folder_lines
 
@@ -48,6 +50,31 @@ def table_stream(spark: SparkSession, root: str, name: str,
     return reader.parquet(folder)
 
 
+def batch_histograms(lines: DataFrame, folder: str, available_now: bool) -> Callable[[DataFrame, int], DataFrame]:
+    """A function that gives ``id, counts`` of the files that a batch lists, from the files and the batch's id.
+
+    A new stream that ends with what is listed now goes through all files in its batches. So the
+    first batch counts the lines of the whole folder and the others look their files up. Later runs
+    and streams without an end have few new files a batch, and read only the lines of these.
+    """
+    own = folder_lines(lines, folder)
+    counted = None
+
+    def histograms_of(files: DataFrame, batch_id: int) -> DataFrame:
+        nonlocal counted
+        if available_now and batch_id == 0:
+            table = run_folder(lines.sparkSession, "counted-files")
+            file_counts(own, copies=True).write.parquet(table)
+            counted = lines.sparkSession.read.parquet(table)
+        listed = files.select("path").distinct()
+        if counted is None:
+            return byte_histogram(files, own.join(listed, "path", "left_semi"), copies=True)
+        # Counts take far more memory than disk, by which the planner would choose to broadcast them.
+        return byte_histogram(files, own, counted=counted.join(listed, "path", "left_semi").hint("merge"))
+
+    return histograms_of
+
+
 def start_histogram_stream(listings: DataFrame, lines: DataFrame, out_dir: str, checkpoint: str,
                            folder: str = TRAIN, available_now: bool = True) -> StreamingQuery:
     """Start keeping histograms of ``folder``'s files up to date from a stream of listings."""

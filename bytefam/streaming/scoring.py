@@ -21,20 +21,20 @@ from pyspark.sql.window import Window
 
 from bytefam.functions.tokens import with_total
 from bytefam.operators.forest import fit_forest
-from bytefam.operators.histogram import byte_histogram
 from bytefam.plans.jobs import feature_vectors
 from bytefam.plans.pipelines import NORMALIZER, pipeline_for
-from bytefam.sources.dumps import TRAIN, folder_files, folder_lines
+from bytefam.sources.dumps import TRAIN, folder_files
+from bytefam.streaming.histograms import batch_histograms
 
 
 def start_file_stream(listings: DataFrame, lines: DataFrame, describe: Callable[[DataFrame], DataFrame], out_dir: str,
                       checkpoint: str, folder: str = TRAIN, available_now: bool = True) -> StreamingQuery:
     """Write ``describe(files)`` for each batch of listed files; files have id, counts and modified_at."""
+    histograms_of = batch_histograms(lines, folder, available_now)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         files = folder_files(batch, folder)
-        own = lines.where(F.col("path").startswith(f"{folder}/")).join(files.select("path").distinct(), "path", "left_semi")
-        counted = byte_histogram(files, folder_lines(own, folder), copies=True).join(files.select("id", "modified_at"), "id")
+        counted = histograms_of(files, batch_id).join(files.select("id", "modified_at"), "id")
         describe(counted).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/batch_id={batch_id}")
 
     writer = listings.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

@@ -47,6 +47,26 @@ def test_malformed_feature_lines_stop_the_fit(spark, scratch):
         scoring.saved_forest(lines, f"{scratch}/forest", num_trees=2)
 
 
+def test_a_new_stream_counts_the_lines_once_for_all_batches(spark, data_root, scratch):
+    c = Corpus(spark, f"{data_root}/sf0.001")
+    read = spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    c.dump_files.repartition(4, "path").write.parquet(f"{scratch}/listing")
+    listings = spark.readStream.schema(c.dump_files.schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/listing")
+    lines = c.dump_lines.mapInArrow(watch, c.dump_lines.schema)
+    scoring.start_drift_stream(listings, lines, f"{scratch}/files", f"{scratch}/checkpoint").awaitTermination()
+    written = spark.read.parquet(f"{scratch}/files")
+    assert written.select("batch_id").distinct().count() == 4
+    assert written.count() == c.dump_files.where("dir = 'train'").count()
+    # Once to find the number of tasks, once to count.
+    assert read.value == 2 * c.dump_lines.count()
+
+
 def test_drift_by_week_equals_plain_means(spark, data_root, scratch):
     c = Corpus(spark, f"{data_root}/sf0.01")
     in_two_drops(spark, c, scratch, lambda s: scoring.start_drift_stream(s, c.dump_lines, f"{scratch}/files", f"{scratch}/checkpoint"))
