stream_extract_features: count the dump lines once for all batches of a new stream

Symptom: keeping histograms over 8 batches of listed files and 3.0 million dump lines read 48.2 million rows.
Evidence: each batch scanned the whole line table twice, once to find the number of tasks and once to count the lines of its own files.
Fix: the histogram stream takes its counts from the same single pass as the scoring and drift streams; later runs and streams without an end still read only the lines of newly listed files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 591 -> 429 s, shuffle 1.44 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 1.07 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 1990 -> 1298 s, shuffle 8.57 -> 8.93 GB, spill 0.00 -> 0.00 GB, read 35.00 -> 6.33 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 136 -> 537 MB; with hot keys, at 1 GB of input CPU 565 -> 394 s, shuffle 1.44 -> 1.50 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 1.07 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -3,9 +3,9 @@
 Both use a file stream source, so progress is the source's offsets in the checkpoint
 folder, and a restart resumes after the last committed micro-batch.
 
-* Histograms: the stream is the file listing. Each micro-batch computes the complete
-  histograms of the files it lists (their lines are read from the line table with a
-  semi-join on the batch's paths) and writes them under its batch id, replacing any
+* Histograms: the stream is the file listing. Each micro-batch gets the complete
+  histograms of the files it lists (see :func:`batch_histograms` for how often the line
+  table is read) and writes them under its batch id, replacing any
   earlier attempt of the same batch. A replayed batch therefore writes the same rows
   again instead of adding them, and late-listed files count in full because nothing is
   dropped by a watermark. The current table keeps, per id, the row of the latest batch.
@@ -79,12 +79,10 @@ def start_histogram_stream(listings: DataFrame, lines: DataFrame, out_dir: str,
                            folder: str = TRAIN, available_now: bool = True) -> StreamingQuery:
     """Start keeping histograms of ``folder``'s files up to date from a stream of listings."""
     base = out_dir.rstrip("/")
+    histograms_of = batch_histograms(lines, folder, available_now)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        files = folder_files(batch, folder).select("id", "path")
-        batch_lines = lines.join(files.select("path").distinct(), "path", "left_semi")
-        hist = byte_histogram(files, folder_lines(batch_lines, folder), copies=True)
-        hist.write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
+        histograms_of(folder_files(batch, folder), batch_id).write.mode("overwrite").parquet(f"{base}/batch_id={batch_id}")
 
     writer = listings.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

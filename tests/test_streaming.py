@@ -30,6 +30,32 @@ def test_histogram_stream_restart(spark, data_root, scratch):
     assert got == want
 
 
+def test_histogram_stream_reads_the_lines_once_for_all_batches(spark, scratch):
+    # Made-up dumps: one without lines, one with a line delivered twice, one in another folder, one not listed.
+    texts = {"train/a": ["00 41 41", "FF zz"], "train/b": [], "train/c": ["0a ?? 10"], "train/d": ["01"], "other/e": ["02"]}
+    rows = [(f"{name}.bytes", k, line) for name, lines in texts.items() for k, line in enumerate(lines)]
+    read = spark.sparkContext.accumulator(0)
+
+    def watch(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    lines = spark.createDataFrame([*rows, rows[0]], "path string, line_no bigint, line string")
+    lines = lines.mapInArrow(watch, lines.schema)
+    listing = "dir string, file_name string, path string, size_bytes bigint, modified_at timestamp, listed_at timestamp"
+    for name in ("train/a", "train/b", "train/c", "other/e"):
+        folder, file = name.split("/")
+        one = [(folder, f"{file}.bytes", f"{name}.bytes", 1, None, None)]
+        spark.createDataFrame(one, listing).coalesce(1).write.mode("append").parquet(f"{scratch}/listing")
+    stream = spark.readStream.schema(listing).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/listing")
+    start_histogram_stream(stream, lines, f"{scratch}/hist", f"{scratch}/ck").awaitTermination()
+    found = {r.id: {i: n for i, n in enumerate(r.counts) if n} for r in current_histograms(spark, f"{scratch}/hist").collect()}
+    assert found == {"a": {0: 1, 0x41: 2, 0xFF: 1}, "b": {}, "c": {0x10: 1}}
+    # Once to find the number of tasks, once to count.
+    assert read.value == 2 * (len(rows) + 1)
+
+
 def test_totals_stream_restart(spark, data_root, scratch):
     c = Corpus(spark, f"{data_root}/sf0.001")
     lines = c.dump_lines
